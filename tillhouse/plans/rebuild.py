@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.execution import concurrently
 from tillhouse.sources.inputs import ChainTables, read_first_load
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.warehouse import staging
 from tillhouse.warehouse.cleaning import cleaned
 from tillhouse.warehouse.facts import load_first
 from tillhouse.warehouse.marts import refresh_marts
@@ -33,16 +34,33 @@ def warehouse_rebuild(
     return control_totals(warehouse)
 
 
+def warehouse_rebuild_from_exports(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Rebuild the warehouse from the three text exports, and return its control totals.
+
+    The lines are staged under the full constraints. The accepted ones feed the other layers, and
+    the refused ones are kept and counted with the rest.
+    """
+    warehouse = Warehouse(spark, target)
+    warehouse.start_over()
+    staging.stage_with_parents(warehouse, source, staging.STORE_DAY_EXPORT)
+    exports = (staging.REGION_EXPORT, staging.STORE_EXPORT, staging.STORE_DAY_EXPORT)
+    build_layers(warehouse, ChainTables(*(warehouse.read(export.staged) for export in exports)))
+    warehouse.publish()
+    return control_totals(warehouse)
+
+
 def build_layers(warehouse: Warehouse, raw: ChainTables) -> None:
     """Write the clean tables, which confirms their keys, and build each layer on the stored one."""
     clean = cleaned(raw)
-    staging = {
+    tables = {
         CLEAN_REGIONS: clean.regions,
         CLEAN_STORES: clean.stores,
         CLEAN_STORE_DAYS: clean.store_days,
     }
-    concurrently(warehouse.spark, *(partial(warehouse.replace, *item) for item in staging.items()))
-    load_first(warehouse, ChainTables(*map(warehouse.read, staging)))
+    concurrently(warehouse.spark, *(partial(warehouse.replace, *item) for item in tables.items()))
+    load_first(warehouse, ChainTables(*map(warehouse.read, tables)))
     refresh_marts(warehouse)
 
 

@@ -1,5 +1,7 @@
 """Reports that compare regions."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ _PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 _QUANTILE_ACCURACY = 2000
 # Sketches of 2**14 buckets estimate a distinct count with a standard error of 0.8%.
 _SKETCH_BITS = 14
+# Fifty-two weeks, so that a day is compared with the same weekday.
+_TRADING_YEAR_DAYS = 364
 
 
 def kpi_totals(spark: SparkSession, source: Source) -> DataFrame:
@@ -92,6 +96,49 @@ def region_month_bridge(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def like_for_like_growth(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare each region's window with the year before, in total and for the same stores and days.
+
+    Openings and closures move the total. The like-for-like figure counts only days on which a
+    store had revenue in both years, so it shows how the existing stores are doing.
+    """
+    star = open_star(spark, source)
+    start, anchor = star.window_start, F.lit(star.anchor)
+    year_before = (
+        star.days(since=start - timedelta(_TRADING_YEAR_DAYS))
+        .where(F.col("date_id") <= F.date_sub(anchor, _TRADING_YEAR_DAYS))
+        .where(F.col("sales_month") <= F.date_sub(anchor, _TRADING_YEAR_DAYS))
+        .selectExpr("store_id", f"date_id + {_TRADING_YEAR_DAYS} AS date_id", "revenue AS earlier")
+    )
+    comparable = "FILTER (WHERE revenue > 0 AND earlier > 0)"
+    stores = (
+        star.window()
+        .join(year_before, ["store_id", "date_id"], "full")
+        .groupBy("store_id")
+        .agg(
+            *summed("revenue", "earlier"),
+            F.expr(f"sum(revenue) {comparable} AS like_revenue"),
+            F.expr(f"sum(earlier) {comparable} AS like_earlier"),
+        )
+    )
+    return (
+        star.with_store(stores)
+        .groupBy("region")
+        .agg(
+            *summed("revenue", "earlier", "like_revenue", "like_earlier"),
+            F.count("like_revenue").alias("comparable_stores"),
+        )
+        .selectExpr(
+            "region",
+            "CAST(zeroifnull(revenue) AS decimal(22,2)) AS total_revenue",
+            "CAST(zeroifnull(earlier) AS decimal(22,2)) AS revenue_year_before",
+            "try_divide(double(zeroifnull(revenue)), earlier) - 1 AS total_growth",
+            "comparable_stores",
+            "double(like_revenue) / like_earlier - 1 AS like_for_like_growth",
+        )
+    )
+
+
 def approx_active_stores(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each region's active stores by month, quarter and year, to about one percent.
 

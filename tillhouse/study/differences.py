@@ -33,6 +33,25 @@ def aov_tukey_hsd(spark: SparkSession, source: Source, alpha: float = 0.05) -> D
     return tukey_hsd(_aov_by_region(open_star(spark, source)), "aov", "region", alpha)
 
 
+def aov_region_standing(spark: SparkSession, source: Source, alpha: float = 0.05) -> DataFrame:
+    """Condense Tukey's comparisons into the range of ranks that each region can claim.
+
+    A league table suggests more order than the data have. A region ranks at best behind those
+    that are significantly above it, and at worst also behind those it cannot be told apart from.
+    """
+    sides = aov_tukey_hsd(spark, source, alpha).selectExpr(
+        "stack(2, group1, meandiff, group2, -meandiff) AS (region, other_leads_by)", "reject"
+    )
+    standing = sides.groupBy("region").agg(
+        F.expr("count_if(reject AND other_leads_by > 0) AS regions_above"),
+        F.expr("count_if(NOT reject) AS regions_alike"),
+        F.expr("count_if(reject AND other_leads_by < 0) AS regions_below"),
+    )
+    return standing.selectExpr(
+        "*", "regions_above + 1 AS best_rank", "regions_above + regions_alike + 1 AS worst_rank"
+    )
+
+
 def anova_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """Repeat the regional test for every month of history, to see whether differences last."""
     store_months = open_star(spark, source).store_months()

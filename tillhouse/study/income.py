@@ -17,6 +17,7 @@ from tillhouse.operators.features import with_logs
 from tillhouse.operators.moments import pool, summarize
 from tillhouse.operators.regression import LinearFit, least_squares
 from tillhouse.operators.robust import huber_regression
+from tillhouse.reports.anomalies import unusual_days
 from tillhouse.study.extracts import (
     OLD_STORE,
     regression_cells,
@@ -99,6 +100,20 @@ def ols_diagnostics(spark: SparkSession, source: Source) -> DataFrame:
     return _describe_both(regression_cells(spark, source), describe)
 
 
+def ols_residuals(spark: SparkSession, source: Source) -> DataFrame:
+    """Show where the average check departs from what the log-log regression expects.
+
+    There is one row per region and store age. A check far under expectation is not down to income.
+    """
+    fit = fit_loglog(materialized(regression_cells(spark, source)))
+    return fit.rows.select(
+        *_CELL_KEY,
+        F.exp(fit.fitted() + fit.residual()).alias("avg_check"),
+        F.exp(fit.fitted()).alias("expected_check"),
+        (100 * F.expm1(fit.residual())).alias("percent_off"),
+    )
+
+
 def store_day_elasticity(spark: SparkSession, source: Source) -> DataFrame:
     """Fit the log-log model on all store-days, with standard errors clustered by region.
 
@@ -120,6 +135,13 @@ def robust_income_elasticity(spark: SparkSession, source: Source) -> DataFrame:
     return local_frame(spark, [(*term, fit.scale, fit.start.n) for term in terms], schema)
 
 
+def screened_income_elasticity(spark: SparkSession, source: Source) -> DataFrame:
+    """Fit :func:`store_day_elasticity` without the days distorted by returns, tests or typing."""
+    star = open_star(spark, source)
+    distorted = unusual_days(star.window()).where("distorted")
+    return store_day_elasticity(spark, star.without(distorted))
+
+
 def _fit_on_log_income(cells: DataFrame, response: str) -> LinearFit:
     cells = with_logs(with_old_store_indicator(cells), ["avg_income"])
     return least_squares(

@@ -74,8 +74,9 @@ def mart_restatement(spark: SparkSession, source: str) -> DataFrame:
         latest_updates(deliveries.store_days), final_stores, dimensions.calendar(spark)
     )
     new = accepted.selectExpr(*_KEY, "revenue AS new_revenue", "transactions AS new_transactions")
+    first_facts = star.store_days.join(star.stores, "store_id", "left_semi")
     store_months = (
-        star.store_days.join(new, _KEY, "full")
+        first_facts.join(new, _KEY, "full")
         .groupBy("store_id", F.year("date_id").alias("year"), F.month("date_id").alias("month"))
         .agg(
             F.expr("zeroifnull(sum(revenue)) AS old_revenue"),

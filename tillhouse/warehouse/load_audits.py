@@ -1,9 +1,9 @@
-"""Audits of the first load: what came twice, what points nowhere and what was lost."""
+"""Audits of the first load: what came twice, points nowhere, was lost or never came."""
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import in_calendar
@@ -12,6 +12,7 @@ from tillhouse.sources import inputs
 from tillhouse.sources.inputs import ChainTables, read_first_load, read_input
 from tillhouse.sources.table import Table
 from tillhouse.warehouse.cleaning import has_valid_figures
+from tillhouse.warehouse.star import Source, open_star
 
 
 def duplicate_key_report(spark: SparkSession, source: str) -> DataFrame:
@@ -105,6 +106,25 @@ def load_loss_report(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def reporting_gaps(spark: SparkSession, source: Source, min_days: int = 3) -> DataFrame:
+    """List the stretches of three or more days for which an opened store has no fact.
+
+    A closed day is reported with zeros, so a gap is missing data that understates its region's
+    totals. A gap that is ``still_silent`` reaches the anchor: the store has stopped reporting.
+    """
+    star = open_star(spark, source)
+    anchor = F.lit(star.anchor).cast("date")
+    next_fact = F.lead("date_id").over(Window.partitionBy("store_id").orderBy("date_id"))
+    gaps = star.store_days.withColumn("gap_end", F.coalesce(F.date_sub(next_fact, 1), anchor))
+    return (
+        star.with_store(gaps.where(F.datediff("gap_end", "date_id") >= min_days))
+        .selectExpr("store_id", "region", "greatest(date_id + 1, opening_date) gap_start", "gap_end")
+        .withColumn("missing_days", F.datediff("gap_end", "gap_start") + 1)
+        .withColumn("still_silent", F.col("gap_end") == anchor)
+        .where(F.col("missing_days") >= min_days)
+    )
+
+
 def _repeated_keys(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     versions = rows.dropna(subset=list(key)).groupBy(*rows.columns).count()
     keys = versions.groupBy(*key).agg(

@@ -19,7 +19,7 @@ from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.moments import summarize
 from tillhouse.sources.inputs import REGION_COLUMNS, STORE_COLUMNS, ChainTables, read_first_load
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.warehouse.cleaning import cleaned
+from tillhouse.warehouse.cleaning import cleaned, valid_regions, valid_stores
 from tillhouse.warehouse.dimensions import with_region_names
 from tillhouse.warehouse.facts import as_fact_rows, ensure_first_load
 from tillhouse.warehouse.tables import DIM_REGIONS, DIM_STORES, FACT_SALES
@@ -47,10 +47,13 @@ class Star:
         clean = cleaned(raw)
         # This reads every figure, so conflicting regions also stop a job that would use none.
         region_count = clean.regions.dropna().count()
-        stores = clean.stores.join(clean.regions, "region", "left_semi")
         days = as_fact_rows(clean.store_days).where(in_calendar("date_id"))
         last_days = days.groupBy("store_id").agg(F.max("date_id").alias("date_id"))
-        latest_days = last_days.join(stores, "store_id", "left_semi")
+        # A semi-join ignores repeats, so its right side can skip the shuffle that removes them.
+        names = valid_regions(raw.regions)
+        stores = clean.stores.join(names, "region", "left_semi")
+        store_ids = valid_stores(raw.stores).join(names, "region", "left_semi")
+        latest_days = last_days.join(store_ids, "store_id", "left_semi")
         return cls(clean.regions, stores, days, latest_days, region_count, window_days)
 
     @classmethod
