@@ -94,7 +94,7 @@ def test_salted_lookup_equals_a_plain_join_and_spreads_the_hot_key(spark, monkey
 
 @pytest.mark.parametrize(
     "values",
-    [[4.0], [1.0, None, 2.0], [5.0] * 900 + [1.0, 9.0], [float(n**3 % 7919) for n in range(20_000)]],
+    [[4.0], [1.0, None, 2.0], [5.0] * 900 + [1.0, 9.0], [n**3 % 7919 for n in range(20_000)]],
     ids=["single", "even with null", "ties", "many"],
 )
 def test_median_is_exact(spark, values):

@@ -15,9 +15,14 @@ from tillhouse.warehouse.tables import FACT_SALES
 def test_load_resumes_with_the_batch_at_which_it_stopped(spark, odd_chain, tmp_path):
     with stopped_at_publish(lambda state: state.notes_on(FACT_SALES).get("last_batch") == 4):
         warehouse_incremental_load(spark, odd_chain, str(tmp_path))
-    with patch.object(incremental, "load_batch", wraps=incremental.load_batch) as loads:
+    with patch.object(incremental, "load_batches", wraps=incremental.load_batches) as loads:
         mart = warehouse_incremental_load(spark, odd_chain, str(tmp_path))
-    assert [call.args[-1] for call in loads.call_args_list] == [4, 7]
+    assert [call.args[-1] for call in loads.call_args_list] == [[4], [7]]
+    assert_same_table(mart, run_sql(odd_chain, plain_sql(warehouse_incremental_load)))
+
+
+def test_backlog_in_one_step_gives_the_same_mart(spark, odd_chain):
+    mart = warehouse_incremental_load(spark, odd_chain, batches_at_once=10)
     assert_same_table(mart, run_sql(odd_chain, plain_sql(warehouse_incremental_load)))
 
 
@@ -25,7 +30,8 @@ def test_deliveries_on_a_rebuilt_warehouse_reach_all_its_marts(spark, tmp_path):
     source, target = chains.write_chain(tmp_path / "in", **chains.TINY), str(tmp_path / "out")
     warehouse_rebuild(spark, source, target)
     chains.deliver(source, "region_updates", [(1, 2, "Delta", 10, 50000)])
-    chains.deliver(source, "store_updates", [(1, 2, 3, "", "Delta", None), (2, 2, 6, "", "Beta", None)])
+    moved, opened = (1, 2, 3, "", "Delta", None), (2, 2, 6, "", "Beta", None)
+    chains.deliver(source, "store_updates", [moved, opened])
     too_early, in_time = (1, 1, NOON, 6, "2024-12-30", 1, 1), (2, 2, NOON, 6, "2024-12-31", 2, 1)
     chains.deliver(source, "store_day_updates", [too_early, in_time])
 

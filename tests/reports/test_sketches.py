@@ -33,7 +33,9 @@ def test_sketches_hold_their_error_in_a_region_too_large_to_be_exact(spark):
     stores = 120_000
     raw = ChainTables(
         spark.sql("SELECT 'Hub' region, 1 population, 1 avg_income"),
-        spark.range(stores).selectExpr("id store_id", "'' city", "'Hub' region", "NULL opening_date"),
+        spark.range(stores).selectExpr(
+            "id store_id", "'' city", "'Hub' region", "NULL opening_date"
+        ),
         spark.range(2 * stores).selectExpr(
             "id DIV 2 store_id",
             "add_months('2024-01-05', int(id % 2)) sale_date",

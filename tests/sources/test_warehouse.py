@@ -58,6 +58,16 @@ def test_only_written_partitions_are_replaced_and_then_superseded(reopen, rows,
     assert superseded == set(tmp_path.rglob("*.parquet")) - current != set()
 
 
+def test_partition_with_many_appends_is_gathered_into_one_folder(reopen, rows, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.warehouse.MAX_PARTITION_FOLDERS", 2)
+    warehouse = reopen()
+    warehouse.append(PARTED, rows((0, 9)))
+    for value in range(1, 4):
+        assert rows_of(warehouse.append(PARTED, rows((value, 1)))) == [(value, 1)]
+    assert rows_of(warehouse.read(PARTED)) == [(0, 9), (1, 1), (2, 1), (3, 1)]
+    assert len(warehouse.read(PARTED).inputFiles()) == 2
+
+
 def test_second_writer_is_refused(reopen):
     first, second = reopen(), reopen()
     first.publish()

@@ -1,3 +1,4 @@
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,6 +12,7 @@ from tillhouse.plain_sql import plain_sql
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import ingest, monitors, upserts
 from tillhouse.streaming.runner import Pace
+from tillhouse.warehouse.dimensions import dim_stores_upsert
 from tillhouse.warehouse.facts import fact_load
 from tillhouse.warehouse.tables import FACT_SALES
 
@@ -63,6 +65,29 @@ def test_live_marts_share_one_fact_and_start_again_after_a_reload(spark, tmp_pat
     assert (3, "2025-01-01", 50, 2, 2) in rows_of(upserts.stream_fact_upsert(spark, source, target))
 
 
+def test_live_mart_notices_what_other_jobs_changed(spark, tmp_path):
+    update = (1, 1, NOON, 3, "2025-01-01", 30, 1)
+    source = chains.write_chain(tmp_path / "in", **chains.TINY, store_day_updates=[update])
+    target = str(tmp_path / "out")
+    # This leaves a fact without the first load, which the mart needs too.
+    upserts.stream_fact_upsert(spark, source, target)
+    assert upserts.stream_region_month(spark, source, target).where("region = 'Beta'").count() == 3
+
+    chains.deliver(source, "store_updates", [(1, 1, 3, "Moved", "Gamma", None)])
+    dim_stores_upsert(spark, source, target)
+    assert upserts.stream_region_month(spark, source, target).where("region = 'Beta'").count() == 0
+
+
+def test_file_with_an_old_modification_time_still_counts(spark, tmp_path):
+    first, late = ((number, 1, NOON, 1, "2025-01-01", 1, 1) for number in (1, 2))
+    source, target = chains.write_chain(tmp_path, store_day_updates=[first]), str(tmp_path / "out")
+    monitors.stream_delivery_lag(spark, source, target)
+    chains.deliver(source, "store_day_updates", [late])
+    os.utime(max((tmp_path / "store_day_updates.parquet").iterdir()), (1e9, 1e9))
+    lags = monitors.stream_delivery_lag(spark, source, target)
+    assert rows_of(lags) == [("2025-01-10", 2, 0, 0, 2, 9)]
+
+
 def test_running_stream_lands_text_files_as_they_come(spark, tmp_path):
     landing, target = tmp_path / "store_day_lines.txt", str(tmp_path / "out")
     landing.mkdir()

@@ -61,8 +61,7 @@ def test_fit_statistics(spark, star, fits):
         variance = np.mean(expected.residuals**2)
         r2 = 1 - variance / np.mean((expected.y - centred * expected.y.mean()) ** 2)
         f = r2 / (k - centred) / ((1 - r2) / (n - k))
-        densities = np.exp(-(expected.residuals**2) / (2 * variance)) / np.sqrt(2 * np.pi * variance)
-        likelihood = np.log(densities).sum()
+        likelihood = -np.sum(expected.residuals**2 / variance + np.log(2 * np.pi * variance)) / 2
         statistics = {
             "n": n,
             "df_model": k - centred,

@@ -20,5 +20,5 @@ def stopped_at_publish(when: Callable[[Warehouse], bool], after: bool = False) -
         if when(warehouse):
             raise RuntimeError("simulated stop")
 
-    with patch.object(Warehouse, "publish", dying), pytest.raises(Exception, match="simulated stop"):
+    with patch.object(Warehouse, "publish", dying), pytest.raises(Exception, match="simulated"):
         yield

@@ -86,10 +86,9 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _run_job(options: argparse.Namespace) -> None:
-    settings = {
-        name: Pace(options.files_per_batch, options.every) if name == "pace" else vars(options)[name]
-        for name in _keyword_defaults(options.job)
-    }
+    settings = {name: vars(options).get(name) for name in _keyword_defaults(options.job)}
+    if "pace" in settings:
+        settings["pace"] = Pace(options.files_per_batch, options.every)
     _deliver(options.job(_session(), options.source, **settings), options)
 
 

@@ -26,7 +26,9 @@ def store_age(new_from: Column, opening_date: str = "opening_date") -> Column:
     return F.when(F.col(opening_date) >= new_from, "new").otherwise("old")
 
 
-def revenue_effects(traffic: str, check: str, base_traffic: str, base_check: str) -> dict:
+def revenue_effects(
+    traffic: str, check: str, base_traffic: str, base_check: str
+) -> dict[str, Column]:
     """Split a difference in revenue (traffic times check) between its two factors.
 
     Each factor's change is valued at the midpoint of the other, so the effects leave no remainder.

@@ -103,7 +103,8 @@ def _cluster_cells(
     for _ in range(_MAX_STEPS):
         members = (distances(centres).argmin(axis=1) == np.arange(k)[:, None]) * weights
         sizes = members.sum(axis=1, keepdims=True)
-        previous, centres = centres, np.where(sizes, members @ cells / np.maximum(sizes, 1), centres)
+        previous = centres
+        centres = np.where(sizes, members @ cells / np.maximum(sizes, 1), centres)
         if np.array_equal(previous, centres):
             break
     return float(weights @ distances(centres).min(axis=1)), centres

@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from tillhouse.operators.ordering import with_row_number
 
 
+def all_equal(name: str) -> str:
+    """A SQL aggregate for whether a group has one value in a column, null being a value."""
+    return f"min(`{name}`) <=> max(`{name}`) AND count(`{name}`) IN (0, count(*))"
+
+
 def collapse_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Remove exact repeats and confirm the key, both in one shuffle.
 
@@ -21,10 +26,8 @@ def collapse_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     shown_key = ", ".join(f"string(`{name}`)" for name in key)
 
     def common_value(name: str) -> Column:
-        column = f"`{name}`"
-        agree = f"min({column}) <=> max({column}) AND count({column}) IN (0, count(*))"
         message = f"concat('Conflicting {name} for key ', concat_ws(', ', {shown_key}))"
-        return F.expr(f"IF({agree}, min({column}), raise_error({message})) AS {column}")
+        return F.expr(f"IF({all_equal(name)}, min(`{name}`), raise_error({message})) AS `{name}`")
 
     values = [common_value(name) for name in rows.columns if name not in key]
     return rows.groupBy(*key).agg(*values) if values else rows.distinct()

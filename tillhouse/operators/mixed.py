@@ -116,7 +116,8 @@ class MixedModel:
         self.smallest_group, self.largest_group = int(classes.size.min()), int(classes.size.max())
 
         centre = (classes.size * classes.groups) @ classes.mean / self.n
-        deviation = np.sqrt(np.diag(classes.within + classes.between(classes.size, centre)) / self.n)
+        products = classes.within + classes.between(classes.size, centre)
+        deviation = np.sqrt(np.diag(products) / self.n)
         deviation[deviation <= 1e-13 * np.abs(centre)] = 0
         self.positions = varying_or_required(predictors, deviation, omit_if_constant)
         self.terms = [INTERCEPT, *(predictors[position] for position in self.positions)]

@@ -75,4 +75,5 @@ def principal_axes(rows: DataFrame, z_names: Mapping[str, str]) -> PrincipalAxes
         loadings = np.linalg.eigh(correlation).eigenvectors.T[::-1]
         loadings = loadings * np.where(loadings[:, -1:] < 0, -1, 1)
     eigenvalues = np.diag(loadings @ correlation @ loadings.T)
-    return PrincipalAxes(z_names, measured, loadings, np.where(eigenvalues > _NOISE, eigenvalues, 0))
+    eigenvalues = np.where(eigenvalues > _NOISE, eigenvalues, 0)
+    return PrincipalAxes(z_names, measured, loadings, eigenvalues)

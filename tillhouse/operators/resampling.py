@@ -123,7 +123,8 @@ def permutation_anova(
         .groupBy("grp")
         .agg(F.collect_list("between").alias("replicates"))
     )
-    reaching = "size(filter(replicates, between -> between >= ss_between * (1 - 1e-9) OR f < 1e-18))"
+    # An arrangement that ties with the observed one must count, whatever the rounding.
+    reaching = "size(filter(replicates, ss -> ss >= ss_between * (1 - 1e-9) OR f < 1e-18))"
     return groups.join(shuffled, "grp", "left").selectExpr(
         f"grp AS `{group}`",
         "units",

@@ -20,19 +20,23 @@ _MAX_PENDING_BATCHES = 100_000
 
 
 def warehouse_incremental_load(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, batches_at_once: int = 1
 ) -> DataFrame:
     """Load the deliveries that the warehouse has not seen, and return the refreshed monthly mart.
 
     An empty ``target`` gets the first load beforehand. Each batch is published together with its
     number, so after a stop the next run resumes with the first batch that is missing. A batch must
     be complete when it is loaded. Other marts are refreshed too if the warehouse has them.
+
+    To work off a backlog, raise ``batches_at_once``. The result is the same, and the months that
+    those batches share are rewritten once instead of by each.
     """
     warehouse = Warehouse(spark, target)
     ensure_first_load(warehouse, source)
     deliveries = read_deliveries(spark, source)
-    for batch_no in pending_batches(warehouse, deliveries):
-        load_batch(warehouse, deliveries, batch_no)
+    pending = pending_batches(warehouse, deliveries)
+    for first in range(0, len(pending), batches_at_once):
+        load_batches(warehouse, deliveries, pending[first : first + batches_at_once])
     # A store that moves takes its whole history along, so any month may have changed.
     marts = [mart for mart in ALL_MARTS if mart is MART_REGION_MONTH or mart in warehouse]
     refresh_marts(warehouse, marts)
@@ -51,12 +55,12 @@ def pending_batches(warehouse: Warehouse, deliveries: ChainTables) -> list[int]:
     return sorted(row.batch_no for row in found)
 
 
-def load_batch(warehouse: Warehouse, deliveries: ChainTables, batch_no: int) -> None:
-    """Merge one batch's regions, then its stores, then its takings, and publish them together."""
-    in_batch = F.col("batch_no") == batch_no
-    merge_regions(warehouse, deliveries.regions.where(in_batch))
-    merge_stores(warehouse, deliveries.stores.where(in_batch))
-    months = merge_store_days(warehouse, deliveries.store_days.where(in_batch))
-    warehouse.notes_on(FACT_SALES)["last_batch"] = batch_no
+def load_batches(warehouse: Warehouse, deliveries: ChainTables, numbers: list[int]) -> None:
+    """Merge the batches' regions, then their stores, then their takings, and publish all three."""
+    chosen = F.col("batch_no").isin(numbers)
+    merge_regions(warehouse, deliveries.regions.where(chosen))
+    merge_stores(warehouse, deliveries.stores.where(chosen))
+    months = merge_store_days(warehouse, deliveries.store_days.where(chosen))
+    warehouse.notes_on(FACT_SALES)["last_batch"] = max(numbers)
     warehouse.publish()
-    log.info("Loaded batch %d, which touched %d months of the fact.", batch_no, len(months))
+    log.info("Loaded up to batch %d, rewriting %d months of the fact.", max(numbers), len(months))

@@ -4,9 +4,7 @@ A day is judged against its own store. The windows here are per store over disti
 so none has more rows than the calendar.
 """
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse import rules
@@ -64,30 +62,13 @@ def unusual_days(store_days: DataFrame) -> DataFrame:
     ``traffic_slump`` and ``check_shift``, a new level that the days around it share.
     ``check_ratio`` and ``traffic_ratio`` compare the day with the store's median trading day.
     """
-    store = Window.partitionBy("store_id").orderBy("date_id")
-    all_days = store.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    quartiles = [0.25, 0.5, 0.75]
-    trading = "revenue > 0 AND transactions > 0"
-    logs = {
-        "ln_check": F.expr(f"IF({trading}, ln(double(revenue) / transactions), NULL)"),
-        "ln_traffic": F.expr(f"IF({trading}, ln(transactions), NULL)"),
-    }
-    baselines = {
-        "checks": F.percentile("ln_check", quartiles).over(all_days),
-        "traffics": F.percentile("ln_traffic", quartiles).over(all_days),
-        "nearby": F.sort_array(F.collect_list("ln_check").over(store.rowsBetween(-2, 2))),
-    }
-    comparisons = {
+    ratios = {
         "check_ratio": average_check("revenue", "transactions") / F.expr("exp(checks[1])"),
         "traffic_ratio": F.expr("transactions / exp(traffics[1])"),
-        "check_limit": F.expr(_limit("checks", _CHECK_RANGES, _CHECK_FACTOR)),
-        "traffic_limit": F.expr(_limit("traffics", _TRAFFIC_RANGES, _TRAFFIC_FACTOR)),
-        # The day has company if the median around it is nearer to it than to the store's own.
-        "lasting": F.expr(
-            "size(nearby) >= 3 AND abs(get(nearby, int(size(nearby) / 2)) - ln_check)"
-            " < abs(ln_check - checks[1]) / 2"
-        ),
     }
+    # A level lasts if the median of the surrounding days has moved most of the way to it.
+    lasting = """size(nearby) >= 3
+        AND abs(get(nearby, int(size(nearby) / 2)) - ln_check) < abs(ln_check - checks[1]) / 2"""
     cause = F.expr(
         f"""CASE
         WHEN revenue < 0 OR transactions < 0 THEN 'returns'
@@ -95,23 +76,18 @@ def unusual_days(store_days: DataFrame) -> DataFrame:
         WHEN transactions <= {_TEST_TRANSACTIONS} AND (revenue = 0 OR check_ratio < {_TOKEN_CHECK})
             THEN 'test_transactions'
         WHEN revenue = 0 THEN 'returns'
-        WHEN traffic_ratio > greatest(traffic_limit, {_IMPOSSIBLE_TRAFFIC}) THEN 'entry_error'
-        WHEN check_ratio NOT BETWEEN 1 / check_limit AND check_limit THEN CASE
-            WHEN lasting THEN 'check_shift'
-            WHEN check_ratio > 1 OR traffic_ratio > traffic_limit THEN 'entry_error'
-            ELSE 'returns' END
-        WHEN traffic_ratio > traffic_limit THEN 'traffic_surge'
-        WHEN traffic_ratio < 1 / traffic_limit THEN 'traffic_slump'
-        END AS cause"""
+        WHEN NOT usual_traffic AND traffic_ratio > {_IMPOSSIBLE_TRAFFIC} THEN 'entry_error'
+        WHEN usual_check THEN IF(traffic_ratio > 1, 'traffic_surge', 'traffic_slump')
+        WHEN {lasting} THEN 'check_shift'
+        WHEN check_ratio > 1 OR (NOT usual_traffic AND traffic_ratio > 1) THEN 'entry_error'
+        ELSE 'returns' END AS cause"""
     )
     day = ("store_id", "date_id", "revenue", "transactions")
     return (
-        store_days.select(*day)
-        .withColumns(logs)
-        .withColumns(baselines)
-        .withColumns(comparisons)
-        .select(*day, "check_ratio", "traffic_ratio", cause)
-        .where("cause IS NOT NULL")
+        _with_store_baselines(store_days.select(*day))
+        .where("(usual_check AND usual_traffic) IS NOT TRUE")
+        .withColumns(ratios | {"nearby": F.sort_array(F.array_compact("nearby"))})
+        .select(*day, *ratios, cause)
         .withColumn("distorted", F.col("cause").isin(*DISTORTIONS))
     )
 
@@ -150,5 +126,27 @@ def aov_ci_without_outliers(spark: SparkSession, source: Source, ranges: float =
     )
 
 
-def _limit(quartiles: str, ranges: float, factor: float) -> str:
-    return f"exp(greatest({ranges} * ({quartiles}[2] - {quartiles}[0]), {math.log(factor)}D))"
+def _with_store_baselines(store_days: DataFrame) -> DataFrame:
+    """Add the store's quartiles of log check and traffic, and the five nearest log checks."""
+    store = Window.partitionBy("store_id").orderBy("date_id")
+    all_days = store.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    trading = "revenue > 0 AND transactions > 0"
+    logs = {
+        "ln_check": F.expr(f"IF({trading}, ln(double(revenue) / transactions), NULL)"),
+        "ln_traffic": F.expr(f"IF({trading}, ln(transactions), NULL)"),
+    }
+    baselines = {
+        "checks": F.percentile("ln_check", [0.25, 0.5, 0.75]).over(all_days),
+        "traffics": F.percentile("ln_traffic", [0.25, 0.5, 0.75]).over(all_days),
+        "nearby": F.array(*(F.lead("ln_check", offset).over(store) for offset in range(-2, 3))),
+    }
+    verdicts = {
+        "usual_check": _is_usual("ln_check", "checks", _CHECK_RANGES, _CHECK_FACTOR),
+        "usual_traffic": _is_usual("ln_traffic", "traffics", _TRAFFIC_RANGES, _TRAFFIC_FACTOR),
+    }
+    return store_days.withColumns(logs).withColumns(baselines).withColumns(verdicts)
+
+
+def _is_usual(value: str, quartiles: str, ranges: float, factor: float) -> Column:
+    reach = f"greatest({ranges} * ({quartiles}[2] - {quartiles}[0]), ln({factor}))"
+    return F.expr(f"abs({value} - {quartiles}[1]) <= {reach}")

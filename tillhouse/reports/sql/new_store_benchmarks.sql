@@ -1,6 +1,7 @@
 WITH ages AS (
     SELECT store_id, date_diff('month', cohort_month, sales_month)::INTEGER AS age_months,
-           region_group, population > (SELECT median(population) FROM valid_regions) AS large_region,
+           region_group,
+           population > (SELECT median(population) FROM valid_regions) AS large_region,
            sum(revenue)::DOUBLE AS takings, count(*) AS store_days
     FROM facts
     WHERE store_age = 'new' AND date_id >= opening_date

@@ -7,10 +7,12 @@ window over the region would put all of those stores into one task.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse import rules
 from tillhouse.execution import materialized
 from tillhouse.functions.dates import month_number
 from tillhouse.functions.retail import average_check, revenue_effects
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.moments import summarize
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.warehouse.marts import aov_intervals
 from tillhouse.warehouse.star import Source, Star, open_star
@@ -22,17 +24,25 @@ def stores_below_ci(spark: SparkSession, source: Source) -> DataFrame:
     ``share_below`` is the share of the store's days with an order value that were under it.
     """
     star = open_star(spark, source)
-    stores = materialized(star.store_summary.select("store_id", "region", "store_days", "aov"))
-    low_stores = (
-        star.join_by_region(stores, aov_intervals(stores).select("region", "ci_lower"))
-        .selectExpr("store_id", "region", "aov.mean AS store_aov", "ci_lower", "aov.n AS days")
-        .where("store_aov < ci_lower")
+    # Keeping each store's values, one per day of the window, saves a second pass over the facts.
+    measures = (
+        F.count("*").alias("store_days"),
+        summarize("aov").alias("aov"),
+        F.collect_list("aov").alias("daily"),
     )
+    stores = star.with_store(star.window().groupBy("store_id").agg(*measures))
+    stores = materialized(stores.drop("city", "opening_date"))
     return (
-        star.window()
-        .join(low_stores, "store_id")
-        .groupBy(*low_stores.columns)
-        .agg(F.expr("count_if(aov < ci_lower) / count(aov) AS share_below"))
+        star.join_by_region(stores, aov_intervals(stores).select("region", "ci_lower"))
+        .where("aov.mean < ci_lower")
+        .selectExpr(
+            "store_id",
+            "region",
+            "aov.mean AS store_aov",
+            "ci_lower",
+            "aov.n AS days",
+            "size(filter(daily, value -> value < ci_lower)) / aov.n AS share_below",
+        )
     )
 
 
@@ -41,16 +51,16 @@ def persistent_underperformers(spark: SparkSession, source: Source, months: int
 
     Each comes with all its low months and its longest run, the latest if several are as long.
     """
-    key = ["region", "sales_month"]
-    store_months = materialized(
-        open_star(spark, source).store_months().select("store_id", *key, "store_days", "aov")
-    )
+    star, key = open_star(spark, source), ["region", "sales_month"]
+    store_months = materialized(star.store_months().select("store_id", *key, "store_days", "aov"))
     bounds = aov_intervals(store_months, by=key).select(*key, "ci_lower")
-    low = lookup_join(store_months, bounds, key, "store_id").where("aov.mean < ci_lower")
+    most_bounds = star.region_count * rules.CALENDAR_MONTHS
+    judged = lookup_join(store_months, bounds, key, "store_id", lookup_rows=most_bounds)
     # Within a run of consecutive months, the month and its place among the low ones rise together.
     place = F.row_number().over(Window.partitionBy("store_id").orderBy("sales_month"))
     return (
-        low.withColumn("run", month_number("sales_month") - place)
+        judged.where("aov.mean < ci_lower")
+        .withColumn("run", month_number("sales_month") - place)
         .groupBy("store_id", "region", "run")
         .agg(F.expr("int(count(*)) AS run_months"), F.expr("min(sales_month) AS run_start"))
         .groupBy("store_id", "region")

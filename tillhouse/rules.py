@@ -5,6 +5,7 @@ from datetime import date
 # First and last day of the warehouse calendar. Takings dated outside it are not loaded.
 CALENDAR_START = date(2015, 1, 1)
 CALENDAR_END = date(2030, 12, 31)
+CALENDAR_MONTHS = 12 * (CALENDAR_END.year - CALENDAR_START.year + 1)
 
 # The analysis window starts this many days before the latest fact date, both ends included.
 WINDOW_DAYS = 90

@@ -85,7 +85,8 @@ def stream_input(
     extension = _find_extension(folder, table)
     # As a pattern, the name matches a single file as well as a folder.
     path = folder / f"{{{table.name}.{extension}}}"
-    reader = spark.readStream
+    # By default Spark would ignore a file that arrives with a modification time a week old.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if extension == _PLAIN_TEXT:

@@ -11,15 +11,18 @@ deleted; :meth:`Warehouse.superseded_folders` tells a retention job what it may
 writes to a folder at a time.
 """
 
+import hashlib
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.errors import ConcurrentWriteError
 from tillhouse.execution import concurrently, local_frame
@@ -27,6 +30,7 @@ from tillhouse.session import new_shared_folder
 from tillhouse.sources.files import Folder
 from tillhouse.sources.table import Table
 
+MAX_PARTITION_FOLDERS = 50
 _RELEASES = "_releases"
 
 
@@ -64,6 +68,12 @@ class Warehouse:
         """List the stored values of a table's partition column, in order."""
         return sorted({_partition_value(folder) for folder in self._folders.get(table.name, [])})
 
+    def stamp(self, table: Table, partition: str | None = None) -> str:
+        """Return a short text that changes whenever the table, or that partition, is written."""
+        folders = self._folders.get(table.name, [])
+        own = [folder for folder in folders if partition in (None, _partition_value(folder))]
+        return hashlib.sha256(" ".join(own).encode()).hexdigest()[:16]
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         self._folders[table.name] = self._write(table, rows)
@@ -77,9 +87,17 @@ class Warehouse:
         self._folders[table.name] = kept + written
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table and return them as stored."""
+        """Add ``rows`` to a partitioned table and return them as stored.
+
+        A partition that has been appended to many times is rewritten into one folder, so that a
+        long-running stream does not slow down.
+        """
         written = self._write(table, rows)
         self._folders[table.name] = self._folders.get(table.name, []) + written
+        folder_counts = Counter(map(_partition_value, self._folders[table.name]))
+        if crowded := [value for value, n in folder_counts.items() if n > MAX_PARTITION_FOLDERS]:
+            scattered = self.read(table).where(F.col(table.partition_by).isin(crowded))
+            self.replace_partitions(table, in_even_files(table, scattered))
         return self._read(table, written)
 
     def replace_results(self, layer: str, results: Mapping[str, Callable[[], DataFrame]]) -> None:
@@ -109,21 +127,23 @@ class Warehouse:
         self.release = number
 
     def superseded_folders(self) -> list[str]:
-        """List data folders that this release does not use, such as those of stopped runs."""
+        """List the data folders that this release does not use.
+
+        They are from earlier releases and stopped runs, or from a job that is writing just now.
+        """
         in_use = {
             f"{_home(self.tables[name])}/{folder}"
             for name, folders in self._folders.items()
             for folder in folders
         }
         partly_in_use = {path.rpartition("/")[0] for path in in_use}
-        unused = []
-        for home in map(_home, self.tables.values()):
-            for write in (f"{home}/{child}" for child in self.folder.children(home)):
-                if write in partly_in_use:
-                    unused += [f"{write}/{child}" for child in self.folder.children(write)]
-                else:
-                    unused.append(write)
-        return [self.folder / path for path in unused if path not in in_use]
+
+        def below(paths: Iterable[str]) -> set[str]:
+            return {f"{path}/{child}" for path in paths for child in self.folder.children(path)}
+
+        writes = {path for path in below(below(self.folder.children("."))) if "/write=" in path}
+        folders = (writes - partly_in_use) | below(writes & partly_in_use)
+        return [self.folder / path for path in sorted(folders - in_use)]
 
     def create_views(self) -> None:
         """Offer every table to ``spark.sql`` under its name."""
@@ -147,6 +167,11 @@ class Warehouse:
         return [f"{write}/{partition}" for partition in self.folder.children(path)]
 
 
+def in_even_files(table: Table, rows: DataFrame) -> DataFrame:
+    """Gather each partition in as many tasks as its size needs, not a sliver in every task."""
+    return rows.hint("rebalance", table.partition_by)
+
+
 def publish_table(table: Table, rows: DataFrame, location: str | None) -> DataFrame:
     """Replace one table at ``location`` and return its rows as stored."""
     warehouse = Warehouse(rows.sparkSession, location)

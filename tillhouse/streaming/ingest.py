@@ -18,9 +18,15 @@ from tillhouse.warehouse.star import Star
 LANDED_STORE_DAYS = Table(
     "landing",
     "landed_store_days",
-    {"line_id": "bigint", "file_name": "string", **inputs.STORE_DAY_COLUMNS},
+    {"line_id": "bigint", "file_name": "string", **inputs.STORE_DAY_COLUMNS, "landed_on": "date"},
+    partition_by="landed_on",
+)
+UNREADABLE_LINES = Table(
+    "landing",
+    "unreadable_lines",
+    {**REFUSED_LINE_COLUMNS, "landed_on": "date"},
+    partition_by="landed_on",
 )
-UNREADABLE_LINES = Table("landing", "unreadable_lines", REFUSED_LINE_COLUMNS)
 FILE_TOTALS = Table(
     "landing",
     "file_totals",
@@ -65,8 +71,8 @@ def stream_line_ingest(
     warehouse = Warehouse(spark, target)
 
     def land(lines: DataFrame) -> None:
-        status = F.expr("coalesce(fault, 'valid')")
-        with cached(STORE_DAY_EXPORT.split(lines).withColumn("status", status)) as checked:
+        labels = {"status": F.expr("coalesce(fault, 'valid')"), "landed_on": F.current_date()}
+        with cached(STORE_DAY_EXPORT.split(lines).withColumns(labels)) as checked:
             valid, refused = checked.where("fault IS NULL"), checked.where("fault IS NOT NULL")
             counts = checked.selectExpr(
                 "*", "1 AS line_count", "IF(fault IS NULL, revenue, NULL) AS total_revenue"

@@ -14,8 +14,7 @@ from tillhouse.streaming.sinks import add_to_totals, append_unseen
 from tillhouse.warehouse.cleaning import has_valid_measures
 from tillhouse.warehouse.facts import as_fact_rows
 from tillhouse.warehouse.marts import aov_intervals
-from tillhouse.warehouse.star import Star, open_star
-from tillhouse.warehouse.tables import FACT_SALES
+from tillhouse.warehouse.star import Star, stored_or_raw
 
 ALERT_BOUNDS = Table(
     "live",
@@ -74,9 +73,7 @@ def stream_low_aov_alerts(
     """
     warehouse = Warehouse(spark, target)
     if ALERT_BOUNDS not in warehouse:
-        stored = FACT_SALES in warehouse
-        star = Star.from_warehouse(warehouse) if stored else open_star(spark, source)
-        warehouse.replace(ALERT_BOUNDS, _bounds_by_store(star))
+        warehouse.replace(ALERT_BOUNDS, _bounds_by_store(stored_or_raw(warehouse, source)))
         warehouse.publish()
     bounds = warehouse.read(ALERT_BOUNDS)
     stores = bounds.count()

@@ -16,7 +16,7 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.study.extracts import with_old_store_indicator
 from tillhouse.study.revenue_model import revenue_model, variance_summary
 from tillhouse.warehouse.facts import latest_updates
-from tillhouse.warehouse.star import Star, open_star
+from tillhouse.warehouse.star import Star, stored_or_raw
 
 _TERMS = "revenue_model_terms"
 _EFFECTS = "revenue_model_effects"
@@ -57,8 +57,12 @@ def score_store_days(models: Warehouse, star: Star, store_days: DataFrame) -> Da
 
 
 def mixed_score_new_days(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the revenue model and compare newly delivered days with the revenue it expects."""
-    star, models = open_star(spark, source), Warehouse(spark, target)
+    """Store the revenue model and compare newly delivered days with the revenue it expects.
+
+    The model is fitted on the fact at ``target`` or, if there is none, on the raw tables.
+    """
+    models = Warehouse(spark, target)
+    star = stored_or_raw(models, source)
     save_revenue_model(star, models)
     delivered = latest_updates(read_input(spark, source, STORE_DAY_UPDATES))
     scored = score_store_days(models, star, delivered.where(in_calendar("date_id")))

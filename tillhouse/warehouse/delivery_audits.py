@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.execution import local_frame
+from tillhouse.execution import local_frame, materialized
 from tillhouse.functions.dates import in_calendar
 from tillhouse.sources import inputs
 from tillhouse.sources.inputs import ChainTables
@@ -69,31 +69,28 @@ def mart_restatement(spark: SparkSession, source: str) -> DataFrame:
     """
     star = Star.from_raw(inputs.read_first_load(spark, source))
     deliveries = inputs.read_deliveries(spark, source)
-    final_stores = _stores_after(star, deliveries)
+    final_stores = materialized(_stores_after(star, deliveries))
     accepted = with_known_keys(
         latest_updates(deliveries.store_days), final_stores, dimensions.calendar(spark)
     )
-    new = accepted.selectExpr(*_KEY, "revenue AS new_revenue", "transactions AS new_transactions")
-    first_facts = star.store_days.join(star.stores, "store_id", "left_semi")
     store_months = (
-        first_facts.join(new, _KEY, "full")
-        .groupBy("store_id", F.year("date_id").alias("year"), F.month("date_id").alias("month"))
-        .agg(
-            F.expr("zeroifnull(sum(revenue)) AS old_revenue"),
-            F.expr("zeroifnull(sum(transactions)) AS old_transactions"),
-            F.expr("sum(coalesce(new_revenue, revenue)) AS new_revenue"),
-            F.expr("sum(coalesce(new_transactions, transactions)) AS new_transactions"),
-        )
+        _store_month_changes(star, accepted)
         .join(final_stores.selectExpr("store_id", "region AS new_region"), "store_id")
-        .join(star.stores.selectExpr("store_id", "region AS old_region"), "store_id", "left")
+        .selectExpr(
+            "*",
+            "old_revenue - replaced_revenue + delivered_revenue AS new_revenue",
+            "old_transactions - replaced_transactions + delivered_transactions AS new_transactions",
+        )
     )
     # Each store-month is booked out of its first region and into its final one.
     bookings = store_months.selectExpr(
         "year",
         "month",
-        "stack(2, old_region, old_revenue, NULL, -old_revenue, -old_transactions,"
-        " new_region, NULL, new_revenue, old_revenue, new_transactions)"
-        " AS (region, before, after, moved, transactions)",
+        "inline(array("
+        " (old_region AS region, old_revenue AS before, 0 AS after,"
+        "  -old_revenue AS moved, -old_transactions AS transactions),"
+        " (new_region AS region, 0 AS before, new_revenue AS after,"
+        "  old_revenue AS moved, new_transactions AS transactions)))",
     )
     amounts = ("before", "after", "moved", "transactions")
     return (
@@ -113,8 +110,27 @@ def mart_restatement(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _store_month_changes(first_load: Star, accepted: DataFrame) -> DataFrame:
+    """Total per store and month the ``old``, ``replaced`` and ``delivered`` measures."""
+    loaded, delivered = {}, {}
+    for measure in inputs.MEASURE_COLUMNS:
+        loaded[f"old_{measure}"] = f"sum({measure})"
+        loaded[f"replaced_{measure}"] = f"sum({measure}) FILTER (WHERE new IS NOT NULL)"
+        delivered[f"delivered_{measure}"] = f"sum(new.{measure})"
+    totals = [F.expr(f"zeroifnull({sql}) AS {name}") for name, sql in (loaded | delivered).items()]
+    new = accepted.select(*_KEY, F.struct(*inputs.MEASURE_COLUMNS).alias("new"))
+    return (
+        first_load.store_days.join(new, _KEY, "full")
+        .groupBy("store_id", F.year("date_id").alias("year"), F.month("date_id").alias("month"))
+        .agg(*totals)
+        .join(first_load.stores.selectExpr("store_id", "region AS old_region"), "store_id", "left")
+        # The raw days of a store that became known only later were never loaded.
+        .withColumns({name: F.expr(f"IF(old_region IS NULL, 0, {name})") for name in loaded})
+    )
+
+
 def _stores_after(first_load: Star, deliveries: ChainTables) -> DataFrame:
-    """The store dimension, with region names, as all deliveries would leave it."""
+    """Each store's region after all deliveries, and the batch that introduced the store."""
     spark = deliveries.regions.sparkSession
     regions = dimensions.merged_regions(
         local_frame(spark, [], DIM_REGIONS.schema),
@@ -125,4 +141,4 @@ def _stores_after(first_load: Star, deliveries: ChainTables) -> DataFrame:
         dimensions.as_first_load(first_load.stores).unionByName(deliveries.stores),
         regions,
     )
-    return dimensions.with_region_names(stores, regions)
+    return dimensions.with_region_names(stores, regions).select("store_id", "region", "first_batch")

@@ -92,7 +92,7 @@ def load_missing_dimensions(warehouse: Warehouse, regions: DataFrame, stores: Da
 
     def load_calendar() -> None:
         if DIM_DATE not in warehouse:
-            warehouse.replace(DIM_DATE, calendar(warehouse.spark))
+            fill_calendar(warehouse)
 
     def load_regions_and_stores() -> None:
         if DIM_REGIONS not in warehouse:

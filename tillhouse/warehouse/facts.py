@@ -15,7 +15,7 @@ from tillhouse.sources.inputs import (
     read_first_load,
     read_input,
 )
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, in_even_files
 from tillhouse.warehouse.cleaning import cleaned, has_valid_measures
 from tillhouse.warehouse.dimensions import as_first_load, known_at_delivery, load_missing_dimensions
 from tillhouse.warehouse.tables import DIM_DATE, DIM_STORES, FACT_SALES
@@ -46,17 +46,16 @@ def load_first(warehouse: Warehouse, clean: ChainTables) -> None:
     load_missing_dimensions(warehouse, clean.regions, clean.stores)
     facts = as_first_load(as_fact_rows(clean.store_days))
     facts = with_known_keys(facts, warehouse.read(DIM_STORES), warehouse.read(DIM_DATE))
-    # Rebalancing cuts each month into files of even size. With a store's days side by side in
-    # them, the per-store aggregates of all later jobs shrink thirtyfold before their shuffle.
-    by_month = facts.hint("rebalance", "sales_month")
-    warehouse.replace(FACT_SALES, by_month.sortWithinPartitions("sales_month", "store_id"))
+    warehouse.replace(FACT_SALES, in_even_files(FACT_SALES, facts))
     # Whatever deliveries and streams had added to an earlier fact has to be merged again.
-    warehouse.notes_on(FACT_SALES).clear()
+    notes = warehouse.notes_on(FACT_SALES)
+    notes.clear()
+    notes["has_first_load"] = True
 
 
 def ensure_first_load(warehouse: Warehouse, source: str) -> None:
-    """Publish the first load from an input folder, unless the warehouse has a fact already."""
-    if FACT_SALES not in warehouse:
+    """Publish the first load from an input folder, unless the warehouse has had it."""
+    if not warehouse.notes_on(FACT_SALES).get("has_first_load"):
         load_first(warehouse, cleaned(read_first_load(warehouse.spark, source)))
         warehouse.publish()
 
@@ -76,7 +75,8 @@ def merge_store_days(warehouse: Warehouse, updates: DataFrame) -> list[date]:
         if months:
             stored = warehouse.read(FACT_SALES).where(F.col("sales_month").isin(months))
             newer = _newer_than(accepted, stored.where(F.col("batch_no") >= oldest_batch))
-            warehouse.replace_partitions(FACT_SALES, upsert(stored, newer, FACT_SALES.key))
+            merged = upsert(stored, in_even_files(FACT_SALES, newer), FACT_SALES.key)
+            warehouse.replace_partitions(FACT_SALES, merged)
     return sorted(months)
 
 

@@ -1,13 +1,15 @@
 """Audits of the first load: what came twice, points nowhere, was lost or never came."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.execution import concurrently, materialized
 from tillhouse.functions.dates import in_calendar
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.keys import all_equal
 from tillhouse.sources import inputs
 from tillhouse.sources.inputs import ChainTables, read_first_load, read_input
 from tillhouse.sources.table import Table
@@ -24,12 +26,13 @@ def duplicate_key_report(spark: SparkSession, source: str) -> DataFrame:
     raw = read_first_load(spark, source)
     regions = raw.regions.withColumn("region", F.trim("region"))
     updates = read_input(spark, source, inputs.STORE_DAY_UPDATES).select(*inputs.STORE_DAY_COLUMNS)
-    reports = [
-        _repeated_keys(inputs.RAW_REGIONS, regions, inputs.RAW_REGIONS.key),
-        _repeated_keys(inputs.RAW_STORES, raw.stores, inputs.RAW_STORES.key),
-        _repeated_keys(inputs.RAW_STORE_DAYS, raw.store_days, inputs.RAW_STORE_DAYS.key),
-        _repeated_keys(inputs.STORE_DAY_UPDATES, updates, inputs.RAW_STORE_DAYS.key),
-    ]
+    reports = concurrently(
+        spark,
+        partial(_repeated_keys, inputs.RAW_REGIONS, regions, inputs.RAW_REGIONS.key),
+        partial(_repeated_keys, inputs.RAW_STORES, raw.stores, inputs.RAW_STORES.key),
+        partial(_repeated_keys, inputs.RAW_STORE_DAYS, raw.store_days, inputs.RAW_STORE_DAYS.key),
+        partial(_repeated_keys, inputs.STORE_DAY_UPDATES, updates, inputs.RAW_STORE_DAYS.key),
+    )
     return reduce(DataFrame.unionByName, reports)
 
 
@@ -118,7 +121,8 @@ def reporting_gaps(spark: SparkSession, source: Source, min_days: int = 3) -> Da
     gaps = star.store_days.withColumn("gap_end", F.coalesce(F.date_sub(next_fact, 1), anchor))
     return (
         star.with_store(gaps.where(F.datediff("gap_end", "date_id") >= min_days))
-        .selectExpr("store_id", "region", "greatest(date_id + 1, opening_date) gap_start", "gap_end")
+        .withColumn("gap_start", F.greatest(F.date_add("date_id", 1), "opening_date"))
+        .select("store_id", "region", "gap_start", "gap_end")
         .withColumn("missing_days", F.datediff("gap_end", "gap_start") + 1)
         .withColumn("still_silent", F.col("gap_end") == anchor)
         .where(F.col("missing_days") >= min_days)
@@ -126,11 +130,18 @@ def reporting_gaps(spark: SparkSession, source: Source, min_days: int = 3) -> Da
 
 
 def _repeated_keys(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    versions = rows.dropna(subset=list(key)).groupBy(*rows.columns).count()
-    keys = versions.groupBy(*key).agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("versions")
-    )
-    return keys.where("row_count > 1").select(
+    """One shuffle finds the repeats. Versions are then counted only for the keys that differ."""
+    key = list(key)
+    copies = " AND ".join(all_equal(name) for name in rows.columns if name not in key)
+    keys = rows.dropna(subset=key).groupBy(*key)
+    keys = keys.agg(F.expr("count(*) AS row_count"), F.expr(f"{copies} AS copies"))
+    repeated = materialized(keys.where("row_count > 1"))
+    counted = repeated.where("copies").selectExpr(*key, "row_count", "1L AS versions")
+    differing = repeated.where("NOT copies")
+    if not differing.isEmpty():
+        versions = rows.groupBy(*rows.columns).count().join(differing, key, "left_semi")
+        counted = counted.union(versions.groupBy(*key).agg(F.sum("count"), F.count("*")))
+    return counted.select(
         F.lit(table.name).alias("table_name"),
         F.concat_ws("|", *(F.col(name).cast("string") for name in key)).alias("key_value"),
         "row_count",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import rules
-from tillhouse.execution import concurrently
+from tillhouse.execution import concurrently, materialized
 from tillhouse.functions.dates import calendar_parts
 from tillhouse.functions.retail import average_check
 from tillhouse.operators.moments import mean_interval, pool
@@ -42,8 +42,9 @@ def aov_intervals(stores: DataFrame, by: Sequence[str] = ("region",)) -> DataFra
 
 
 def ranked_aov_intervals(star: Star) -> DataFrame:
-    order = [F.desc_nulls_first("avg_check"), "region"]
-    return with_row_number(aov_intervals(star.store_summary), order, "sort_pos")
+    # A mean that is recomputed after an executor loss may differ in its last bit, and so in rank.
+    intervals = materialized(aov_intervals(star.store_summary))
+    return with_row_number(intervals, [F.desc_nulls_first("avg_check"), "region"], "sort_pos")
 
 
 def cohort_store_months(star: Star) -> DataFrame:

@@ -3,7 +3,8 @@ WITH judged AS (
            CASE WHEN revenue IS NULL OR transactions IS NULL THEN 'null_measure'
                 WHEN revenue < 0 OR transactions < 0 THEN 'negative_measure'
                 WHEN row_number() OVER equal_rows > 1 THEN 'repeat'
-                WHEN (store_id IN (SELECT store_id FROM raw_stores)) IS NOT TRUE THEN 'unknown_store'
+                WHEN (store_id IN (SELECT store_id FROM raw_stores)) IS NOT TRUE
+                    THEN 'unknown_store'
                 WHEN store_id NOT IN (SELECT store_id FROM known_stores) THEN 'no_region'
                 WHEN year(sale_date) NOT BETWEEN 2015 AND 2030 THEN 'outside_calendar'
                 ELSE 'loaded' END AS outcome

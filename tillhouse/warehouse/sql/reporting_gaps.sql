@@ -1,7 +1,8 @@
 WITH expected AS (
     SELECT store_id, region, anchor,
-           unnest(generate_series(greatest(min(date_id), opening_date), anchor, INTERVAL 1 DAY))::DATE
-               AS date_id
+           unnest(
+               generate_series(greatest(min(date_id), opening_date), anchor, INTERVAL 1 DAY)
+           )::DATE AS date_id
     FROM facts
     GROUP BY store_id, region, opening_date, anchor
 ), missing AS (

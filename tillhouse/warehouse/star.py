@@ -149,12 +149,14 @@ Source = str | Star
 
 def open_star(spark: SparkSession, source: Source) -> Star:
     """Open a warehouse folder or a folder of raw tables. A star is passed through."""
-    if isinstance(source, Star):
-        return source
-    warehouse = Warehouse(spark, source)
+    return source if isinstance(source, Star) else stored_or_raw(Warehouse(spark, source), source)
+
+
+def stored_or_raw(warehouse: Warehouse, source: str) -> Star:
+    """The warehouse's star if it has a fact, and otherwise that of the raw tables at ``source``."""
     if FACT_SALES in warehouse:
         return Star.from_warehouse(warehouse)
-    return Star.from_raw(read_first_load(spark, source))
+    return Star.from_raw(read_first_load(warehouse.spark, source))
 
 
 def open_stored_star(spark: SparkSession, source: str) -> Star:
