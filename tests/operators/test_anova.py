@@ -41,6 +41,13 @@ def test_tukey_comparisons(textbook):
     np.testing.assert_allclose(pairs.p_adj, [0.482727, 0.002101, 0.006494], atol=1e-6)
 
 
+def test_many_groups_give_each_pair_once(spark):
+    groups = spark.range(700).selectExpr("id", "named_struct('n', 5L, 'mean', id / 1, 'ss', 4D) s")
+    pairs = anova.tukey_hsd(groups, "s", "id").where("group1 < group2")
+    counts = pairs.selectExpr("count(*)", "count(DISTINCT group1, group2)").first()
+    assert tuple(counts) == (700 * 699 / 2, 700 * 699 / 2)
+
+
 @pytest.mark.parametrize(
     "groups",
     [

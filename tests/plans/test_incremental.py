@@ -43,3 +43,14 @@ def test_deliveries_on_a_rebuilt_warehouse_reach_all_its_marts(spark, tmp_path):
     ]
     decomposition = Warehouse(spark, target).read("mart_revenue_decomposition")
     assert ("Delta", "Rich", 80, 8, 10) in rows_of(decomposition)
+
+
+def test_delivery_of_takings_alone_does_not_read_other_months(spark, tmp_path):
+    source, target = chains.write_chain(tmp_path / "in", **chains.TINY), tmp_path / "out"
+    before = rows_of(warehouse_incremental_load(spark, source, str(target)))
+    (old_month,) = target.glob("fact/*/*/sales_month=2023-12-01/*.parquet")
+    # Deliberately corrupted for the test, so that any read of this month would fail.
+    old_month.write_bytes(b"unreadable")
+    chains.deliver(source, "store_day_updates", [(1, 1, NOON, 4, "2025-01-01", 7, 1)])
+    after = rows_of(warehouse_incremental_load(spark, source, str(target)))
+    assert after == [*before, ("Gamma", 2025, 1, 7, 1, 1)]

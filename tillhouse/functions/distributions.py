@@ -98,15 +98,14 @@ def f_tail_column(f: str, df1: str, df2: str) -> Column:
     return tail(f, df1, df2)
 
 
-def studentized_range_tail_column(q: Column, groups: int, df: float) -> Column:
-    """The reported p-value of each row's studentized range."""
+def tail_column(statistic: Column, tail: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """The reported p-value of each row's statistic under one integrated distribution."""
 
     @F.pandas_udf("double")
-    def tail(ranges: pd.Series) -> pd.Series:
-        tails = studentized_range_tail(groups, df)(ranges.to_numpy())
-        return pd.Series(tails).clip(lower=APPROXIMATE_P_FLOOR)
+    def reported(statistics: pd.Series) -> pd.Series:
+        return pd.Series(tail(statistics.to_numpy())).clip(lower=APPROXIMATE_P_FLOOR)
 
-    return tail(q)
+    return reported(statistic)
 
 
 def _incomplete_beta(a: float, b: float, x: float, y: float) -> float:

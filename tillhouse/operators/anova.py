@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import materialized
+from tillhouse.execution import local_frame, materialized
 from tillhouse.functions import distributions
+from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.moments import sample_variance, split_variation
 from tillhouse.operators.ordering import with_row_number
 
+_COMPARISON = "meandiff double, p_adj double, ci_lower double, ci_upper double, reject boolean"
+_PAIRS_PER_TASK = 100_000
+
 
 def f_statistics(groups: DataFrame, summary: str, by: Sequence[str] = ()) -> DataFrame:
     """Split the variation between and within groups, separately for each value of ``by``.
@@ -68,24 +72,26 @@ def tukey_hsd(groups: DataFrame, summary: str, group: str, alpha: float = 0.05)
     observed = groups.where(f"{summary}.n > 0").selectExpr(f"`{group}` AS name", f"{summary} AS s")
     numbered = with_row_number(observed, ["name"], "position")
     n, k, _, ss_within = numbered.agg(*split_variation("s")).first()
-    if k > 1 and ss_within > 0:
-        mse = ss_within / (n - k)
-        q = distributions.critical_value(distributions.studentized_range_tail(k, n - k), alpha)
-    else:
-        numbered, mse, q = numbered.limit(0), 0.0, 0.0
-
-    first = numbered.where(f"position < {k}").selectExpr(
-        "name AS group1", "s AS s1", f"explode(sequence(position + 1, {k}L)) AS partner"
-    )
-    second = numbered.selectExpr("name AS group2", "s AS s2", "position AS partner")
-    difference = F.expr("s2.mean - s1.mean")
-    error = F.sqrt(mse / 2 * F.expr("1 / s1.n + 1 / s2.n"))
+    if k < 2 or ss_within == 0:
+        kind = groups.schema[group].dataType.simpleString()
+        return local_frame(groups.sparkSession, [], f"group1 {kind}, group2 {kind}, {_COMPARISON}")
+    mse = ss_within / (n - k)
+    tail = distributions.studentized_range_tail(k, n - k)
+    q = distributions.critical_value(tail, alpha)
+
+    spread = numbered.where(f"position < {k}").repartition(1 + k * k // (2 * _PAIRS_PER_TASK))
+    first = spread.selectExpr("name AS group1", "s.n AS n1", "s.mean AS mean1", "position")
+    first = first.withColumn("partner", F.expr(f"explode(sequence(position + 1, {k}L))"))
+    second = numbered.selectExpr("name AS group2", "s.n AS n2", "s.mean AS mean2", "position")
+    second = second.withColumnRenamed("position", "partner")
+    difference = F.expr("mean2 - mean1")
+    error = F.sqrt(mse / 2 * F.expr("1 / n1 + 1 / n2"))
     studentized = F.abs(difference) / error
-    return first.join(second, "partner").select(
+    return lookup_join(first, second, ["partner"], "group1", lookup_rows=k).select(
         "group1",
         "group2",
         difference.alias("meandiff"),
-        distributions.studentized_range_tail_column(studentized, k, n - k).alias("p_adj"),
+        distributions.tail_column(studentized, tail).alias("p_adj"),
         (difference - q * error).alias("ci_lower"),
         (difference + q * error).alias("ci_upper"),
         (studentized > q).alias("reject"),

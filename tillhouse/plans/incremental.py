@@ -37,7 +37,6 @@ def warehouse_incremental_load(
     pending = pending_batches(warehouse, deliveries)
     for first in range(0, len(pending), batches_at_once):
         load_batches(warehouse, deliveries, pending[first : first + batches_at_once])
-    # A store that moves takes its whole history along, so any month may have changed.
     marts = [mart for mart in ALL_MARTS if mart is MART_REGION_MONTH or mart in warehouse]
     refresh_marts(warehouse, marts)
     warehouse.publish()
@@ -58,8 +57,12 @@ def pending_batches(warehouse: Warehouse, deliveries: ChainTables) -> list[int]:
 def load_batches(warehouse: Warehouse, deliveries: ChainTables, numbers: list[int]) -> None:
     """Merge the batches' regions, then their stores, then their takings, and publish all three."""
     chosen = F.col("batch_no").isin(numbers)
-    merge_regions(warehouse, deliveries.regions.where(chosen))
-    merge_stores(warehouse, deliveries.stores.where(chosen))
+    regions, stores = deliveries.regions.where(chosen), deliveries.stores.where(chosen)
+    # A dimension that is not rewritten spares the marts a pass over all history.
+    if not regions.isEmpty():
+        merge_regions(warehouse, regions)
+    if not stores.isEmpty():
+        merge_stores(warehouse, stores)
     months = merge_store_days(warehouse, deliveries.store_days.where(chosen))
     warehouse.notes_on(FACT_SALES)["last_batch"] = max(numbers)
     warehouse.publish()

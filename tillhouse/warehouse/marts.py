@@ -18,7 +18,7 @@ from tillhouse.operators.moments import mean_interval, pool
 from tillhouse.operators.ordering import with_row_number
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse, publish_table
-from tillhouse.warehouse import tables
+from tillhouse.warehouse import freshness, tables
 from tillhouse.warehouse.star import Source, Star, mean_daily_revenue, open_star, summed
 
 
@@ -75,20 +75,31 @@ _MARTS: dict[Table, Callable[[Star], DataFrame]] = {
     tables.MART_AOV_CI: ranked_aov_intervals,
     tables.MART_COHORT_REVENUE: ranked_cohort_revenue,
     tables.MART_REVENUE_DECOMPOSITION: lambda star: star.with_region(region_totals(star)),
+    tables.LIVE_AOV_CI: lambda star: aov_intervals(star.store_summary),
 }
 ALL_MARTS = tuple(_MARTS)
+STANDARD_MARTS = tuple(mart for mart in _MARTS if mart is not tables.LIVE_AOV_CI)
 
 
-def refresh_marts(warehouse: Warehouse, marts: Sequence[Table] = ALL_MARTS) -> None:
-    """Recompute marts, side by side, from the warehouse's own fact and dimensions."""
+def refresh_marts(warehouse: Warehouse, marts: Sequence[Table] = STANDARD_MARTS) -> list[Table]:
+    """Bring marts up to date with the warehouse's fact and dimensions; return those that were not.
+
+    The monthly mart keeps its rows for unchanged months, whose facts are then not read.
+    """
+    stale = [mart for mart in marts if not freshness.is_current(warehouse, mart)]
+    if not stale:
+        return []
     star = Star.from_warehouse(warehouse)
-    if {tables.MART_AOV_CI, tables.MART_REVENUE_DECOMPOSITION} <= set(marts):
+    if {tables.MART_AOV_CI, tables.MART_REVENUE_DECOMPOSITION} <= set(stale):
         star.keep_store_summary()
 
     def refresh(mart: Table) -> None:
-        warehouse.replace(mart, _MARTS[mart](star))
+        monthly = mart is tables.MART_REGION_MONTH
+        warehouse.replace(mart, _patched_months(warehouse, star) if monthly else _MARTS[mart](star))
+        freshness.mark_current(warehouse, mart)
 
-    concurrently(warehouse.spark, *(partial(refresh, mart) for mart in marts))
+    concurrently(warehouse.spark, *(partial(refresh, mart) for mart in stale))
+    return stale
 
 
 def mart_region_month(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -131,5 +142,13 @@ def star_export(spark: SparkSession, source: Source, target: str | None = None)
     return publish_table(tables.STAR_EXPORT, wide, target)
 
 
+def _patched_months(warehouse: Warehouse, star: Star) -> DataFrame:
+    mart = tables.MART_REGION_MONTH
+    unchanged = freshness.current_months(warehouse, mart)
+    kept = warehouse.read(mart).where(F.expr("make_date(year, month, 1)").isin(unchanged))
+    fresh = region_months(star.store_months().where(~F.col("sales_month").isin(unchanged)))
+    return kept.unionByName(mart.conform(fresh))
+
+
 def _publish_mart(mart: Table, star: Star, target: str | None) -> DataFrame:
     return publish_table(mart, _MARTS[mart](star), target)

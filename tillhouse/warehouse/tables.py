@@ -94,6 +94,19 @@ MART_AOV_CI = Table(
     },
     key=["region"],
 )
+LIVE_AOV_CI = Table(
+    "marts",
+    "live_aov_ci",
+    {
+        "region": "string",
+        "store_days": "bigint",
+        "avg_check": "double",
+        "std_error": "double",
+        "ci_lower": "double",
+        "ci_upper": "double",
+    },
+    key=["region"],
+)
 MART_COHORT_REVENUE = Table(
     "marts",
     "mart_cohort_revenue",
