@@ -29,6 +29,11 @@ def odd_chain(tmp_path_factory: pytest.TempPathFactory) -> str:
     return chains.write_chain(tmp_path_factory.mktemp("odd"), **chains.odd_tables())
 
 
+@pytest.fixture(scope="session")
+def tied_chain(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return chains.write_chain(tmp_path_factory.mktemp("tied"), **chains.tied_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_chain(tmp_path_factory: pytest.TempPathFactory) -> str:
     return chains.write_chain(tmp_path_factory.mktemp("empty"))

@@ -101,6 +101,21 @@ def odd_tables() -> dict[str, list[tuple]]:
     }
 
 
+def tied_tables() -> dict[str, list[tuple]]:
+    """A chain with so few distinct figures that ranks, thresholds and effects often tie."""
+    draw = random.Random(1)
+    populations, incomes = [100, 200, 300], [20000, 30000, 40000, 50000]
+    openings = [None, "2024-01-01", "2024-10-15", "2020-01-01", "2030-01-01"]
+    regions = [(f"R{n}", draw.choice(populations), draw.choice(incomes)) for n in range(14)]
+    stores = [(n, "Town", f"R{draw.randrange(14)}", draw.choice(openings)) for n in range(40)]
+    store_days = [
+        (store, day, draw.choice([0, 4000, 8000]), draw.choice([0, 100, 200]))
+        for store in range(40)
+        for day in draw.sample(days_until("2024-12-31", 130), draw.choice([1, 2, 4, 8, 30]))
+    ]
+    return {"raw_regions": regions, "raw_stores": stores, "raw_store_days": store_days}
+
+
 _BIG = 2**40
 _GOOD_REGIONS = [
     ("Hub", 9_000_000, 58000.50),

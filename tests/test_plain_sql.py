@@ -6,15 +6,17 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from tests.support.compare import assert_same_table, run_sql
-from tillhouse.catalog import JOBS
+from tillhouse.catalog import JOBS, SECTIONS
 from tillhouse.plain_sql import plain_sql
 
 STATED = [name for name, job in JOBS.items() if plain_sql(job)]
 # Principal axes do not exist without data; tests/study covers that these jobs then stop.
 NEED_DATA = [name for name in STATED if name.startswith("pca_") or name.endswith("market_type")]
+REPORTS = [job.__name__ for job in SECTIONS["Reports"] if plain_sql(job)]
 CASES = [
     *((name, "odd_chain") for name in STATED),
     *((name, "sample_chain") for name in STATED),
+    *((name, "tied_chain") for name in [*REPORTS, "mart_aov_ci"]),
     *((name, "empty_chain") for name in STATED if name not in NEED_DATA),
 ]
 
@@ -31,7 +33,7 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
         for item in request.session.items
         if item.module is request.module
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in selected}
     pool.shutdown(cancel_futures=True)
 
@@ -39,5 +41,5 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize(("name", "data"), CASES)
 def test_job_agrees_with_its_statement(request, results, name, data):
     expected = run_sql(request.getfixturevalue(data), plain_sql(JOBS[name]))
-    assert expected.num_rows > 0 or data == "empty_chain"
+    assert expected.num_rows > 0 or data in ("tied_chain", "empty_chain")
     assert_same_table(results.pop((name, data)).result(), expected)

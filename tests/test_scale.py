@@ -49,8 +49,8 @@ def test_window_prunes_the_months_of_a_stored_fact(spark, tiny_chain, tmp_path,
 
 def test_anchor_is_found_without_shuffling_store_days(spark, odd_chain, plan_of):
     plan = plan_of(open_star(spark, odd_chain).latest_days)
-    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
-    assert [key.partition("#")[0] for key in ", ".join(keys).split(", ")] == ["store_id"]
+    keys = ", ".join(re.findall(r"hashpartitioning\((.*?), \d+\)", plan)).split(", ")
+    assert {key.partition("#")[0] for key in keys} == {"store_id", "region"}
 
 
 def test_top_stores_are_limited_before_the_shuffle_by_region(spark, odd_chain, plan_of):

@@ -16,7 +16,8 @@ import numpy as np
 from tillhouse.errors import FitError
 
 _LARGEST_RATIO_EXPONENT = 12
-_BISECTIONS = 36
+_RATIO_TOLERANCE = 1e-11
+_MAX_REFINEMENTS = 200
 
 
 @dataclass(frozen=True)
@@ -138,10 +139,23 @@ def _minimise(evaluate: Callable[[float], Profile], largest_size: float) -> Prof
     minima = [scan[0]] if scan[0].slope >= 0 else []
     for low, high in pairwise(scan):
         if low.slope < 0 <= high.slope:
-            for _ in range(_BISECTIONS):
-                middle = evaluate((low.ratios[-1] + high.ratios[-1]) / 2)
-                low, high = (middle, high) if middle.slope < 0 else (low, middle)
-            minima.append(high)
+            minima.append(_zero_of_slope(evaluate, low, high))
     if not minima:
         raise FitError("The likelihood has no maximum: the errors have no variance.")
     return min(minima, key=lambda minimum: minimum.deviance)
+
+
+def _zero_of_slope(evaluate: Callable[[float], Profile], low: Profile, high: Profile) -> Profile:
+    """Close a bracket by false position, halving the slope of an end that stays (Illinois rule)."""
+    far_ratio, far_slope, near = low.ratios[-1], low.slope, high
+    for _ in range(_MAX_REFINEMENTS):
+        ratio = near.ratios[-1]
+        if near.slope == 0 or abs(far_ratio - ratio) <= _RATIO_TOLERANCE * ratio:
+            break
+        trial = evaluate(ratio + (far_ratio - ratio) * near.slope / (near.slope - far_slope))
+        if (trial.slope < 0) == (near.slope < 0):
+            far_slope /= 2
+        else:
+            far_ratio, far_slope = ratio, near.slope
+        near = trial
+    return near

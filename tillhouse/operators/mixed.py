@@ -115,15 +115,12 @@ class MixedModel:
         self.counts = (int(classes.parent.max()) + 1, int(classes.groups.sum()))[-len(levels) :]
         self.smallest_group, self.largest_group = int(classes.size.min()), int(classes.size.max())
 
-        centre = (classes.size * classes.groups) @ classes.mean / self.n
-        products = classes.within + classes.between(classes.size, centre)
-        deviation = np.sqrt(np.diag(products) / self.n)
-        deviation[deviation <= 1e-13 * np.abs(centre)] = 0
+        centre, deviation = _overall_moments(classes)
         self.positions = varying_or_required(predictors, deviation, omit_if_constant)
         self.terms = [INTERCEPT, *(predictors[position] for position in self.positions)]
         used = [*self.positions, -1]
-        if not deviation[used].all():
-            raise FitError(f"A column of the model for {response} is collinear with the intercept.")
+        if constant := [[*predictors, response][index] for index in used if not deviation[index]]:
+            raise FitError(f"Constant, and so collinear with the intercept: {', '.join(constant)}.")
         self._centre, self._deviation = centre[used], deviation[used]
         self._classes = _standardized(classes, used, self._centre, self._deviation)
         self._require_determined()
@@ -209,6 +206,15 @@ def _as_arrays(found: list[Row], width: int) -> likelihood.SizeClasses:
     )
 
 
+def _overall_moments(classes: likelihood.SizeClasses) -> tuple[np.ndarray, np.ndarray]:
+    """Each column's mean and deviation over all rows. A constant's deviation is exactly zero."""
+    rows = classes.size * classes.groups
+    centre = rows @ classes.mean / rows.sum()
+    products = classes.within + classes.between(classes.size, centre)
+    deviation = np.sqrt(np.diag(products) / rows.sum())
+    return centre, np.where(deviation > 1e-13 * np.abs(centre), deviation, 0)
+
+
 def _standardized(
     classes: likelihood.SizeClasses, used: list[int], centre: np.ndarray, deviation: np.ndarray
 ) -> likelihood.SizeClasses:

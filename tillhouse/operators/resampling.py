@@ -1,7 +1,7 @@
 """The cluster bootstrap and the permutation test, for groups of any size.
 
 Multiplying every unit by a thousand replicates would swamp the shuffle. Instead, a group's units
-are dealt by hash into blocks of a few thousand. A task draws all replicates of one block in NumPy
+are dealt by hash into blocks of bounded size. A task draws all replicates of one block in NumPy
 and emits only their sums, which Spark adds up over the blocks.
 
 A group that fits one block is resampled exactly as in the textbook. A larger one is resampled
@@ -21,6 +21,7 @@ from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.moments import pool, summarize
 
 BLOCK_UNITS = 20_000
+_DRAWS_AT_ONCE = 1_000_000
 
 
 def cluster_bootstrap(
@@ -43,10 +44,12 @@ def cluster_bootstrap(
         block = block.sort_values("unit")
         counts, totals = block["n"].to_numpy(), block["total"].to_numpy()
         random = np.random.default_rng(int(block["block"].iloc[0]) % 2**64)
-        draws = (random.integers(len(block), size=len(block)) for _ in range(replicates))
-        sums = [(counts[drawn].sum(), totals[drawn].sum()) for drawn in draws]
-        frame = pd.DataFrame(sums, columns=["n", "total"])
-        return frame.assign(grp=block["grp"].iloc[0], replicate=range(replicates))
+        at_once = max(_DRAWS_AT_ONCE // len(block), 1)
+        sums = []
+        for done in range(0, replicates, at_once):
+            drawn = random.integers(len(block), size=(min(at_once, replicates - done), len(block)))
+            sums.append(pd.DataFrame({"n": counts[drawn].sum(1), "total": totals[drawn].sum(1)}))
+        return pd.concat(sums).assign(grp=block["grp"].iloc[0], replicate=range(replicates))
 
     observed = units.where(f"{summary}.n > 0")
     units = materialized(observed.selectExpr(f"`{group}` grp", f"`{unit}` unit", f"{summary} s"))
@@ -124,7 +127,7 @@ def permutation_anova(
         .agg(F.collect_list("between").alias("replicates"))
     )
     # An arrangement that ties with the observed one must count, whatever the rounding.
-    reaching = "size(filter(replicates, ss -> ss >= ss_between * (1 - 1e-9) OR f < 1e-18))"
+    reaching = "size(filter(replicates, ss -> ss >= ss_between * (1 - 1e-11) OR f < 1e-18))"
     return groups.join(shuffled, "grp", "left").selectExpr(
         f"grp AS `{group}`",
         "units",

@@ -13,6 +13,7 @@ writes to a folder at a time.
 
 import hashlib
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
@@ -30,6 +31,8 @@ from tillhouse.session import new_shared_folder
 from tillhouse.sources.files import Folder
 from tillhouse.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 MAX_PARTITION_FOLDERS = 50
 _RELEASES = "_releases"
 
@@ -125,6 +128,7 @@ class Warehouse:
         if not self.folder.create_text(f"{_RELEASES}/{number:010}.json", json.dumps(content)):
             raise ConcurrentWriteError(f"Release {number} of {self.folder.path} exists already.")
         self.release = number
+        log.info("Published release %d of %s.", number, self.folder.path)
 
     def superseded_folders(self) -> list[str]:
         """List the data folders that this release does not use.
@@ -161,6 +165,7 @@ class Warehouse:
         write = f"write={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         path = f"{_home(table)}/{write}"
         table.conform(rows).write.parquet(self.folder / path, partitionBy=table.partition_by)
+        log.info("Wrote %s.", path)
         self.tables[table.name] = table
         if table.partition_by is None:
             return [write]

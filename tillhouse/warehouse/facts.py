@@ -30,7 +30,9 @@ def as_fact_rows(store_days: DataFrame) -> DataFrame:
 def with_known_keys(facts: DataFrame, stores: DataFrame, calendar: DataFrame) -> DataFrame:
     """Keep the versioned rows whose date and store are in the dimensions at the row's batch."""
     known = stores.selectExpr("store_id AS known_store", "first_batch")
-    return facts.join(calendar, "date_id", "left_semi").join(
+    # The calendar has one row per day, however large the chain is.
+    days = F.broadcast(calendar.select("date_id"))
+    return facts.join(days, "date_id", "left_semi").join(
         known, F.expr("store_id = known_store") & known_at_delivery(), "left_semi"
     )
 

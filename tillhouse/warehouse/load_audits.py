@@ -162,6 +162,6 @@ def _region_fates(raw: ChainTables) -> DataFrame:
 
 def _store_fates(raw: ChainTables) -> DataFrame:
     """One row per delivered store, and whether it is ``loaded``."""
-    stores = raw.stores.select("store_id", F.trim("region").alias("region"))
+    stores = raw.stores.select("store_id", F.trim("region").alias("region")).distinct()
     matched = lookup_join(stores, _region_fates(raw), ["region"], "store_id", "left")
     return matched.groupBy("store_id").agg(F.expr("count_if(loaded) > 0 AS loaded"))

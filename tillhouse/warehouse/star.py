@@ -19,7 +19,7 @@ from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.moments import summarize
 from tillhouse.sources.inputs import REGION_COLUMNS, STORE_COLUMNS, ChainTables, read_first_load
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.warehouse.cleaning import cleaned, valid_regions, valid_stores
+from tillhouse.warehouse.cleaning import cleaned
 from tillhouse.warehouse.dimensions import with_region_names
 from tillhouse.warehouse.facts import as_fact_rows, ensure_first_load
 from tillhouse.warehouse.tables import DIM_REGIONS, DIM_STORES, FACT_SALES
@@ -38,23 +38,17 @@ class Star:
     stores: DataFrame
     store_days: DataFrame
     latest_days: DataFrame
-    region_count: int
     window_days: int = rules.WINDOW_DAYS
 
     @classmethod
     def from_raw(cls, raw: ChainTables, window_days: int = rules.WINDOW_DAYS) -> "Star":
         """Build the star from raw DataFrames of any origin."""
         clean = cleaned(raw)
-        # This reads every figure, so conflicting regions also stop a job that would use none.
-        region_count = clean.regions.dropna().count()
+        # ``dropna`` reads every figure, so conflicting regions also stop a job that uses none.
+        stores = clean.stores.join(clean.regions.dropna(), "region", "left_semi")
         days = as_fact_rows(clean.store_days).where(in_calendar("date_id"))
         last_days = days.groupBy("store_id").agg(F.max("date_id").alias("date_id"))
-        # A semi-join ignores repeats, so its right side can skip the shuffle that removes them.
-        names = valid_regions(raw.regions)
-        stores = clean.stores.join(names, "region", "left_semi")
-        store_ids = valid_stores(raw.stores).join(names, "region", "left_semi")
-        latest_days = last_days.join(store_ids, "store_id", "left_semi")
-        return cls(clean.regions, stores, days, latest_days, region_count, window_days)
+        return cls(clean.regions, stores, days, last_days.join(stores, "store_id"), window_days)
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse, window_days: int = rules.WINDOW_DAYS) -> "Star":
@@ -67,10 +61,14 @@ class Star:
             stores.select(*STORE_COLUMNS),
             facts.drop("update_id", "batch_no"),
             facts.where(F.col("sales_month").isin(last_month)),
-            regions.count(),
             window_days,
         )
 
+    @cached_property
+    def region_count(self) -> int:
+        """The size check behind every broadcast of regional figures."""
+        return self.regions.count()
+
     @cached_property
     def anchor(self) -> date | None:
         """The latest fact date, or None. As a literal, it lets every window reach the scan."""
