@@ -12,6 +12,7 @@ from tillhouse.functions.distributions import (
     normal_tail,
     studentized_range_tail,
     t_two_sided,
+    tail_column,
 )
 
 statistics = st.floats(0.05, 20)
@@ -74,6 +75,14 @@ def test_studentized_range_agrees_with_simulation():
     assert studentized_range_tail(40, 5)(6.0) == pytest.approx((studentized > 6).mean(), abs=0.005)
 
 
+@pytest.mark.parametrize(("groups", "df"), [(2, 1), (3, 6), (40, 25_000), (5000, 1e12)])
+def test_tail_evaluated_by_spark_equals_the_integral(spark, groups, df):
+    tail = studentized_range_tail(groups, df)
+    ranges = spark.range(1000).selectExpr("expm1(id / 100) AS q")
+    found = ranges.withColumn("p", tail_column(ranges.q, tail)).toPandas()
+    np.testing.assert_allclose(found.p, tail(found.q.to_numpy()).clip(1e-4), rtol=1e-7)
+
+
 def test_impossible_level_is_refused():
     with pytest.raises(ValueError):
         critical_value(normal_tail, 0)

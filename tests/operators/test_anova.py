@@ -30,6 +30,8 @@ def test_pooling_keeps_a_small_spread_beside_a_huge_mean(spark):
 def test_one_way_anova(textbook):
     expected = {"n": 9, "groups": 3, "ss_between": 42, "ss_within": 6, "f": 21, "p": 1 / 512}
     assert_columns(anova.one_way_anova(textbook, "s"), expected)
+    table = {"sum_sq": [42, 6], "df": [2, 6], "f": [21, None], "p": [1 / 512, None]}
+    assert_columns(anova.anova_table(textbook, "s", "g"), table)
 
 
 def test_tukey_comparisons(textbook):
@@ -60,6 +62,7 @@ def test_many_groups_give_each_pair_once(spark):
 def test_untestable_groups_give_no_statistic(spark, groups):
     rows = summaries(spark, **groups)
     assert_columns(anova.one_way_anova(rows, "s"), {"f": None, "p": None, "eta_squared": None})
+    assert_columns(anova.anova_table(rows, "s", "g"), {"f": None, "p": None})
     assert anova.tukey_hsd(rows, "s", "g").collect() == []
 
 

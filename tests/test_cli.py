@@ -1,6 +1,7 @@
 import pandas as pd
 import pytest
 
+from tests.support import chains
 from tillhouse.catalog import JOBS
 from tillhouse.cli import main
 
@@ -19,6 +20,13 @@ def test_job_options_and_export(tiny_chain, tmp_path):
     assert written.set_index("side").region.to_dict() == {"top": "Alpha", "bottom": "Beta"}
 
 
+def test_csv_export_keeps_names_apart(odd_chain, tmp_path):
+    folders = ["--target", str(tmp_path / "stored"), "--export", str(tmp_path / "out")]
+    assert main(["run", "clean_regions", odd_chain, *folders, "--format", "csv"]) == 0
+    written = pd.concat(map(pd.read_csv, (tmp_path / "out").glob("*.csv")))
+    assert {"Hub", "Hub\t", "hub"} <= set(written.region)
+
+
 def test_stored_tables_can_be_queried_and_old_ones_listed(tiny_chain, tmp_path, capsys):
     for _ in range(2):
         assert main(["run", "clean_regions", tiny_chain, "--target", str(tmp_path)]) == 0
@@ -31,3 +39,9 @@ def test_stored_tables_can_be_queried_and_old_ones_listed(tiny_chain, tmp_path,
 def test_data_that_stop_a_job_give_a_message_and_status(tiny_chain, capsys):
     assert main(["run", "ols_loglog", tiny_chain]) == 1
     assert "too few" in capsys.readouterr().err
+
+
+def test_conflicting_key_is_named(tmp_path, capsys):
+    source = chains.write_chain(tmp_path, raw_regions=[("Twice", 1, 1), ("Twice ", 2, 1)])
+    assert main(["run", "clean_regions", source, "--target", str(tmp_path / "out")]) == 1
+    assert "Conflicting population for key Twice" in capsys.readouterr().err

@@ -25,6 +25,15 @@ def test_cluster_never_falls_back_to_a_local_folder():
         shared_folder(cluster_session({}))
 
 
+def test_single_machine_without_the_setting_gets_a_folder(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    spark = cluster_session({})
+    spark.sparkContext.master = "local[2]"
+    folder = shared_folder(spark)
+    assert folder.startswith(str(tmp_path))
+    spark.sparkContext.setCheckpointDir.assert_called_with(folder)
+
+
 def test_oversized_aggregate_fails_instead_of_being_cut(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(DataError):

@@ -15,6 +15,14 @@ from tillhouse.session import start_session
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import Pace
 
+# Spark would otherwise strip tabs too, and a tab can be all that tells two names apart.
+_CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the data made a job stop."""
@@ -105,7 +113,8 @@ def _list_superseded(options: argparse.Namespace) -> None:
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.export:
-        result.write.save(options.export, options.format, header=True, escape='"')
+        dialect = _CSV_OPTIONS if options.format == "csv" else {}
+        result.write.save(options.export, options.format, **dialect)
     else:
         result.show(options.show, truncate=40)
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+from numpy.polynomial import Chebyshev
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ APPROXIMATE_P_FLOOR = 1e-4
 
 # A standard normal value lies within this distance of zero, to double precision.
 _NORMAL_REACH = 9.0
+# A series of this degree follows the tails to about ten digits, also for thousands of groups.
+_DEGREE = 200
 
 
 def normal_tail(z: float) -> float:
@@ -59,7 +62,7 @@ def studentized_range_tail(groups: int, df: float) -> Callable:
         return 1 - others_within ** (groups - 1) @ largest_at
 
     widest = 2 * _NORMAL_REACH
-    interpolated = np.polynomial.Chebyshev.interpolate(range_tail, 200, [0, widest])
+    interpolated = Chebyshev.interpolate(range_tail, _DEGREE, [0, widest])
 
     spread = 1 / math.sqrt(2 * df)
     reach = _NORMAL_REACH * spread
@@ -99,13 +102,21 @@ def f_tail_column(f: str, df1: str, df2: str) -> Column:
 
 
 def tail_column(statistic: Column, tail: Callable[[np.ndarray], np.ndarray]) -> Column:
-    """The reported p-value of each row's statistic under one integrated distribution."""
+    """The reported p-value of each row's non-negative statistic under one smooth distribution.
 
-    @F.pandas_udf("double")
-    def reported(statistics: pd.Series) -> pd.Series:
-        return pd.Series(tail(statistics.to_numpy())).clip(lower=APPROXIMATE_P_FLOOR)
-
-    return reported(statistic)
+    Down to the floor, the tail is condensed into a Chebyshev series that Spark evaluates itself.
+    """
+    reach = math.log1p(critical_value(tail, APPROXIMATE_P_FLOOR))
+    series = Chebyshev.interpolate(lambda u: np.log(tail(np.expm1(u))), _DEGREE, [0, reach])
+    position = F.log1p(statistic) / reach
+    angle = F.acos(2 * position - 1)
+    terms = F.transform(
+        F.expr(f"array({', '.join(f'{weight!r}D' for weight in series.coef.tolist())})"),
+        lambda weight, order: weight * F.cos(order * angle),
+    )
+    log_tail = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    above_floor = F.least(F.exp(log_tail), F.lit(1.0))
+    return F.when(position < 1, above_floor).when(position >= 1, APPROXIMATE_P_FLOOR)
 
 
 def _incomplete_beta(a: float, b: float, x: float, y: float) -> float:

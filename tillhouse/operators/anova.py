@@ -40,6 +40,22 @@ def one_way_anova(groups: DataFrame, summary: str, by: Sequence[str] = ()) -> Da
     return f_statistics(groups, summary, by).withColumn("p", p)
 
 
+def anova_table(groups: DataFrame, summary: str, factor: str) -> DataFrame:
+    """The classical table of a single test: one row for the factor and one for the residual."""
+    table = []
+    if test := f_statistics(groups, summary).first():
+        p = None
+        if test.f is not None:
+            p = distributions.f_tail(test.f, test.df_between, test.df_within)
+            p = max(p, distributions.EXACT_P_FLOOR)
+        table = [
+            (factor, test.ss_between, test.df_between, test.f, p),
+            ("residual", test.ss_within, test.df_within, None, None),
+        ]
+    schema = "term string, sum_sq double, df bigint, f double, p double"
+    return local_frame(groups.sparkSession, table, schema)
+
+
 def baseline_contrasts(groups: DataFrame, summary: str, group: str) -> DataFrame:
     """Fit the values on the group as a factor whose baseline is the first group in sort order.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.anova import baseline_contrasts, one_way_anova, tukey_hsd
+from tillhouse.operators.anova import anova_table, baseline_contrasts, one_way_anova, tukey_hsd
 from tillhouse.operators.moments import pool
 from tillhouse.operators.resampling import cluster_bootstrap, permutation_anova
 from tillhouse.warehouse.star import Source, Star, open_star
@@ -11,11 +11,7 @@ from tillhouse.warehouse.star import Source, Star, open_star
 
 def aov_anova(spark: SparkSession, source: Source) -> DataFrame:
     """Test whether daily order value differs between regions, by analysis of variance."""
-    test = one_way_anova(_aov_by_region(open_star(spark, source)), "aov")
-    return test.selectExpr(
-        "stack(2, 'region', ss_between, df_between, f, p,"
-        " 'residual', ss_within, df_within, NULL, NULL) AS (term, sum_sq, df, f, p)"
-    )
+    return anova_table(_aov_by_region(open_star(spark, source)), "aov", "region")
 
 
 def aov_oneway_fit(spark: SparkSession, source: Source) -> DataFrame:
