@@ -1,5 +1,7 @@
 from unittest.mock import patch
 
+import pytest
+
 from tests.support import chains
 from tests.support.chains import NOON
 from tests.support.compare import assert_same_table, rows_of, run_sql
@@ -26,6 +28,11 @@ def test_backlog_in_one_step_gives_the_same_mart(spark, odd_chain):
     assert_same_table(mart, run_sql(odd_chain, plain_sql(warehouse_incremental_load)))
 
 
+def test_step_that_would_load_nothing_is_refused(spark, odd_chain):
+    with pytest.raises(ValueError, match="at least 1"):
+        warehouse_incremental_load(spark, odd_chain, batches_at_once=-1)
+
+
 def test_deliveries_on_a_rebuilt_warehouse_reach_all_its_marts(spark, tmp_path):
     source, target = chains.write_chain(tmp_path / "in", **chains.TINY), str(tmp_path / "out")
     warehouse_rebuild(spark, source, target)

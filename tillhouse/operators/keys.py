@@ -53,9 +53,18 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return rows.groupBy(*key).agg(first).select(*key, "_first.*")
 
 
-def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Replace the target's rows that the source has, and add its new ones. Keys are unique."""
-    return target.join(source, list(key), "left_anti").unionByName(source.select(*target.columns))
+def upsert(
+    target: DataFrame, source: DataFrame, key: Sequence[str], gather_by: str | None = None
+) -> DataFrame:
+    """Replace the target's rows that the source has, and add its new ones. Keys are unique.
+
+    For a result that is written in partitions, ``gather_by`` names their column. The source's rows
+    then make few files, and the target's stay in the tasks that read them.
+    """
+    added = source.select(*target.columns)
+    if gather_by:
+        added = added.hint("rebalance", gather_by)
+    return target.join(source, list(key), "left_anti").unionByName(added)
 
 
 def insert_missing(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -31,6 +31,8 @@ def warehouse_incremental_load(
     To work off a backlog, raise ``batches_at_once``. The result is the same, and the months that
     those batches share are rewritten once instead of by each.
     """
+    if batches_at_once < 1:
+        raise ValueError("batches_at_once must be at least 1.")
     warehouse = Warehouse(spark, target)
     ensure_first_load(warehouse, source)
     deliveries = read_deliveries(spark, source)

@@ -19,11 +19,13 @@ _NESTED = ("region", "store_id")
 
 
 def revenue_model(star: Star, levels: Sequence[str] = ("region",)) -> MixedModel:
+    """Set up the model from the stores' revenue summaries, with intercepts at the given levels."""
     stores = with_predictors(star, star.store_summary)
     return MixedModel(stores, "revenue", ["avg_income", OLD_STORE], levels, [OLD_STORE])
 
 
 def variance_summary(fit: MixedFit) -> DataFrame:
+    """One row on the sizes, variances and likelihood of a fit with regional intercepts."""
     model, (between,), error = fit.model, fit.variances, fit.error_variance
     sizes = (model.n, *model.counts, model.smallest_group, model.largest_group)
     return local_frame(

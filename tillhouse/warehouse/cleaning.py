@@ -41,14 +41,17 @@ def valid_stores(rows: DataFrame) -> DataFrame:
 
 
 def cleaned_regions(raw: DataFrame) -> DataFrame:
+    """One typed row per valid region."""
     return collapse_copies(valid_regions(CLEAN_REGIONS.conform(raw)), CLEAN_REGIONS.key)
 
 
 def cleaned_stores(raw: DataFrame) -> DataFrame:
+    """One typed row per valid store."""
     return collapse_copies(valid_stores(CLEAN_STORES.conform(raw)), CLEAN_STORES.key)
 
 
 def cleaned_store_days(raw: DataFrame) -> DataFrame:
+    """One typed row per store-day with valid measures. Repeats are dropped, never summed."""
     valid = CLEAN_STORE_DAYS.conform(raw).where(has_valid_measures())
     return collapse_copies(valid, CLEAN_STORE_DAYS.key)
 

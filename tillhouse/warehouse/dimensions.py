@@ -54,10 +54,12 @@ def merged_stores(dimension: DataFrame, delivered: DataFrame, regions: DataFrame
 
 
 def merge_regions(warehouse: Warehouse, delivered: DataFrame) -> None:
+    """Apply versioned rows to the stored region dimension."""
     warehouse.replace(DIM_REGIONS, merged_regions(warehouse.read(DIM_REGIONS), delivered))
 
 
 def merge_stores(warehouse: Warehouse, delivered: DataFrame) -> None:
+    """Apply versioned rows to the stored store dimension, after their regions."""
     stores = merged_stores(warehouse.read(DIM_STORES), delivered, warehouse.read(DIM_REGIONS))
     warehouse.replace(DIM_STORES, stores)
 

@@ -77,7 +77,7 @@ def merge_store_days(warehouse: Warehouse, updates: DataFrame) -> list[date]:
         if months:
             stored = warehouse.read(FACT_SALES).where(F.col("sales_month").isin(months))
             newer = _newer_than(accepted, stored.where(F.col("batch_no") >= oldest_batch))
-            merged = upsert(stored, in_even_files(FACT_SALES, newer), FACT_SALES.key)
+            merged = upsert(stored, newer, FACT_SALES.key, gather_by=FACT_SALES.partition_by)
             warehouse.replace_partitions(FACT_SALES, merged)
     return sorted(months)
 

@@ -15,6 +15,7 @@ def mark_current(warehouse: Warehouse, mart: Table) -> None:
 
 
 def is_current(warehouse: Warehouse, mart: Table) -> bool:
+    """Whether the mart exists and nothing that it depends on has been written since."""
     return warehouse.notes_on(mart).get(_NOTE) == _month_stamps(warehouse, mart)
 
 

@@ -42,6 +42,7 @@ def aov_intervals(stores: DataFrame, by: Sequence[str] = ("region",)) -> DataFra
 
 
 def ranked_aov_intervals(star: Star) -> DataFrame:
+    """The regional intervals, with their ``sort_pos`` by falling order value."""
     # A mean that is recomputed after an executor loss may differ in its last bit, and so in rank.
     intervals = materialized(aov_intervals(star.store_summary))
     return with_row_number(intervals, [F.desc_nulls_first("avg_check"), "region"], "sort_pos")
@@ -54,11 +55,13 @@ def cohort_store_months(star: Star) -> DataFrame:
 
 
 def cohort_revenue(star: Star) -> DataFrame:
+    """The last year's mean daily revenue per region, cohort and sales month."""
     cohorts = cohort_store_months(star).groupBy("region", "cohort_month", "sales_month")
     return cohorts.agg(mean_daily_revenue().alias("avg_revenue"))
 
 
 def ranked_cohort_revenue(star: Star) -> DataFrame:
+    """Cohort revenue with the income group, and ``sort_pos`` by region, cohort and month."""
     order = ["region", F.asc_nulls_last("cohort_month"), "sales_month"]
     return with_row_number(star.with_region(cohort_revenue(star)), order, "sort_pos")
 
