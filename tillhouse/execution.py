@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import count
 from typing import Any
 
 import pyarrow as pa
@@ -11,7 +12,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import DataError
-from tillhouse.session import shared_folder
+from tillhouse.session import new_shared_folder, setting, shared_folder
+from tillhouse.sources.files import Folder
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def materialized(rows: DataFrame) -> DataFrame:
@@ -20,6 +24,27 @@ def materialized(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, by default in the shared folder, and read it back.
+
+    Unlike a checkpoint, the table is read by column and tells the planner its size, which suits
+    large intermediate results. The shuffle files that led to it are released at once.
+    """
+    spark = rows.sparkSession
+    path = path or new_shared_folder(spark)
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Provide a version of ``stored`` whose tables last only until the block ends."""
+    numbers = count()
+    with Folder(spark, shared_folder(spark)).temporary_subfolder() as folder:
+        yield lambda rows: stored(rows, f"{folder}/{next(numbers)}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lost blocks are recomputed from lineage."""

@@ -1,13 +1,22 @@
-"""A join for rows among which one key may be very frequent."""
+"""Joins for rows among which one key may be very frequent."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
+
 # Lookups have a key and a few numbers per row, so this many rows are some tens of megabytes.
 BROADCAST_ROWS = 200_000
-_SALTS = 4096
+# The smallest share of the rows for which Spark can find frequent items in one pass.
+_LEAST_SHARE = 1e-4
+
+
+def broadcast_if_small(lookup: DataFrame, lookup_rows: int | None = None) -> DataFrame:
+    """Mark a narrow table for broadcast if it has few rows, for a join on keys that are not hot."""
+    return F.broadcast(lookup) if _is_small(lookup, lookup_rows) else lookup
 
 
 def lookup_join(
@@ -18,15 +27,47 @@ def lookup_join(
     how: str = "inner",
     lookup_rows: int | None = None,
 ) -> DataFrame:
-    """Join ``rows`` (``inner`` or ``left``) to a narrow table that has one row per key.
+    """Join ``rows`` (``inner`` or ``left``) to a narrow table that has few rows per key.
 
     A small lookup is broadcast. It is counted, unless the caller knows a bound ``lookup_rows``.
-    A large one is joined on the key plus a salt taken from ``spread_by``, a column that varies
-    within a key. Only the salts that occur are looked up, so the lookup is not multiplied.
+    A large one goes through ``salted_join``.
+    """
+    if _is_small(lookup, lookup_rows):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, spread_by, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join by one shuffle, dealing each hot key of ``rows`` over as many tasks as its share needs.
+
+    ``spread_by`` is a column that varies within a key. Only the lookup rows of hot keys are
+    repeated, a few times the number of partitions in all. Finding those keys scans the key columns
+    of ``rows`` twice, so ``rows`` should be cheap to read: stored, cached or a plain projection.
     """
-    keys = list(on)
-    if (lookup.count() if lookup_rows is None else lookup_rows) <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
-    needed = salted.select(*keys, "_salt").distinct().join(lookup, keys)
-    return salted.join(needed, [*keys, "_salt"], how).drop("_salt")
+    salts = _salts_of_hot_keys(rows, on)
+    if not salts:
+        return rows.join(lookup, list(on), how)
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    by_key = F.expr(f"map({', '.join(f'{hot}L, {n}' for hot, n in salts.items())})")
+    width = F.when(key.isin(list(salts)), by_key[key]).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), width))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1)))
+    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def _is_small(lookup: DataFrame, lookup_rows: int | None) -> bool:
+    return (lookup.count() if lookup_rows is None else lookup_rows) <= BROADCAST_ROWS
+
+
+def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """Give each key with over a partition's share of the rows one salt per quarter of that share."""
+    share = max(1 / max(shuffle_partitions(rows.sparkSession), 2), _LEAST_SHARE)
+    keys = rows.select(F.xxhash64(*on).alias("key"))
+    candidates = keys.freqItems(["key"], share).first()[0]
+    counts = keys.groupBy(F.when(F.col("key").isin(candidates), F.col("key"))).count().collect()
+    fair = share * sum(count for _, count in counts)
+    return {
+        key: math.ceil(4 * count / fair) for key, count in counts if key is not None and count > fair
+    }

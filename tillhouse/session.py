@@ -1,12 +1,19 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
+import io
 import tempfile
 import uuid
-from collections.abc import Mapping
+import zipfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from tillhouse.sources.files import Folder
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_LIBRARY_ARCHIVE = "tillhouse.zip"
 
 # None of these settings changes a result; the jobs run in any session.
 _SETTINGS = {
@@ -52,3 +59,34 @@ def shared_folder(spark: SparkSession) -> str:
 def new_shared_folder(spark: SparkSession) -> str:
     """Name an unused folder inside the shared one."""
     return f"{shared_folder(spark).rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of partitions that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a SQL setting another value for the actions inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this package even where it is not installed."""
+    context = spark.sparkContext
+    if any(name.endswith(_LIBRARY_ARCHIVE) for name in context.listFiles):
+        return
+    package = Path(__file__).parent
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder = Folder(spark, new_shared_folder(spark))
+    folder.create(_LIBRARY_ARCHIVE, content.getvalue())
+    context.addPyFile(folder.address(_LIBRARY_ARCHIVE))

@@ -1,6 +1,8 @@
 """The few file operations that the DataFrame API lacks, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def address(self, name: str) -> str:
+        """Return a file's full address, with the scheme of its file system."""
+        return self._files.makeQualified(self._hadoop_path(self / name)).toUri().toString()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self / name))
 
@@ -34,7 +40,7 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
+    def create(self, name: str, content: bytes) -> bool:
         """Make a file appear whole or not at all. Return False if the name is taken."""
         if self.exists(name):
             return False
@@ -42,7 +48,17 @@ class Folder:
         draft = self._hadoop_path(final.getParent(), f"_{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return self._files.rename(draft, final)
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder with a new name, and remove it again when the block ends."""
+        own = self / f"tillhouse-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._hadoop_path(own))
+        try:
+            yield own
+        finally:
+            self._files.delete(self._hadoop_path(own), True)

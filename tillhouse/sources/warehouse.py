@@ -125,7 +125,7 @@ class Warehouse:
             "folders": self._folders,
             "notes": self._notes,
         }
-        if not self.folder.create_text(f"{_RELEASES}/{number:010}.json", json.dumps(content)):
+        if not self.folder.create(f"{_RELEASES}/{number:010}.json", json.dumps(content).encode()):
             raise ConcurrentWriteError(f"Release {number} of {self.folder.path} exists already.")
         self.release = number
         log.info("Published release %d of %s.", number, self.folder.path)
