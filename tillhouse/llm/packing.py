@@ -2,7 +2,7 @@
 
 A document is cut only if it is longer than a sequence (Ding et al., 2024). The pieces are dealt by
 hash into pools of bounded size, so every pool is a random sample and a hot source is spread over
-all of them. Each pool is packed best-fit decreasing by one task.
+all of them. One task packs a pool, beginning with the pieces that are hardest to place.
 
 A bin never takes two pieces of one source or of one duplicate cluster. So there are at least as
 many bins as the largest source has pieces; pass a null ``source`` where that costs too much.
@@ -10,8 +10,10 @@ many bins as the largest source has pieces; pass a null ``source`` where that co
 
 import math
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Hashable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +37,7 @@ def pack_sequences(
 
     Returns one row per piece: ``doc_id``, ``piece`` from 0, its ``doc_offset`` and ``n_tokens``,
     ``source``, and its place as ``bin_id`` and ``bin_offset``. Bin ids are unique but have gaps.
-    The result does not depend on partitioning; of equally long pieces the smaller id goes first.
+    The result does not depend on partitioning; of like pieces the smaller id goes first.
 
     A null source or cluster conflicts with nothing. A document whose length is null or not positive
     gets one empty piece without a bin. Ids follow ``one_row_per_id``, other columns are ignored,
@@ -93,7 +95,7 @@ def _bits(values: Sequence[Hashable]) -> list[int]:
 
 
 def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
-    pool = pool.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+    pool = _hardest_first(pool, capacity)
     places = best_fit(*(pool[name].to_pylist() for name in ("n_tokens", "source", "cluster")), capacity)
     first_bin = pool["pool"][0].as_py() << 32
     return (
@@ -101,3 +103,16 @@ def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
         .append_column("bin_id", pa.array([at and first_bin + at[0] for at in places], pa.int64()))
         .append_column("bin_offset", pa.array([at and at[1] for at in places], pa.int32()))
     )
+
+
+def _hardest_first(pool: pa.Table, capacity: int) -> pa.Table:
+    """Order pieces by their share of a bin plus the share of the pool that they conflict with.
+
+    By size alone, the small pieces of a hot source would come last and need a bin each.
+    """
+    difficulty = pool["n_tokens"].to_numpy() / capacity
+    for name in ("source", "cluster"):
+        values = pool[name].to_pylist()
+        rivals = Counter(value for value in values if value is not None)
+        difficulty += [rivals[value] / len(pool) for value in values]
+    return pool.take(np.lexsort((pool["piece"], pool["doc_id"], -difficulty)))
