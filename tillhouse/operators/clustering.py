@@ -1,48 +1,46 @@
 """K-means that gives the same answer on every run, and the exact two-way split of one column.
 
 MLlib's k-means starts from a sample that depends on the partitioning, and each restart reads the
-data for every step. Here Spark first condenses all points into the cells of a grid. Many restarts
-on those few weighted cells cost almost nothing, and the best of them is refined on the points.
+data for every step. Here all restarts advance together, on all points and in one aggregate per
+step, and the one with the lowest cost wins. Only their centres are fetched.
 """
 
 from collections.abc import Sequence
 from decimal import Decimal
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import FitError
-from tillhouse.execution import collect_bounded
+from tillhouse.execution import materialized
 from tillhouse.operators.ordering import with_running_total
 
-_GRID_CELLS = 2000
-# Candidate grids have from 2**-8 to 2**40 cells per unit, a range that suits z-scores.
-_GRID_EXPONENTS = (*range(-8, 12), *range(12, 41, 4))
 _RESTARTS = 24
 _MAX_STEPS = 200
-# Refinement ends once a further step would move no more than this share of the points.
+# A restart ends once a further step would move no more than this share of the points.
 _SETTLED_SHARE = 0.002
 
+Centres = dict[int, np.ndarray]
+
 
 def with_clusters(
     points: DataFrame, features: Sequence[str], k: int, name: str, seed: int = 0
 ) -> DataFrame:
     """Add each point's k-means cluster, numbered from 0 in the order of the cluster centres.
 
-    The features are standardised and not null. ``points`` is read a few times. With fewer than
-    ``k`` distinct points, each is its own cluster.
+    The features are standardised and not null. With fewer than ``k`` distinct points, each is its
+    own cluster.
     """
-    values = [f"`{feature}`" for feature in features]
-    cells, weights = _grid_cells(points, values)
-    if not len(cells):
+    located = points.withColumn("_point", F.array(*features).cast("array<double>"))
+    distinct = materialized(located.groupBy("_point").agg(F.count("*").alias("weight")))
+    if not (starts := _starting_centres(distinct, k, seed)):
         return points.withColumn(name, F.lit(0))
-    random = np.random.default_rng(seed)
-    tries = [_cluster_cells(cells, weights, min(k, len(cells)), random) for _ in range(_RESTARTS)]
+    tries = _settle(distinct, starts)
     lowest_cost = min(cost for cost, _ in tries)
-    start = next(centres for cost, centres in tries if cost <= lowest_cost * (1 + 1e-9))
-    centres = _refine(points, values, np.array(sorted(start.tolist())))
-    return points.withColumn(name, _nearest(values, centres))
+    best = next(centres for cost, centres in tries if cost <= lowest_cost * (1 + 1e-9))
+    distances = _distances(_literal(np.array(sorted(best.tolist()))), best.shape)
+    return located.withColumn(name, F.expr(_nearest(distances))).drop("_point")
 
 
 def best_split(rows: DataFrame, column: str) -> Decimal | int | None:
@@ -67,80 +65,82 @@ def best_split(rows: DataFrame, column: str) -> Decimal | int | None:
     return cuts.where(F.col("gain") >= best * (1 - 1e-14)).agg(F.min("value")).first()[0]
 
 
-def _grid_cells(points: DataFrame, values: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Return the centroids and point counts of the finest grid with few enough occupied cells."""
-
-    def cell(exponent: str) -> list[str]:
-        return [f"rint({value} * pow(2, {exponent}))" for value in values]
+def _starting_centres(points: DataFrame, k: int, seed: int) -> Centres:
+    """Seed every restart by k-means++.
 
-    exponent = (
-        points.withColumn("_exponent", F.explode(F.lit(list(_GRID_EXPONENTS))))
-        .groupBy("_exponent")
-        .agg(F.expr(f"approx_count_distinct(xxhash64({', '.join(cell('_exponent'))})) AS cells"))
-        .where(f"cells <= {_GRID_CELLS}")
-        .agg(F.coalesce(F.max("_exponent"), F.lit(_GRID_EXPONENTS[0])))
-        .first()[0]
-    )
-    grid = points.groupBy(F.expr(f"array({', '.join(cell(str(exponent)))})")).agg(
-        _centroid(values), F.count("*").alias("n")
-    )
-    cells = sorted(collect_bounded(grid, 2 * _GRID_CELLS, "grid cells"))
-    return np.array([row.centroid for row in cells]), np.array([row.n for row in cells], float)
-
-
-def _cluster_cells(
-    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Seed by k-means++ and run Lloyd's steps on weighted cells. Returns cost and centres."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum((cells[:, [axis]] - centres[:, axis]) ** 2 for axis in range(cells.shape[1]))
-
-    centres, chances = cells[:0], weights
-    for _ in range(k):
-        centres = np.vstack([centres, random.choice(cells, p=chances / chances.sum())])
-        chances = weights * distances(centres).min(axis=1)
-    for _ in range(_MAX_STEPS):
-        members = (distances(centres).argmin(axis=1) == np.arange(k)[:, None]) * weights
-        sizes = members.sum(axis=1, keepdims=True)
-        previous = centres
-        centres = np.where(sizes, members @ cells / np.maximum(sizes, 1), centres)
-        if np.array_equal(previous, centres):
-            break
-    return float(weights @ distances(centres).min(axis=1)), centres
-
-
-def _refine(points: DataFrame, values: list[str], centres: np.ndarray) -> np.ndarray:
-    """Take Lloyd's steps on all points, one aggregate each, and return settled centres."""
-    previous = None
-    for _ in range(_MAX_STEPS):
-        before = F.lit(-1) if previous is None else _nearest(values, previous)
-        # One row per cluster.
+    Each point waits an exponential time, drawn from its hash, at a rate of its weight times its
+    squared distance. The first to finish is then a draw in proportion to those rates.
+    """
+    starts: Centres = {}
+    for number in range(k):
+        if starts:
+            distances = _distances("centres", starts[0].shape)
+            candidates = _for_each_restart(points, centres=starts).withColumn(
+                "weight", F.expr(f"weight * array_min({distances})")
+            )
+        else:
+            candidates = points.selectExpr("*", f"explode(sequence(0, {_RESTARTS - 1})) AS restart")
+        uniform = f"(shiftrightunsigned(xxhash64({seed}, restart, {number}, CAST(_point AS array<float>)), 11) + 1) / pow(2, 53)"
+        first = F.expr(f"min(struct(-ln({uniform}) / weight, _point))._point")
+        for restart, point in candidates.where("weight > 0").groupBy("restart").agg(first).collect():
+            starts[restart] = np.array([*starts.get(restart, []), point])
+    return dict(sorted(starts.items()))
+
+
+def _settle(points: DataFrame, centres: Centres) -> list[tuple[float, np.ndarray]]:
+    """Take Lloyd's steps until each restart has settled. Returns their costs and centres."""
+    shape, previous, settled = centres[0].shape, centres, []
+    distances = _distances("centres", shape)
+    means = ", ".join(f"sum(weight * _point[{axis}]) / sum(weight)" for axis in range(shape[1]))
+    for step in range(_MAX_STEPS):
+        before = _nearest(_distances("previous", shape)) if step else "-1"
         clusters = (
-            points.withColumn("_cluster", _nearest(values, centres))
-            .groupBy("_cluster")
+            _for_each_restart(points, centres=centres, previous=previous)
+            .withColumn("cluster", F.expr(_nearest(distances)))
+            .groupBy("restart", "cluster")
             .agg(
-                _centroid(values),
-                F.count("*").alias("n"),
-                F.count_if(F.col("_cluster") != before).alias("moved"),
+                F.expr(f"array({means}) AS mean"),
+                F.expr("sum(weight) AS n"),
+                F.expr(f"sum(IF(cluster = {before}, 0, weight)) AS moved"),
+                F.expr(f"sum(weight * array_min({distances})) AS cost"),
             )
             .collect()
         )
-        if sum(row.moved for row in clusters) <= _SETTLED_SHARE * sum(row.n for row in clusters):
-            return previous
-        previous, centres = centres, centres.copy()
-        for row in clusters:
-            centres[row["_cluster"]] = row.centroid
+        advanced = {}
+        for restart, current in centres.items():
+            own = [row for row in clusters if row.restart == restart]
+            if sum(row.moved for row in own) <= _SETTLED_SHARE * sum(row.n for row in own):
+                settled.append((sum(row.cost for row in own), previous[restart]))
+            else:
+                advanced[restart] = current.copy()
+                advanced[restart][[row.cluster for row in own]] = [row.mean for row in own]
+        if not advanced:
+            return settled
+        previous, centres = centres, advanced
     raise FitError(f"The clusters did not settle in {_MAX_STEPS} steps.")
 
 
-def _centroid(values: list[str]) -> Column:
-    return F.expr(f"array({', '.join(f'avg({value})' for value in values)}) AS centroid")
+def _for_each_restart(points: DataFrame, centres: Centres, previous: Centres | None = None) -> DataFrame:
+    """Repeat each point for every ``restart``, with its ``centres`` and ``previous`` centres."""
+    restarts = ", ".join(
+        f"({restart}, {_literal(own)}, {_literal((previous or centres)[restart])})"
+        for restart, own in centres.items()
+    )
+    return points.selectExpr("*", f"inline(array({restarts})) AS (restart, centres, previous)")
+
+
+def _literal(centres: np.ndarray) -> str:
+    return f"from_json('{centres.tolist()}', 'array<array<double>>')"
 
 
-def _nearest(values: list[str], centres: np.ndarray) -> Column:
-    distances = ", ".join(
-        " + ".join(f"pow({value} - {at!r}D, 2)" for value, at in zip(values, centre, strict=True))
-        for centre in centres.tolist()
+def _distances(centres: str, shape: tuple[int, int]) -> str:
+    """SQL for the squared distances from ``_point`` to each of the centres."""
+    sums = (
+        " + ".join(f"pow(_point[{axis}] - {centres}[{centre}][{axis}], 2)" for axis in range(shape[1]))
+        for centre in range(shape[0])
     )
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")
+    return f"array({', '.join(sums)})"
+
+
+def _nearest(distances: str) -> str:
+    return f"int(array_position({distances}, array_min({distances}))) - 1"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.errors import FitError
-from tillhouse.execution import collect_bounded, local_frame, materialized
+from tillhouse.execution import local_frame, materialized
 from tillhouse.functions.distributions import APPROXIMATE_P_FLOOR, normal_tail
 from tillhouse.operators import likelihood
 from tillhouse.operators.features import model_rows, model_values, weighted_sum
@@ -23,10 +23,6 @@ from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.moments import scatter, symmetric
 from tillhouse.operators.regression import INTERCEPT, column_rank, varying_or_required
 
-# Classes number at most parents times distinct sizes, however many groups there are. Stores in a
-# 90-day window have 91 sizes, so this allows for more than ten thousand regions.
-MAX_SIZE_CLASSES = 1_000_000
-
 
 @dataclass(frozen=True)
 class MixedFit:
@@ -191,7 +187,9 @@ def _size_classes(groups: DataFrame, parent: list[str], width: int) -> list[Row]
         scatter([f"mean[{index}]" for index in range(width)]).alias("means"),
         F.expr(f"array({', '.join(sums)}) AS within"),
     )
-    return sorted(collect_bounded(classes, MAX_SIZE_CLASSES, "size classes of groups"))
+    # One row per parent and distinct size, however many groups there are: for stores in regions,
+    # no more than the regions times the days of the window.
+    return sorted(classes.collect())
 
 
 def _as_arrays(found: list[Row], width: int) -> likelihood.SizeClasses:

@@ -4,12 +4,14 @@ Multiplying every unit by a thousand replicates would swamp the shuffle. Instead
 are dealt by hash into blocks of bounded size. A task draws all replicates of one block in NumPy
 and emits only their sums, which Spark adds up over the blocks.
 
-A group that fits one block is resampled exactly as in the textbook. A larger one is resampled
-within its blocks; as these are random samples of the group, that changes the variance of a
-replicate by about one part in the block size. Draws are seeded by group and block, so results do
-not depend on partitioning, row order or retried tasks.
+The blocks do not change the distribution. For each replicate, the group's draws (or labels) are
+first shared out among its blocks, by halving the blocks again and again with a binomial (or
+hypergeometric) draw. All tasks seed a halving alike, so they agree without talking to each other,
+and results do not depend on partitioning, row order or retried tasks.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,9 +21,12 @@ from tillhouse.execution import materialized
 from tillhouse.operators.anova import f_statistics
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.moments import pool, summarize
+from tillhouse.session import ship_library
 
 BLOCK_UNITS = 20_000
-_DRAWS_AT_ONCE = 1_000_000
+
+# Given counts and the sizes of two halves, draws how many of the counted things go to the first.
+Halving = Callable[[np.random.Generator, np.ndarray, int, int], np.ndarray]
 
 
 def cluster_bootstrap(
@@ -40,16 +45,11 @@ def cluster_bootstrap(
     ``mean``, ``ci_lower`` and ``ci_upper`` per group; a single unit gives null bounds.
     """
 
-    def redraw(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("unit")
-        counts, totals = block["n"].to_numpy(), block["total"].to_numpy()
-        random = np.random.default_rng(int(block["block"].iloc[0]) % 2**64)
-        at_once = max(_DRAWS_AT_ONCE // len(block), 1)
-        sums = []
-        for done in range(0, replicates, at_once):
-            drawn = random.integers(len(block), size=(min(at_once, replicates - done), len(block)))
-            sums.append(pd.DataFrame({"n": counts[drawn].sum(1), "total": totals[drawn].sum(1)}))
-        return pd.concat(sums).assign(grp=block["grp"].iloc[0], replicate=range(replicates))
+    def redraw(block: pd.DataFrame, plan: pd.Series) -> pd.DataFrame:
+        draws, random = _share_of_block(plan, np.full(replicates, plan["units"]), _with_replacement)
+        values = block[["n", "total"]].to_numpy(float)
+        sums = np.array([values[random.integers(len(block), size=n)].sum(axis=0) for n in draws])
+        return pd.DataFrame(sums, columns=["n", "total"]).assign(grp=plan["grp"], replicate=range(replicates))
 
     observed = units.where(f"{summary}.n > 0")
     units = materialized(observed.selectExpr(f"`{group}` grp", f"`{unit}` unit", f"{summary} s"))
@@ -57,11 +57,10 @@ def cluster_bootstrap(
         units.groupBy("grp").agg(F.count("*").alias("units"), pool("s")["mean"].alias("mean"))
     )
     in_order = "WITHIN GROUP (ORDER BY mean)"
+    totals = units.selectExpr("grp", "unit", "s.n", "s.n * s.mean AS total")
+    schema = f"{_field(units, 'grp')}, replicate int, n double, total double"
     bounds = (
-        _in_blocks(units, groups.where("units > 1"), block_units, seed)
-        .selectExpr("grp", "block", "unit", "s.n", "s.n * s.mean AS total")
-        .groupBy("grp", "block")
-        .applyInPandas(redraw, f"{_field(units, 'grp')}, replicate int, n bigint, total double")
+        _by_block(totals, groups.where("units > 1"), redraw, schema, block_units, seed)
         .groupBy("grp", "replicate")
         .agg(F.expr("sum(total) / sum(n) AS mean"))
         .groupBy("grp")
@@ -89,14 +88,12 @@ def permutation_anova(
     reach ``f``, counting the observed one. Both are null where F is undefined.
     """
 
-    def shuffle(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["label", "unit"])
-        firsts = np.flatnonzero(~block["label"].duplicated())
-        values = block["centred"].to_numpy()
-        random = np.random.default_rng(int(block["block"].iloc[0]) % 2**64)
-        sums = [np.add.reduceat(random.permutation(values), firsts) for _ in range(replicates)]
-        labels = block.iloc[firsts][["grp", "label"]]
-        return labels.assign(n=np.diff(firsts, append=len(block)), sums=list(np.transpose(sums)))
+    def shuffle(block: pd.DataFrame, plan: pd.Series) -> pd.DataFrame:
+        sizes = plan["label_sizes"]
+        shares, random = _share_of_block(plan, np.tile(sizes, (replicates, 1)), _without_replacement)
+        values, labels = block["value"].to_numpy() - plan["centre"], np.arange(len(sizes))
+        sums = [np.bincount(labels.repeat(share), random.permutation(values), len(sizes)) for share in shares]
+        return pd.DataFrame({"grp": plan["grp"], "label": labels, "n": sizes, "sums": list(np.transpose(sums))})
 
     units = materialized(
         units.dropna(subset=[value]).selectExpr(
@@ -104,23 +101,21 @@ def permutation_anova(
         )
     )
     labels = units.groupBy("grp", "label").agg(summarize("value").alias("s"))
-    centres = labels.groupBy("grp").agg(pool("s")["mean"].alias("centre"))
+    shapes = labels.groupBy("grp").agg(
+        pool("s")["mean"].alias("centre"), F.sort_array(F.collect_list("s.n")).alias("label_sizes")
+    )
     groups = materialized(
         f_statistics(labels, "s", ["grp"])
-        .join(centres, "grp")
-        .selectExpr("grp", "n AS units", "groups AS labels", "f", "ss_between", "centre")
+        .selectExpr("grp", "n AS units", "groups AS labels", "f", "ss_between")
+        .join(shapes, "grp")
     )
+    schema = f"{_field(units, 'grp')}, label int, n bigint, sums array<double>"
     # The total variation is the same in every arrangement, so F rises with the part between labels.
     shuffled = (
-        _in_blocks(units, groups.where("f IS NOT NULL"), block_units, seed)
-        .selectExpr("grp", "block", "label", "unit", "value - centre AS centred")
-        .groupBy("grp", "block")
-        .applyInPandas(
-            shuffle, f"{_field(units, 'grp')}, {_field(units, 'label')}, n int, sums array<double>"
-        )
+        _by_block(units.drop("label"), groups.where("f IS NOT NULL"), shuffle, schema, block_units, seed)
         .selectExpr("grp", "label", "n", "posexplode(sums) AS (replicate, total)")
-        .groupBy("grp", "replicate", "label")
-        .agg(F.expr("pow(sum(total), 2) / sum(n) AS part"))
+        .groupBy("grp", "replicate", "label", "n")
+        .agg(F.expr("pow(sum(total), 2) / n AS part"))
         .groupBy("grp", "replicate")
         .agg(F.sum("part").alias("between"))
         .groupBy("grp")
@@ -137,10 +132,66 @@ def permutation_anova(
     )
 
 
-def _in_blocks(units: DataFrame, groups: DataFrame, block_units: int, seed: int) -> DataFrame:
-    """Join units to their group and add ``block``, which names the block and seeds its draws."""
-    block = F.expr(f"xxhash64({seed}, grp, pmod(xxhash64(unit), ceil(units / {block_units})))")
-    return lookup_join(units, groups, ["grp"], "unit").withColumn("block", block)
+def _by_block(
+    units: DataFrame,
+    groups: DataFrame,
+    resample: Callable[[pd.DataFrame, pd.Series], pd.DataFrame],
+    schema: str,
+    block_units: int,
+    seed: int,
+) -> DataFrame:
+    """Call ``resample`` with each block's units in order, and with the block's plan.
+
+    The plan is the group's row, plus its ``seed``, the ``sizes`` of all its blocks and the
+    ``position`` of this one among them.
+    """
+    dealt = lookup_join(units, groups.select("grp", "units"), ["grp"], "unit").withColumn(
+        "block", F.expr(f"pmod(xxhash64(unit), ceil(units / {block_units}))")
+    )
+    plans = materialized(
+        dealt.groupBy("grp", "block")
+        .count()
+        .groupBy("grp")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "count"))).alias("blocks"))
+        .selectExpr(
+            "grp",
+            f"shiftrightunsigned(xxhash64({seed}, grp), 1) AS seed",
+            "blocks.count AS sizes",
+            "posexplode(blocks.block) AS (position, block)",
+        )
+        .join(groups, "grp")
+    )
+    ship_library(units.sparkSession)
+    return (
+        dealt.groupBy("grp", "block")
+        .cogroup(plans.toDF(*plans.columns).groupBy("grp", "block"))
+        .applyInPandas(lambda block, plan: resample(block.sort_values("unit"), plan.iloc[0]), schema)
+    )
+
+
+def _share_of_block(
+    plan: pd.Series, counts: np.ndarray, halve: Halving
+) -> tuple[np.ndarray, np.random.Generator]:
+    """Follow the halvings down to one block. Returns its part of ``counts`` and its generator."""
+    first, end = 0, len(plan["sizes"])
+    while True:
+        random = np.random.default_rng([plan["seed"], first, end])
+        if end - first == 1:
+            return counts, random
+        middle = (first + end) // 2
+        lower = halve(random, counts, sum(plan["sizes"][first:middle]), sum(plan["sizes"][middle:end]))
+        if plan["position"] < middle:
+            counts, end = lower, middle
+        else:
+            counts, first = counts - lower, middle
+
+
+def _with_replacement(random: np.random.Generator, draws: np.ndarray, lower: int, upper: int) -> np.ndarray:
+    return random.binomial(draws, lower / (lower + upper))
+
+
+def _without_replacement(random: np.random.Generator, labels: np.ndarray, lower: int, _: int) -> np.ndarray:
+    return np.array([random.multivariate_hypergeometric(counts, lower) for counts in labels])
 
 
 def _field(rows: DataFrame, name: str) -> str:
