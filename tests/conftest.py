@@ -1,11 +1,13 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import chains
+from tests.support.compare import settings
+from tillhouse.operators import joins
 from tillhouse.session import start_session
 from tillhouse.warehouse.star import Star, open_star
 
@@ -41,6 +43,8 @@ def empty_chain(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def sample_chain() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -55,3 +59,21 @@ def star(spark: SparkSession, chain: str) -> Star:
     star = open_star(spark, chain)
     star.keep_store_summary()
     return star
+
+
+@pytest.fixture
+def chain_of(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
+    """Write an input folder from the given tables, and from the tiny chain for the others."""
+    return lambda **tables: chains.write_chain(tmp_path_factory.mktemp("in"), **chains.TINY | tables)
+
+
+@pytest.fixture
+def too_large_to_broadcast(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Make small tables take the plans of large ones."""
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, large):
+        yield

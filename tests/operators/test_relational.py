@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support.compare import rows_of, settings
+from tests.support.compare import rows_of, settings, shuffled_rows
 from tillhouse.execution import local_frame
 from tillhouse.operators import joins, keys, ordering, quantiles
 
@@ -107,3 +107,20 @@ def test_median_survives_a_bracket_that_misses(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "_BRACKET", (0.1, 0.2))
     assert quantiles.exact_median(spark.range(1000), "id") == 499.5
     assert quantiles.exact_median(spark.range(0), "id") is None
+
+
+@pytest.mark.usefixtures("too_large_to_broadcast")
+def test_salted_join_shuffles_each_side_about_once(spark):
+    rows = spark.range(20_000).selectExpr("id", "IF(id % 3 = 0, 0, id DIV 4) AS k")
+    lookup = spark.range(5000).selectExpr("int(id) AS k")
+    joined = joins.salted_join(rows, lookup, ["k"], "id")
+    assert 25_000 < shuffled_rows(joined) < 25_500
+    assert joined.count() == 20_000
+
+
+def test_bloom_filter_keeps_every_match_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("id", "nullif(id % 7, 0) AS part")
+    wanted = rows.where("id % 10 = 0")
+    kept = joins.probably_in(rows, wanted, ["id", "part"])
+    assert wanted.exceptAll(kept).isEmpty() and kept.count() < 20_020
+    assert kept.count() + joins.certainly_not_in(rows, wanted, ["id", "part"]).count() == 200_000

@@ -1,8 +1,9 @@
 """Running plain SQL on an input folder, and comparing results."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from decimal import Decimal
 from functools import cache
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support.chains import INPUT_TABLES
@@ -68,6 +70,32 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def assert_rows(result: DataFrame, expected: Sequence[tuple]) -> None:
+    """Compare all ``rows_of`` a result with rows written by hand; numbers may differ by rounding."""
+
+    def rounded(value):
+        return pytest.approx(float(value), 1e-9, 1e-9) if isinstance(value, float | Decimal) else value
+
+    assert [tuple(map(rounded, row)) for row in rows_of(result)] == list(expected)
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """Run a query and count the rows that all its shuffles wrote."""
+
+    def written(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(n)) for n in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())
+
+
 def by(result: DataFrame, *key: str) -> pd.DataFrame:
     """The result as a pandas frame, indexed and sorted by its key."""
     return result.toPandas().set_index(list(key), verify_integrity=True).sort_index()

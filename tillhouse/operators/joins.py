@@ -1,4 +1,4 @@
-"""Joins for rows among which one key may be very frequent."""
+"""Joins that spare a large table the shuffle where they can, and spread its hot keys where not."""
 
 import math
 from collections.abc import Sequence
@@ -10,8 +10,10 @@ from tillhouse.session import shuffle_partitions
 
 # Lookups have a key and a few numbers per row, so this many rows are some tens of megabytes.
 BROADCAST_ROWS = 200_000
-# The smallest share of the rows for which Spark can find frequent items in one pass.
-_LEAST_SHARE = 1e-4
+# A key is hot from a sixteenth of a partition's share of the rows, but there are at most this many.
+_MOST_HOT_KEYS = 2000
+# A Bloom filter of this many 64-bit words lets about 1% through by mistake at ten million keys.
+_FILTER_WORDS = 1 << 21
 
 
 def broadcast_if_small(lookup: DataFrame, lookup_rows: int | None = None) -> DataFrame:
@@ -43,8 +45,8 @@ def salted_join(
     """Join by one shuffle, dealing each hot key of ``rows`` over as many tasks as its share needs.
 
     ``spread_by`` is a column that varies within a key. Only the lookup rows of hot keys are
-    repeated, a few times the number of partitions in all. Finding those keys scans the key columns
-    of ``rows`` twice, so ``rows`` should be cheap to read: stored, cached or a plain projection.
+    repeated, some thousand times in all at most. Finding those keys counts ``rows`` and scans their
+    key columns, so ``rows`` should be cheap to read: stored, cached or a plain projection.
     """
     salts = _salts_of_hot_keys(rows, on)
     if not salts:
@@ -57,17 +59,43 @@ def salted_join(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def probably_in(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Keep, without a shuffle, all ``rows`` whose key is in ``keys``, and a few others.
+
+    Put this before an exact join of a large table to a much smaller one. The keys, of the same
+    types on both sides, are broadcast as a Bloom filter whose size has a fixed bound.
+    """
+    return _filter_by_bloom(rows, keys, on, "left_semi")
+
+
+def certainly_not_in(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Keep exactly the ``rows`` that ``probably_in`` does not."""
+    return _filter_by_bloom(rows, keys, on, "left_anti")
+
+
+def _filter_by_bloom(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    hashed = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
+    word = f"shiftright({hashed}, 18) & {_FILTER_WORDS - 1}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12))
+    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    all_set = F.expr(f"_bloom._word = ({word}) AND ({bits}) & ~_bloom._bits = 0")
+    return rows.join(F.broadcast(words.alias("_bloom")), all_set, how)
+
+
 def _is_small(lookup: DataFrame, lookup_rows: int | None) -> bool:
     return (lookup.count() if lookup_rows is None else lookup_rows) <= BROADCAST_ROWS
 
 
 def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """Give each key with over a partition's share of the rows one salt per quarter of that share."""
-    share = max(1 / max(shuffle_partitions(rows.sparkSession), 2), _LEAST_SHARE)
-    keys = rows.select(F.xxhash64(*on).alias("key"))
-    candidates = keys.freqItems(["key"], share).first()[0]
-    counts = keys.groupBy(F.when(F.col("key").isin(candidates), F.col("key"))).count().collect()
-    fair = share * sum(count for _, count in counts)
-    return {
-        key: math.ceil(4 * count / fair) for key, count in counts if key is not None and count > fair
-    }
+    """Give each hot key's hash a number of salts in proportion to its share of the rows.
+
+    The shares are estimated from a bounded number of keys, as Spark does for range partitions.
+    They only decide which task joins a row, never whether it is joined.
+    """
+    most_keys = min(16 * shuffle_partitions(rows.sparkSession), _MOST_HOT_KEYS)
+    total = max(rows.count(), 1)
+    probed = min(200 * most_keys, total)
+    least = max(probed / most_keys, 8)
+    keys = rows.select(F.xxhash64(*on).alias("key")).sample(probed / total, seed=0)
+    hot = keys.groupBy("key").count().where(F.col("count") > least)
+    return {key: math.ceil(8 * count / least) for key, count in hot.collect()}
