@@ -1,6 +1,6 @@
 import pytest
 
-from tillhouse.warehouse.facts import fact_load
+from tillhouse.warehouse.loads import fact_load
 
 
 @pytest.fixture(scope="package")

@@ -15,7 +15,7 @@ from tillhouse.warehouse.tables import FACT_SALES
 
 
 def test_load_resumes_with_the_batch_at_which_it_stopped(spark, odd_chain, tmp_path):
-    with stopped_at_publish(lambda state: state.notes_on(FACT_SALES).get("last_batch") == 4):
+    with stopped_at_publish(lambda state: "4" in state.notes_on(FACT_SALES).get("receipts", ())):
         warehouse_incremental_load(spark, odd_chain, str(tmp_path))
     with patch.object(incremental, "load_batches", wraps=incremental.load_batches) as loads:
         mart = warehouse_incremental_load(spark, odd_chain, str(tmp_path))

@@ -6,15 +6,15 @@ import pytest
 
 from tests.support import chains
 from tests.support.chains import NOON
-from tests.support.compare import assert_same_table, rows_of, run_sql
+from tests.support.compare import assert_same_table, rows_of, run_sql, shuffled_rows
 from tests.support.failures import stopped_at_publish
 from tillhouse.plain_sql import plain_sql
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import ingest, monitors, upserts
+from tillhouse.streaming import ingest, monitors, sinks, upserts
 from tillhouse.streaming.runner import Pace
-from tillhouse.warehouse.dimensions import dim_stores_upsert
-from tillhouse.warehouse.facts import fact_load
-from tillhouse.warehouse.tables import FACT_SALES
+from tillhouse.warehouse import freshness, marts
+from tillhouse.warehouse.loads import dim_stores_upsert, fact_load
+from tillhouse.warehouse.tables import FACT_SALES, MART_AOV_CI
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 STREAMS = [
@@ -78,6 +78,40 @@ def test_live_mart_notices_what_other_jobs_changed(spark, tmp_path):
     assert upserts.stream_region_month(spark, source, target).where("region = 'Beta'").count() == 0
 
 
+@pytest.mark.usefixtures("too_large_to_broadcast")
+def test_small_batch_that_touches_every_month_does_not_shuffle_the_history(spark):
+    table, warehouse = ingest.COUNTED_STORE_DAYS, Warehouse(spark)
+    days = spark.range(36_600).selectExpr(
+        "id DIV 366 AS store_id",
+        "DATE '2024-01-01' + int(id % 366) AS date_id",
+        "1 AS revenue",
+        "1 AS transactions",
+        "trunc(date_id, 'month') AS sales_month",
+    )
+    warehouse.append(table, days.where("store_id > 0"))
+    batch = table.conform(days.where("store_id < 2 AND date_id = sales_month"))
+    unseen = sinks.unseen_rows(warehouse, table, batch)
+    assert shuffled_rows(unseen) <= 3 * 24
+    assert rows_of(unseen, "store_id") == [(0,)] * 12
+
+
+def test_patched_marts_equal_recomputed_ones_and_the_others_are_refreshed(spark, chain_of, tmp_path):
+    source, target = chain_of(), str(tmp_path)
+    upserts.stream_region_month(spark, source, target)
+    marts.mart_aov_ci(spark, target, target)
+    newer, older = (5, 2, NOON, 1, "2024-12-31", 900, 10), (9, 1, NOON, 1, "2024-12-31", 1, 1)
+    first_of_month = [(n, 1, NOON, 3, f"2024-11-0{n}", 30, n) for n in (1, 2)]
+    for rows in ([newer, first_of_month[0]], [older, first_of_month[1]], [newer]):
+        chains.deliver(source, "store_day_updates", rows)
+    intervals = upserts.stream_aov_ci(spark, source, target, FILE_BY_FILE)
+
+    stored = Warehouse(spark, target)
+    assert_same_table(intervals, run_sql(source, plain_sql(upserts.stream_aov_ci)))
+    assert_same_table(stored.read("mart_region_month"), marts.mart_region_month(spark, target))
+    assert freshness.is_current(stored, MART_AOV_CI)
+    assert len(list(tmp_path.glob("fact/fact_sales/write=*"))) == 2
+
+
 def test_file_with_an_old_modification_time_still_counts(spark, tmp_path):
     first, late = ((number, 1, NOON, 1, "2025-01-01", 1, 1) for number in (1, 2))
     source, target = chains.write_chain(tmp_path, store_day_updates=[first]), str(tmp_path / "out")

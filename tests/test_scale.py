@@ -3,26 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_same_table, run_sql, settings
+from tests.support.compare import assert_same_table, run_sql, shuffled_rows
 from tillhouse.catalog import JOBS
-from tillhouse.operators import joins
 from tillhouse.plain_sql import plain_sql
 from tillhouse.sources.inputs import ChainTables
-from tillhouse.warehouse.facts import fact_load
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.warehouse import dimensions
+from tillhouse.warehouse.loads import fact_load
 from tillhouse.warehouse.star import Star, open_star
-
-
-@pytest.fixture
-def too_large_to_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
-        yield
+from tillhouse.warehouse.tables import DIM_STORES
 
 
 @pytest.fixture
@@ -95,3 +87,40 @@ def test_hot_store_day_and_hot_region_are_spread_over_the_tasks(spark):
     sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
     assert sum(sizes.values()) == 30_000
     assert max(sizes.values()) < 1.3 * 30_000 / 8
+
+
+@pytest.mark.usefixtures("too_large_to_broadcast")
+def test_stores_of_a_hot_region_are_salted_wherever_they_meet_the_regions(spark, odd_chain, tmp_path, plan_of):
+    fact_load(spark, odd_chain, str(tmp_path))
+    raw, warehouse = open_star(spark, odd_chain), Warehouse(spark, str(tmp_path))
+    merged = dimensions.merged_stores(
+        warehouse.read(DIM_STORES), dimensions.as_first_load(raw.stores), warehouse.read("dim_regions")
+    )
+    for stores in (raw.stores, Star.from_warehouse(warehouse).stores):
+        assert "_salt" in plan_of(stores)
+    assert len(re.findall(r"Left keys.*_salt", plan_of(merged))) == 2
+
+
+@pytest.mark.usefixtures("too_large_to_broadcast")
+def test_export_is_parsed_once_and_its_hot_store_is_salted(spark, odd_chain, plan_of, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    JOBS["staging_load_store_days"](spark, odd_chain)
+    assert len(re.findall(r"Location: .*store_day_lines", "".join(plans))) == 1
+    assert re.search(r"hashpartitioning\(store_id#\d+L, _salt", "".join(plans))
+    assert not re.search(r"hashpartitioning\(line_id", "".join(plans))
+
+
+def test_constraint_report_scans_the_takings_once(spark, odd_chain, plan_of):
+    plan = plan_of(JOBS["staging_constraint_report"](spark, odd_chain))
+    assert len(re.findall(r"Location: .*raw_store_days", plan)) == 1
+
+
+def test_days_of_old_stores_are_dropped_before_the_shuffle(spark, sample_chain):
+    star = open_star(spark, sample_chain)
+    assert shuffled_rows(star.of_new_stores().store_days) < 0.3 * star.store_days.count()

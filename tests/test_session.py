@@ -1,9 +1,11 @@
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from tillhouse.errors import DataError
-from tillhouse.execution import collect_bounded
+from tillhouse.execution import collect_bounded, scratch_tables, stored
 from tillhouse.session import new_shared_folder, shared_folder
 
 
@@ -38,3 +40,11 @@ def test_oversized_aggregate_fails_instead_of_being_cut(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(DataError):
         collect_bounded(spark.range(4), 3, "rows")
+
+
+def test_scratch_tables_end_with_their_block_and_stored_ones_stay(spark):
+    with scratch_tables(spark) as store:
+        passing = store(spark.range(3))
+        lasting = stored(passing)
+    assert not any(Path(urlparse(file).path).exists() for file in passing.inputFiles())
+    assert lasting.count() == 3

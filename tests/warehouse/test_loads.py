@@ -5,20 +5,20 @@ from tests.support.chains import NOON
 from tests.support.compare import assert_same_table, rows_of
 from tests.support.failures import stopped_at_publish
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.warehouse import dimensions, facts, staging
+from tillhouse.warehouse import dimensions, loads, staging
 from tillhouse.warehouse.tables import DIM_DATE, FACT_SALES
 
 
 def test_later_region_gets_a_higher_id_and_no_id_changes(spark, tmp_path):
     source, target = chains.write_chain(tmp_path / "in", **chains.TINY), str(tmp_path / "out")
-    before = rows_of(dimensions.dim_regions_upsert(spark, source, target))
+    before = rows_of(loads.dim_regions_upsert(spark, source, target))
     chains.deliver(source, "region_updates", [(1, 1, "Aaa", 5, 5), (2, 1, " Beta", 501, 7)])
-    after = rows_of(dimensions.dim_regions_upsert(spark, source, target))
+    after = rows_of(loads.dim_regions_upsert(spark, source, target))
     assert after == [("Aaa", 4, 5, 5, 1), before[0], ("Beta", 2, 501, 7, None), before[2]]
 
 
 def test_repeated_load_does_not_revive_rows_that_came_too_early(spark, odd_chain, tmp_path):
-    first, second = (dimensions.dim_stores_upsert(spark, odd_chain, str(tmp_path)) for _ in "12")
+    first, second = (loads.dim_stores_upsert(spark, odd_chain, str(tmp_path)) for _ in "12")
     assert_same_table(second, first)
     assert ("Too early",) not in rows_of(second, "city")
 
@@ -42,17 +42,17 @@ def test_stopped_merge_loses_nothing_and_a_repeat_changes_nothing(spark, tmp_pat
     ]
     source = chains.write_chain(tmp_path / "in", **chains.TINY, store_day_updates=updates)
     target = str(tmp_path / "out")
-    loaded = facts.fact_load(spark, source, target)
+    loaded = loads.fact_load(spark, source, target)
     with stopped_at_publish(lambda _: True):
-        facts.fact_upsert(spark, source, target)
+        loads.fact_upsert(spark, source, target)
     assert_same_table(Warehouse(spark, target).read(FACT_SALES).select(loaded.columns), loaded)
 
-    merged = facts.fact_upsert(spark, source, target)
+    merged = loads.fact_upsert(spark, source, target)
     assert rows_of(merged.where("outcome != 'unchanged'")) == [
         (1, "2024-12-31", 120, 12, "updated"),
         (2, "2025-01-01", 5, 1, "inserted"),
     ]
-    again = facts.fact_upsert(spark, source, target)
+    again = loads.fact_upsert(spark, source, target)
     assert rows_of(again) == [(*row[:-1], "unchanged") for row in rows_of(merged)]
     kept = set(loaded.inputFiles()) & set(Warehouse(spark, target).read(FACT_SALES).inputFiles())
     assert {path.split("sales_month=")[1][:7] for path in kept} == {"2023-12", "2024-10"}

@@ -4,16 +4,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillhouse.plans import dashboard, incremental, rebuild, study
+from tillhouse.plans import board, dashboard, incremental, rebuild, store_audit, study
 from tillhouse.reports import anomalies, cohorts, regions, stores
 from tillhouse.streaming import ingest, monitors, upserts
 from tillhouse.study import demand, differences, extracts, growth, income, revenue_model, scoring
 from tillhouse.warehouse import (
     cleaning,
     delivery_audits,
-    dimensions,
-    facts,
     load_audits,
+    loads,
     marts,
     staging,
     validation,
@@ -26,7 +25,10 @@ SECTIONS: dict[str, tuple[Job, ...]] = {
         rebuild.warehouse_rebuild,
         rebuild.warehouse_rebuild_from_exports,
         incremental.warehouse_incremental_load,
+        incremental.warehouse_refresh,
         study.statistical_study_run,
+        store_audit.store_audit_run,
+        board.board_report,
         dashboard.dashboard_refresh,
     ),
     "Warehouse steps": (
@@ -37,10 +39,11 @@ SECTIONS: dict[str, tuple[Job, ...]] = {
         cleaning.clean_regions,
         cleaning.clean_stores,
         cleaning.clean_store_days,
-        dimensions.dim_regions_upsert,
-        dimensions.dim_stores_upsert,
-        facts.fact_load,
-        facts.fact_upsert,
+        loads.dim_regions_upsert,
+        loads.dim_stores_upsert,
+        loads.calendar_load,
+        loads.fact_load,
+        loads.fact_upsert,
         marts.mart_region_month,
         marts.mart_aov_ci,
         marts.mart_cohort_revenue,
@@ -92,6 +95,7 @@ SECTIONS: dict[str, tuple[Job, ...]] = {
         demand.store_segments,
         growth.store_growth_models,
         growth.income_segment_growth,
+        growth.store_maturity_curve,
     ),
     "Reports": (
         regions.kpi_totals,

@@ -11,3 +11,7 @@ class FitError(DataError):
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer has published to the same folder in the meantime."""
+
+
+class StaleTableWarning(UserWarning):
+    """A table is read although what it was built from has changed since."""

@@ -1,13 +1,9 @@
-"""Table constraints as counting jobs, since Parquet enforces none.
+"""Table constraints as a counting job, since Parquet enforces none."""
 
-Every check returns rows of ``rule, column_name, violations, rows_checked``, also for an empty
-table, so that checks can be united into one report.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,43 +27,48 @@ def max_length(column: str, characters: int) -> RowRule:
     return RowRule("max_length", column, F.length(column) > characters)
 
 
-def check_rows(rows: DataFrame, row_rules: Sequence[RowRule]) -> DataFrame:
-    """Count the violations of all the rules in one pass."""
+def check_table(
+    rows: DataFrame,
+    row_rules: Sequence[RowRule],
+    key: Sequence[str],
+    parents: Mapping[str, DataFrame],
+) -> DataFrame:
+    """Count the violations of all constraints in one scan, from one aggregate per key.
+
+    Returns ``rule``, ``column_name``, ``violations`` and ``rows_checked`` for each row rule, for
+    the ``unique`` key and for the ``foreign_key`` of each column in ``parents``, also if the table
+    is empty. Uniqueness counts the rows beyond the first of a key, and a foreign key the rows whose
+    value is not in the parent's column of that name. Neither looks at nulls.
+    """
+    counts = {f"_broken{n}": F.count_if(rule.broken) for n, rule in enumerate(row_rules)}
+    violations = {rule[:2]: F.sum(name) for rule, name in zip(row_rules, counts, strict=True)}
+    complete = " AND ".join(f"`{name}` IS NOT NULL" for name in key)
+    counts |= {"_rows": F.count("*"), "_keyed": F.expr(f"count_if({complete})")}
+
+    def totals(grouped: DataFrame, by: Sequence[str], *others: Column) -> DataFrame:
+        return grouped.groupBy(*by).agg(*(F.sum(name).alias(name) for name in counts), *others)
+
+    # Rows of one key may point to different parents; only one of those groups counts the key.
+    groups = rows.groupBy(*dict.fromkeys([*key, *parents]))
+    groups = groups.agg(*(count.alias(name) for name, count in counts.items()))
+    first = F.col("_keyed") > 0
+    if set(parents) - set(key):
+        first &= F.row_number().over(Window.partitionBy(*key).orderBy(*parents)) == 1
+    groups = totals(groups.withColumn("_first", first), list(parents), F.count_if("_first").alias("_keys"))
+    violations["unique", ",".join(key)] = F.sum("_keyed") - F.sum("_keys")
+
+    for column, parent in parents.items():
+        known = parent.select(column).distinct().withColumn(f"_has_{column}", F.lit(True))
+        groups = groups.join(known, column, "left")
+        orphan = F.isnotnull(column) & F.isnull(f"_has_{column}")
+        violations["foreign_key", column] = F.sum(F.when(orphan, F.col("_rows")))
     findings = [
-        _finding(rule, column, F.count_if(broken), F.count("*"))
-        for rule, column, broken in row_rules
+        F.struct(
+            F.lit(rule).alias("rule"),
+            F.lit(column).alias("column_name"),
+            F.zeroifnull(count).alias("violations"),
+            F.zeroifnull(F.sum("_rows")).alias("rows_checked"),
+        )
+        for (rule, column), count in violations.items()
     ]
-    return _report(rows, findings)
-
-
-def check_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Count the rows beyond the first of each key. Keys with a null are not compared."""
-    complete = " AND ".join(f"`{name}` IS NOT NULL" for name in key)
-    surplus = F.expr(f"sum(_rows - 1) FILTER (WHERE {complete})")
-    finding = _finding("unique", ",".join(key), surplus, F.sum("_rows"))
-    return _report(_rows_per_key(rows, key), [finding])
-
-
-def check_foreign_key(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
-    """Count the rows whose non-null ``column`` is absent from the same column of ``parent``."""
-    known = parent.select(column).distinct().withColumn("_known", F.lit(True))
-    matched = _rows_per_key(rows, [column]).join(known, column, "left")
-    orphans = F.expr(f"sum(_rows) FILTER (WHERE `{column}` IS NOT NULL AND _known IS NULL)")
-    return _report(matched, [_finding("foreign_key", column, orphans, F.sum("_rows"))])
-
-
-def _rows_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-
-
-def _finding(rule: str, column: str, violations: Column, rows_checked: Column) -> Column:
-    return F.struct(
-        F.lit(rule).alias("rule"),
-        F.lit(column).alias("column_name"),
-        F.zeroifnull(violations).alias("violations"),
-        F.zeroifnull(rows_checked).alias("rows_checked"),
-    )
-
-
-def _report(rows: DataFrame, findings: Sequence[Column]) -> DataFrame:
-    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    return groups.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))

@@ -1,22 +1,25 @@
-"""Loading successive deliveries into a stored warehouse."""
+"""Loading later deliveries into a stored warehouse, batch by batch or all as one."""
 
 import logging
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.execution import collect_bounded
-from tillhouse.sources.inputs import ChainTables, read_deliveries
+from tillhouse.plans.rebuild import build_layers
+from tillhouse.sources.inputs import ChainTables, read_deliveries, read_first_load
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.warehouse.dimensions import merge_regions, merge_stores
-from tillhouse.warehouse.facts import ensure_first_load, merge_store_days
-from tillhouse.warehouse.marts import ALL_MARTS, refresh_marts
+from tillhouse.warehouse.dimensions import fill_calendar, merge_regions, merge_stores
+from tillhouse.warehouse.facts import ensure_first_load, has_first_load, merge_store_days
+from tillhouse.warehouse.loads import finish_load
+from tillhouse.warehouse.marts import STANDARD_MARTS
 from tillhouse.warehouse.tables import FACT_SALES, MART_REGION_MONTH
 
 log = logging.getLogger(__name__)
 
-_MAX_PENDING_BATCHES = 100_000
+# For each table in which a batch has rows: their number and a checksum of their ids.
+Receipt = dict[str, list[int]]
 
 
 def warehouse_incremental_load(
@@ -24,40 +27,82 @@ def warehouse_incremental_load(
 ) -> DataFrame:
     """Load the deliveries that the warehouse has not seen, and return the refreshed monthly mart.
 
-    An empty ``target`` gets the first load beforehand. Each batch is published together with its
-    number, so after a stop the next run resumes with the first batch that is missing. A batch must
-    be complete when it is loaded. Other marts are refreshed too if the warehouse has them.
+    An empty ``target`` gets the first load beforehand. Each batch is published together with a
+    receipt for its rows, so after a stop the next run resumes with the first one that is missing,
+    and a batch that has received late rows is loaded again. The run ends by compacting the fact and
+    refreshing every mart that the warehouse has.
 
-    To work off a backlog, raise ``batches_at_once``. The result is the same, and the months that
-    those batches share are rewritten once instead of by each.
+    To work off a backlog, raise ``batches_at_once``. The result is the same, in fewer steps.
     """
     if batches_at_once < 1:
         raise ValueError("batches_at_once must be at least 1.")
     warehouse = Warehouse(spark, target)
     ensure_first_load(warehouse, source)
     deliveries = read_deliveries(spark, source)
-    pending = pending_batches(warehouse, deliveries)
+    delivered = batch_receipts(deliveries)
+    loaded = warehouse.notes_on(FACT_SALES).setdefault("receipts", {})
+    pending = pending_batches(delivered, {int(number): loaded[number] for number in loaded})
+    # A batch that is due again must stay so if the run stops before its turn.
+    loaded.update({str(number): {} for number in pending if str(number) in loaded})
     for first in range(0, len(pending), batches_at_once):
-        load_batches(warehouse, deliveries, pending[first : first + batches_at_once])
-    marts = [mart for mart in ALL_MARTS if mart is MART_REGION_MONTH or mart in warehouse]
-    refresh_marts(warehouse, marts)
-    warehouse.publish()
+        numbers = pending[first : first + batches_at_once]
+        load_batches(warehouse, deliveries, numbers)
+        loaded.update({str(number): delivered[number] for number in numbers})
+        warehouse.publish()
+        log.info("Loaded batches %s.", numbers)
+    finish_load(warehouse, [MART_REGION_MONTH])
     return warehouse.read(MART_REGION_MONTH)
 
 
-def pending_batches(warehouse: Warehouse, deliveries: ChainTables) -> list[int]:
-    """List, in order, the delivered batches after the last one loaded."""
-    tables = (deliveries.regions, deliveries.stores, deliveries.store_days)
-    numbers = reduce(DataFrame.union, (rows.select("batch_no") for rows in tables))
-    last_loaded = warehouse.notes_on(FACT_SALES).get("last_batch")
-    if last_loaded is not None:
-        numbers = numbers.where(F.col("batch_no") > last_loaded)
-    found = collect_bounded(numbers.distinct(), _MAX_PENDING_BATCHES, "pending batches")
-    return sorted(row.batch_no for row in found)
+def warehouse_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Apply all deliveries as one load, refill all four marts, and sum those up per region.
+
+    An empty ``target`` is first built from the raw tables. Regions, stores and the calendar come
+    before the takings, so a store may report before it is announced. Everything is published in
+    one step: after a stop, readers still have marts that agree with the fact.
+    """
+    warehouse = Warehouse(spark, target)
+    if not has_first_load(warehouse):
+        build_layers(warehouse, read_first_load(spark, source))
+        warehouse.publish()
+    deliveries = read_deliveries(spark, source)
+    merge_regions(warehouse, deliveries.regions)
+    merge_stores(warehouse, deliveries.stores, by_batch=False)
+    fill_calendar(warehouse)
+    merge_store_days(warehouse, deliveries.store_days, by_batch=False)
+    finish_load(warehouse, STANDARD_MARTS)
+    return _marts_by_region(warehouse)
+
+
+def batch_receipts(deliveries: ChainTables) -> dict[int, Receipt]:
+    """Describe what has been delivered of each batch. Three rows per batch are fetched at most."""
+    ids = (
+        rows.select(F.lit(name).alias("name"), "batch_no", "update_id")
+        for name, rows in vars(deliveries).items()
+    )
+    batches = reduce(DataFrame.union, ids).groupBy("batch_no", "name")
+    receipts: dict[int, Receipt] = defaultdict(dict)
+    for number, name, *figures in batches.agg(F.count("*"), F.sum(F.hash("update_id"))).collect():
+        receipts[number][name] = figures
+    return receipts
+
+
+def pending_batches(delivered: dict[int, Receipt], loaded: dict[int, Receipt]) -> list[int]:
+    """List, in order, the batches that are new or have changed since they were loaded.
+
+    A late region or store may be what rows of later batches were skipped for, so those follow.
+    """
+    pending, dimensions_changed = [], False
+    for number, receipt in sorted(delivered.items()):
+        changed = {name for name in receipt if receipt[name] != loaded.get(number, {}).get(name)}
+        dimensions_changed |= bool(changed - {"store_days"})
+        if changed or dimensions_changed:
+            pending.append(number)
+    return pending
 
 
 def load_batches(warehouse: Warehouse, deliveries: ChainTables, numbers: list[int]) -> None:
-    """Merge the batches' regions, then their stores, then their takings, and publish all three."""
+    """Merge the batches' regions, then their stores, then their takings."""
     chosen = F.col("batch_no").isin(numbers)
     regions, stores = deliveries.regions.where(chosen), deliveries.stores.where(chosen)
     # A dimension that is not rewritten spares the marts a pass over all history.
@@ -65,7 +110,19 @@ def load_batches(warehouse: Warehouse, deliveries: ChainTables, numbers: list[in
         merge_regions(warehouse, regions)
     if not stores.isEmpty():
         merge_stores(warehouse, stores)
-    months = merge_store_days(warehouse, deliveries.store_days.where(chosen))
-    warehouse.notes_on(FACT_SALES)["last_batch"] = max(numbers)
-    warehouse.publish()
-    log.info("Loaded up to batch %d, rewriting %d months of the fact.", max(numbers), len(months))
+    merge_store_days(warehouse, deliveries.store_days.where(chosen))
+
+
+def _marts_by_region(warehouse: Warehouse) -> DataFrame:
+    months, intervals, cohorts, decomposition = map(warehouse.read, STANDARD_MARTS)
+    parts = [
+        months.groupBy("region").agg(
+            F.expr("CAST(sum(total_revenue) AS decimal(22,2)) AS history_revenue")
+        ),
+        cohorts.groupBy("region").agg(
+            F.expr("count(*) AS cohort_rows"), F.expr("avg(avg_revenue) AS cohort_revenue")
+        ),
+        intervals.select("region", "avg_check", "std_error"),
+        decomposition.selectExpr("region", "region_group", "total_revenue AS window_revenue"),
+    ]
+    return reduce(lambda rows, part: rows.join(part, "region", "left"), parts).fillna({"cohort_rows": 0})

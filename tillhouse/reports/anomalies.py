@@ -1,7 +1,7 @@
 """Unusual store-days: which they are, what caused them and how much they distort the results.
 
-A day is judged against its own store. The windows here are per store over distinct calendar days,
-so none has more rows than the calendar.
+A day is judged against its own store, helped by its region where the store says too little. The
+windows here are per store over distinct calendar days, so none has more rows than the calendar.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,15 +19,18 @@ from tillhouse.warehouse.star import Source, Star, open_star
 # Causes that say nothing about trade. Models should leave such days out and keep all others.
 DISTORTIONS = ("returns", "test_transactions", "entry_error")
 
-# A day's check or traffic is unusual if its logarithm is more than this many interquartile ranges
-# from the store's median, and the value itself is off by more than this factor.
-_CHECK_RANGES, _CHECK_FACTOR = 4.0, 2.0
-_TRAFFIC_RANGES, _TRAFFIC_FACTOR = 3.0, 2.0
-# Tests ring up token amounts, under this share of the usual check, in a handful of transactions.
-_TOKEN_CHECK = 0.1
-_TEST_TRANSACTIONS = 5
-# No real rush multiplies a store's traffic by more than this.
-_IMPOSSIBLE_TRAFFIC = 50.0
+# A day's check or traffic is unusual if its logarithm is this many robust standard deviations from
+# the store's median. No deviation is taken to be under one percent.
+_DEVIATIONS = 5.0
+_LEAST_DEVIATION = 0.01
+# The region's deviation counts like this many days of a store's own, so it rules short histories.
+_REGION_DAYS = 15
+# Tests ring up token amounts, under this share of the region's usual check.
+_TOKEN_CHECK = 0.03
+# No large purchase multiplies a day's check, and no rush its traffic, by more than this.
+_IMPOSSIBLE_CHECK, _IMPOSSIBLE_TRAFFIC = 3.0, 50.0
+# A new level of the check lasts if this many of the seven days on either side share it.
+_LASTING_DAYS = 4
 
 
 def anomalous_day_causes(spark: SparkSession, source: str) -> DataFrame:
@@ -37,8 +40,7 @@ def anomalous_day_causes(spark: SparkSession, source: str) -> DataFrame:
     :func:`unusual_days` explains the causes.
     """
     raw = read_first_load(spark, source)
-    flagged = Star.from_raw(raw).with_store(unusual_days(delivered_days(raw)))
-    return flagged.drop("city", "opening_date")
+    return unusual_days(Star.from_raw(raw), delivered_days(raw))
 
 
 def delivered_days(raw: ChainTables) -> DataFrame:
@@ -47,47 +49,50 @@ def delivered_days(raw: ChainTables) -> DataFrame:
     return as_fact_rows(collapse_copies(measured, RAW_STORE_DAYS.key))
 
 
-def unusual_days(store_days: DataFrame) -> DataFrame:
-    """Find the unusual ones among distinct store-days, and give each a ``cause``.
+def unusual_days(star: Star, store_days: DataFrame) -> DataFrame:
+    """Find the unusual ones among distinct days of the star's stores, and give each a ``cause``.
 
     When trade changes, customers come or stay away but spend as usual, or their spending moves
-    for days on end. A distortion breaks the link between revenue and transactions for a day or two:
+    for days on end. A distortion breaks the link between revenue and transactions for a few days:
 
-    - ``returns``: a negative measure, or customers as usual and a check that collapses.
-    - ``test_transactions``: a handful of transactions for token amounts.
-    - ``entry_error``: revenue without transactions, a check that leaps, or a count that is
-      impossibly high or leaps without the revenue.
+    - ``test_transactions``: any number of transactions for token amounts.
+    - ``returns``: a negative measure, or a check that falls out of the store's own range.
+    - ``entry_error``: revenue without transactions, a check or count that is impossibly high, or
+      a count that leaps without the revenue.
 
     ``distorted`` is true for these. The real changes are ``closed``, ``traffic_surge``,
-    ``traffic_slump`` and ``check_shift``, a new level that the days around it share.
-    ``check_ratio`` and ``traffic_ratio`` compare the day with the store's median trading day.
+    ``traffic_slump``, ``large_purchases`` and ``check_shift``, a new level that the days around it
+    share. ``check_ratio`` and ``traffic_ratio`` compare the day with the store's median trading day.
     """
     ratios = {
-        "check_ratio": average_check("revenue", "transactions") / F.expr("exp(checks[1])"),
-        "traffic_ratio": F.expr("transactions / exp(traffics[1])"),
+        "check_ratio": F.expr("aov / exp(usual_check)"),
+        "traffic_ratio": F.expr("transactions / exp(usual_traffic)"),
     }
-    # A level lasts if the median of the surrounding days has moved most of the way to it.
-    lasting = """size(nearby) >= 3
-        AND abs(get(nearby, int(size(nearby) / 2)) - ln_check) < abs(ln_check - checks[1]) / 2"""
-    cause = F.expr(
-        f"""CASE
+    # The mean of fewer purchases varies more.
+    few_purchases = "sqrt(greatest(exp(usual_traffic - ln_traffic), 1))"
+    oddities = {
+        "odd_check": F.expr(f"abs(ln_check - usual_check) > check_reach * {few_purchases}"),
+        "odd_traffic": F.expr("abs(ln_traffic - usual_traffic) > traffic_reach"),
+    }
+    sharing = "size(filter(nearby, other -> abs(other - ln_check) < abs(ln_check - usual_check) / 2))"
+    cause = f"""CASE
         WHEN revenue < 0 OR transactions < 0 THEN 'returns'
         WHEN transactions = 0 THEN IF(revenue = 0, 'closed', 'entry_error')
-        WHEN transactions <= {_TEST_TRANSACTIONS} AND (revenue = 0 OR check_ratio < {_TOKEN_CHECK})
-            THEN 'test_transactions'
-        WHEN revenue = 0 THEN 'returns'
-        WHEN NOT usual_traffic AND traffic_ratio > {_IMPOSSIBLE_TRAFFIC} THEN 'entry_error'
-        WHEN usual_check THEN IF(traffic_ratio > 1, 'traffic_surge', 'traffic_slump')
-        WHEN {lasting} THEN 'check_shift'
-        WHEN check_ratio > 1 OR (NOT usual_traffic AND traffic_ratio > 1) THEN 'entry_error'
-        ELSE 'returns' END AS cause"""
-    )
-    day = ("store_id", "date_id", "revenue", "transactions")
+        WHEN revenue = 0 THEN IF(traffic_ratio > 0.1, 'returns', 'test_transactions')
+        WHEN traffic_ratio > {_IMPOSSIBLE_TRAFFIC} THEN 'entry_error'
+        WHEN token THEN 'test_transactions'
+        WHEN odd_check AND {sharing} >= {_LASTING_DAYS} THEN 'check_shift'
+        WHEN odd_check AND check_ratio > {_IMPOSSIBLE_CHECK} THEN 'entry_error'
+        WHEN odd_check AND check_ratio > 1 THEN 'large_purchases'
+        WHEN odd_traffic AND traffic_ratio > 1
+            THEN IF(odd_check AND check_ratio < 1 / sqrt(traffic_ratio), 'entry_error', 'traffic_surge')
+        WHEN odd_check THEN 'returns'
+        WHEN odd_traffic THEN 'traffic_slump' END AS cause"""
     return (
-        _with_store_baselines(store_days.select(*day))
-        .where("(usual_check AND usual_traffic) IS NOT TRUE")
-        .withColumns(ratios | {"nearby": F.sort_array(F.array_compact("nearby"))})
-        .select(*day, *ratios, cause)
+        _with_store_baselines(_with_regional_baselines(star, store_days))
+        .withColumns(ratios | oddities)
+        .selectExpr("store_id", "date_id", "region", "revenue", "transactions", *ratios, cause)
+        .where("cause IS NOT NULL")
         .withColumn("distorted", F.col("cause").isin(*DISTORTIONS))
     )
 
@@ -126,27 +131,55 @@ def aov_ci_without_outliers(spark: SparkSession, source: Source, ranges: float =
     )
 
 
-def _with_store_baselines(store_days: DataFrame) -> DataFrame:
-    """Add the store's quartiles of log check and traffic, and the five nearest log checks."""
-    store = Window.partitionBy("store_id").orderBy("date_id")
-    all_days = store.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    trading = "revenue > 0 AND transactions > 0"
-    logs = {
-        "ln_check": F.expr(f"IF({trading}, ln(double(revenue) / transactions), NULL)"),
-        "ln_traffic": F.expr(f"IF({trading}, ln(transactions), NULL)"),
-    }
-    baselines = {
-        "checks": F.percentile("ln_check", [0.25, 0.5, 0.75]).over(all_days),
-        "traffics": F.percentile("ln_traffic", [0.25, 0.5, 0.75]).over(all_days),
-        "nearby": F.array(*(F.lead("ln_check", offset).over(store) for offset in range(-2, 3))),
-    }
-    verdicts = {
-        "usual_check": _is_usual("ln_check", "checks", _CHECK_RANGES, _CHECK_FACTOR),
-        "usual_traffic": _is_usual("ln_traffic", "traffics", _TRAFFIC_RANGES, _TRAFFIC_FACTOR),
-    }
-    return store_days.withColumns(logs).withColumns(baselines).withColumns(verdicts)
+def _with_regional_baselines(star: Star, store_days: DataFrame) -> DataFrame:
+    """Add the region, its typical store's deviations, and whether the check is a ``token`` one."""
+    days = store_days.select("store_id", "date_id", "revenue", "transactions")
+    days = days.withColumn("aov", average_check("revenue", "transactions"))
+    quartiles = [0.25, 0.5, 0.75]
+    stores = (
+        days.where("revenue > 0 AND transactions > 0")
+        .groupBy("store_id")
+        .agg(
+            F.percentile(F.ln("aov"), quartiles).alias("check"),
+            F.percentile(F.ln("transactions"), quartiles).alias("traffic"),
+            F.count("*").alias("days"),
+        )
+    )
+
+    def typical(figure: str, name: str) -> Column:
+        # Rounding leaves the median few distinct values to hold, however large the region is.
+        return F.expr(f"percentile(round({figure}, 3), 0.5, days) AS {name}")
+
+    # The quartiles of a normal distribution are 1.349 standard deviations apart.
+    regions = star.with_store(stores).groupBy("region").agg(
+        typical("check[1]", "region_check"),
+        typical("(check[2] - check[0]) / 1.349", "region_check_deviation"),
+        typical("(traffic[2] - traffic[0]) / 1.349", "region_traffic_deviation"),
+    )
+    regions = star.regions.select("region").join(regions, "region", "left")
+    baselines = star.join_by_region(star.stores.select("store_id", "region"), regions)
+    token = F.expr(f"aov < {_TOKEN_CHECK} * exp(region_check)")
+    return days.join(baselines, "store_id").withColumn("token", token)
 
 
-def _is_usual(value: str, quartiles: str, ranges: float, factor: float) -> Column:
-    reach = f"greatest({ranges} * ({quartiles}[2] - {quartiles}[0]), ln({factor}))"
-    return F.expr(f"abs({value} - {quartiles}[1]) <= {reach}")
+def _with_store_baselines(days: DataFrame) -> DataFrame:
+    """Add the store's usual log check and traffic, how far each may reach, and the nearby checks.
+
+    Token days take no part, so that a store's tests cannot make themselves look usual.
+    """
+    store = Window.partitionBy("store_id").orderBy("date_id")
+    all_days = store.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    trading = F.expr("revenue > 0 AND transactions > 0 AND NOT token")
+    logs, medians, reaches = {}, {}, {}
+    for name, measure in (("check", "aov"), ("traffic", "transactions")):
+        value = F.col(f"ln_{name}")
+        logs[f"ln_{name}"] = F.when(trading, F.ln(measure))
+        medians[f"usual_{name}"] = F.percentile(value, 0.5).over(all_days)
+        # Half of a normal distribution is within 0.6745 standard deviations of its median.
+        own = F.percentile(F.abs(value - F.col(f"usual_{name}")), 0.5).over(all_days) / 0.6745
+        own_days = F.count(value).over(all_days)
+        pooled = own_days * own + _REGION_DAYS * F.col(f"region_{name}_deviation")
+        deviation = F.greatest(pooled / (own_days + _REGION_DAYS), F.lit(_LEAST_DEVIATION))
+        reaches[f"{name}_reach"] = _DEVIATIONS * deviation
+    nearby = F.array(*(F.lead("ln_check", offset).over(store) for offset in range(-7, 8) if offset))
+    return days.withColumns(logs).withColumns(medians | {"nearby": nearby}).withColumns(reaches)

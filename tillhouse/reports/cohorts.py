@@ -20,9 +20,9 @@ def cohort_curves(spark: SparkSession, source: Source, opening_year: int = 2024)
     Means are over the facts themselves, so a small region weighs less than a large one.
     """
     star = open_star(spark, source)
-    store_months = cohort_store_months(star).where(F.year("opening_date") == opening_year)
+    star = star.of_stores(star.stores.where(F.year("opening_date") == opening_year))
     return (
-        star.with_region(store_months)
+        star.with_region(cohort_store_months(star))
         .groupBy("region_group", "cohort_month", "sales_month")
         .agg(mean_daily_revenue().alias("avg_revenue"), *summed("store_days"))
     )
@@ -45,13 +45,10 @@ def cohort_ramp(spark: SparkSession, source: Source, threshold: int = 4000) -> D
 
     Only stores whose whole life is in the last year count. Both answers are null if never reached.
     """
-    star = open_star(spark, source)
+    star = open_star(spark, source).of_new_stores()
     cohort = ["region", "cohort_month"]
-    store_months = materialized(
-        cohort_store_months(star)
-        .where(F.col("opening_date") >= star.year_start)
-        .select(*cohort, "store_id", "sales_month", "store_days", "total_revenue")
-    )
+    measures = ["store_id", "sales_month", "store_days", "total_revenue"]
+    store_months = materialized(cohort_store_months(star).select(*cohort, *measures))
     sizes = store_months.groupBy(*cohort).agg(F.count_distinct("store_id").alias("stores"))
     reached = (
         store_months.where("sales_month >= cohort_month")
@@ -73,13 +70,13 @@ def new_store_benchmarks(spark: SparkSession, source: Source) -> DataFrame:
     Regions are alike if they share the income group and the side of the median population. The
     store's own totals are subtracted from its peer group's, so stores are never paired.
     """
-    star = open_star(spark, source)
+    star = open_star(spark, source).of_new_stores()
     peer_group = ["region_group", "large_region", "age_months"]
     large = F.col("population") > F.lit(exact_median(star.regions, "population"))
     age = month_number("date_id") - month_number("opening_date")
     store_ages = (
         star.with_store(star.days(since=star.year_start))
-        .where(F.col("opening_date").between(star.year_start, F.col("date_id")))
+        .where("date_id >= opening_date")
         .groupBy("store_id", "region", age.alias("age_months"))
         .agg(F.expr("sum(revenue) AS revenue"), F.expr("count(*) AS days"))
     )

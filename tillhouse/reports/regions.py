@@ -103,17 +103,21 @@ def like_for_like_growth(spark: SparkSession, source: Source) -> DataFrame:
     store had revenue in both years, so it shows how the existing stores are doing.
     """
     star = open_star(spark, source)
-    start, anchor = star.window_start, F.lit(star.anchor)
-    year_before = (
-        star.days(since=start - timedelta(_TRADING_YEAR_DAYS))
-        .where(F.col("date_id") <= F.date_sub(anchor, _TRADING_YEAR_DAYS))
-        .where(F.col("sales_month") <= F.date_sub(anchor, _TRADING_YEAR_DAYS))
-        .selectExpr("store_id", f"date_id + {_TRADING_YEAR_DAYS} AS date_id", "revenue AS earlier")
-    )
+    year, start = timedelta(_TRADING_YEAR_DAYS), star.window_start
+    end_before = start + timedelta(star.window_days) - year
+    now = f"date_id >= DATE '{start}' AND sales_month >= DATE '{start.replace(day=1)}'"
+    before = f"date_id <= DATE '{end_before}' AND sales_month <= DATE '{end_before}'"
+    # One scan reads both periods, and each earlier day is moved onto the day it is compared with.
+    roles = f"""stack(2, {now}, date_id, revenue, NULL,
+        {before}, date_id + {_TRADING_YEAR_DAYS}, NULL, revenue) AS (counts, day, revenue, earlier)"""
     comparable = "FILTER (WHERE revenue > 0 AND earlier > 0)"
     stores = (
-        star.window()
-        .join(year_before, ["store_id", "date_id"], "full")
+        star.days(since=start - year)
+        .where(f"({now}) OR ({before})")
+        .selectExpr("store_id", roles)
+        .where("counts")
+        .groupBy("store_id", "day")
+        .agg(*summed("revenue", "earlier"))
         .groupBy("store_id")
         .agg(
             *summed("revenue", "earlier"),

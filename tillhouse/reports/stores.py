@@ -86,7 +86,7 @@ def store_gap_attribution(spark: SparkSession, source: Source) -> DataFrame:
     noise = F.expr("1e-13 * traffic * avg_check")
     main_cause = F.when(lead > noise, "traffic").when(lead < -noise, "check").otherwise("none")
     return (
-        _stores_with_region_totals(open_star(spark, source))
+        stores_with_region_totals(open_star(spark, source))
         .where("total_transactions > 0")
         .withColumns(profile)
         .withColumns(effects)
@@ -100,7 +100,7 @@ def store_drag_on_region(spark: SparkSession, source: Source, k: int = 10) -> Da
     # The shortfall is exact, so rounding does not decide who qualifies.
     shortfall = F.expr("region_revenue * store_days - total_revenue * region_days")
     dragging = (
-        _stores_with_region_totals(open_star(spark, source))
+        stores_with_region_totals(open_star(spark, source))
         .withColumns({"shortfall": shortfall, "other_days": F.expr("region_days - store_days")})
         .where("shortfall > 0")
         .withColumn("drag", F.expr("double(shortfall * 100) / other_days / region_days / 100"))
@@ -116,7 +116,8 @@ def store_drag_on_region(spark: SparkSession, source: Source, k: int = 10) -> Da
     )
 
 
-def _stores_with_region_totals(star: Star) -> DataFrame:
+def stores_with_region_totals(star: Star) -> DataFrame:
+    """Each store's window totals, beside ``region_days``, ``_revenue`` and ``_transactions``."""
     totals = ("store_days", "total_revenue", "total_transactions")
     stores = materialized(star.store_summary.select("store_id", "region", *totals))
     regions = stores.groupBy("region").agg(

@@ -15,6 +15,7 @@ import hashlib
 import json
 import logging
 import uuid
+import warnings
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict
@@ -25,7 +26,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.errors import ConcurrentWriteError
+from tillhouse.errors import ConcurrentWriteError, StaleTableWarning
 from tillhouse.execution import concurrently, local_frame
 from tillhouse.session import new_shared_folder
 from tillhouse.sources.files import Folder
@@ -35,6 +36,7 @@ log = logging.getLogger(__name__)
 
 MAX_PARTITION_FOLDERS = 50
 _RELEASES = "_releases"
+_INPUTS = "inputs"
 
 
 class Warehouse:
@@ -57,23 +59,39 @@ class Warehouse:
     def __contains__(self, table: Table) -> bool:
         return table.name in self.tables
 
-    def read(self, table: Table | str) -> DataFrame:
-        """Return a table's rows as of now. A declared table that was never written is empty."""
+    def read(self, table: Table | str, may_be_stale: bool = False) -> DataFrame:
+        """Return a table's rows as of now. A declared table that was never written is empty.
+
+        A table that is behind its inputs, as in the middle of a load, is read with a warning.
+        """
         if isinstance(table, str):
             table = self.tables[table]
+        if not may_be_stale and (changed := self.changed_inputs(table)):
+            message = f"{table.name} is behind {' and '.join(changed)}; run the job that writes it."
+            warnings.warn(message, StaleTableWarning, stacklevel=2)
         return self._read(table, self._folders.get(table.name, []))
 
+    def record_inputs(self, table: Table, inputs: Iterable[Table]) -> None:
+        """Note that a table has just been built from these tables as they stand."""
+        self.notes_on(table)[_INPUTS] = {each.name: self.stamp(each) for each in inputs}
+
+    def changed_inputs(self, table: Table) -> list[str] | None:
+        """Name the recorded inputs of a table that were written since; None without a record."""
+        if (inputs := self._notes.get(table.name, {}).get(_INPUTS)) is None:
+            return None
+        return [name for name, stamp in inputs.items() if stamp != self.stamp(name)]
+
     def notes_on(self, table: Table | str) -> dict[str, Any]:
         """Return a table's notes, such as how far it is loaded. Changes are published with it."""
-        return self._notes.setdefault(table if isinstance(table, str) else table.name, {})
+        return self._notes.setdefault(_name(table), {})
 
     def partitions(self, table: Table) -> list[str]:
         """List the stored values of a table's partition column, in order."""
         return sorted({_partition_value(folder) for folder in self._folders.get(table.name, [])})
 
-    def stamp(self, table: Table, partition: str | None = None) -> str:
+    def stamp(self, table: Table | str, partition: str | None = None) -> str:
         """Return a short text that changes whenever the table, or that partition, is written."""
-        folders = self._folders.get(table.name, [])
+        folders = self._folders.get(_name(table), [])
         own = [folder for folder in folders if partition in (None, _partition_value(folder))]
         return hashlib.sha256(" ".join(own).encode()).hexdigest()[:16]
 
@@ -103,6 +121,11 @@ class Warehouse:
             self.replace_partitions(table, in_even_files(table, scattered))
         return self._read(table, written)
 
+    def drop(self, table: Table) -> None:
+        """Leave a table and its notes out of the next release."""
+        for entries in (self.tables, self._folders, self._notes):
+            entries.pop(table.name, None)
+
     def replace_results(self, layer: str, results: Mapping[str, Callable[[], DataFrame]]) -> None:
         """Compute independent results side by side, each into the table of its name."""
 
@@ -185,6 +208,10 @@ def publish_table(table: Table, rows: DataFrame, location: str | None) -> DataFr
     return warehouse.read(table)
 
 
+def _name(table: Table | str) -> str:
+    return table if isinstance(table, str) else table.name
+
+
 def _home(table: Table) -> str:
     return f"{table.layer}/{table.name}"
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.execution import cached, concurrently
+from tillhouse.execution import cached, concurrently, materialized
 from tillhouse.functions.dates import in_calendar
 from tillhouse.sources import inputs
 from tillhouse.sources.table import Table
@@ -97,6 +97,7 @@ def stream_daily_totals(
     """
     warehouse = Warehouse(spark, target)
     stores = Star.from_raw(inputs.read_first_load(spark, source)).stores
+    stores = materialized(stores.select("store_id", "region"))
 
     def count(batch: DataFrame) -> None:
         days = as_fact_rows(cleaning.cleaned_store_days(batch)).where(in_calendar("date_id"))

@@ -80,11 +80,11 @@ def stream_low_aov_alerts(
 
     def alert(batch: DataFrame) -> None:
         valid = batch.drop("received_at").where(has_valid_measures() & in_calendar("sale_date"))
-        updates = as_fact_rows(valid.distinct())
         low = (
-            lookup_join(updates, bounds, ["store_id"], "update_id", lookup_rows=stores)
+            lookup_join(as_fact_rows(valid), bounds, ["store_id"], "update_id", lookup_rows=stores)
             .withColumn("aov", average_check("revenue", "transactions"))
             .where("date_id > anchor_date AND aov < ci_lower")
+            .distinct()
         )
         append_unseen(warehouse, LOW_AOV_ALERTS, low)
 

@@ -1,22 +1,25 @@
 """How fast do young stores mature?
 
-Both models fit ln(revenue) on ln(1 + days since opening), over days with revenue. The slope is
-then the percentage by which revenue grows when the store gets one percent older.
+The growth models fit ln(revenue) on ln(1 + days since opening), over days with revenue. The
+slope is then the percentage by which revenue grows when the store gets one percent older.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import rules
 from tillhouse.operators.clustering import best_split
+from tillhouse.operators.panel import level_effects
 from tillhouse.operators.regression import lines_by_group
 from tillhouse.warehouse.star import Source, open_star
 
+_QUARTER_DAYS = 91
+
 
 def store_growth_models(spark: SparkSession, source: Source) -> DataFrame:
     """Fit a growth curve for each store that opened in the last year and has three trading days."""
-    star = open_star(spark, source)
-    facts = star.with_store(star.days(since=star.year_start))
-    points = _growth_points(facts.where(F.col("opening_date") >= star.year_start))
+    star = open_star(spark, source).of_new_stores()
+    points = _growth_points(star.with_store(star.days(since=star.year_start)))
     return lines_by_group(points, ["store_id", "region"], "ln_age", "ln_revenue").where("n >= 3")
 
 
@@ -39,6 +42,30 @@ def income_segment_growth(spark: SparkSession, source: Source, first_days: int =
     )
 
 
+def store_maturity_curve(spark: SparkSession, source: Source, quarters: int = 8) -> DataFrame:
+    """Estimate, per income group, what share of its mature revenue a store makes at each age.
+
+    Age is counted in quarters of 91 days, and a store is mature after ``quarters`` of them. Each
+    store and each date has an effect of its own, so neither the size of the new stores nor season
+    and weekday can bend the curve. ``maturity`` is null where the data leave it open.
+    """
+    star = open_star(spark, source)
+    quarter = f"int(age DIV {_QUARTER_DAYS})"
+    panel = _growth_points(star.with_region(star.with_store(star.store_days))).selectExpr(
+        "region_group AS grp",
+        "store_id AS unit",
+        f"datediff(date_id, DATE '{rules.CALENDAR_START}') AS period",
+        f"IF({quarter} < {quarters}, {quarter}, NULL) AS level",
+        "ln_revenue AS y",
+    )
+    return (
+        panel.groupBy("grp", "level")
+        .agg(F.count("*").alias("n"), F.count_distinct("unit").alias("stores"))
+        .join(level_effects(panel, star.stores.count()), ["grp", "level"])
+        .selectExpr("grp region_group", "level age_quarter", "n", "stores", "exp(effect) maturity")
+    )
+
+
 def _growth_points(facts: DataFrame) -> DataFrame:
     aged = facts.withColumn("age", F.datediff("date_id", "opening_date"))
     logs = {"ln_age": F.log1p("age"), "ln_revenue": F.ln("revenue")}

@@ -138,7 +138,7 @@ def robust_income_elasticity(spark: SparkSession, source: Source) -> DataFrame:
 def screened_income_elasticity(spark: SparkSession, source: Source) -> DataFrame:
     """Fit :func:`store_day_elasticity` without the days distorted by returns, tests or typing."""
     star = open_star(spark, source)
-    distorted = unusual_days(star.window()).where("distorted")
+    distorted = unusual_days(star, star.window()).where("distorted")
     return store_day_elasticity(spark, star.without(distorted))
 
 

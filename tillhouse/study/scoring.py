@@ -11,12 +11,12 @@ from tillhouse.functions.retail import store_age
 from tillhouse.operators.features import weighted_sum
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.regression import INTERCEPT
-from tillhouse.sources.inputs import STORE_DAY_UPDATES, read_input
+from tillhouse.sources.inputs import STORE_DAY_UPDATES, read_first_load, read_input
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.study.extracts import with_old_store_indicator
 from tillhouse.study.revenue_model import revenue_model, variance_summary
 from tillhouse.warehouse.facts import latest_updates
-from tillhouse.warehouse.star import Star, stored_or_raw
+from tillhouse.warehouse.star import Star
 
 _TERMS = "revenue_model_terms"
 _EFFECTS = "revenue_model_effects"
@@ -59,10 +59,11 @@ def score_store_days(models: Warehouse, star: Star, store_days: DataFrame) -> Da
 def mixed_score_new_days(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the revenue model and compare newly delivered days with the revenue it expects.
 
-    The model is fitted on the fact at ``target`` or, if there is none, on the raw tables.
+    The model is fitted on the first load alone, even if ``target`` is a warehouse that has merged
+    the deliveries already. So a day is never scored by a model that has seen it.
     """
     models = Warehouse(spark, target)
-    star = stored_or_raw(models, source)
+    star = Star.from_raw(read_first_load(spark, source))
     save_revenue_model(star, models)
     delivered = latest_updates(read_input(spark, source, STORE_DAY_UPDATES))
     scored = score_store_days(models, star, delivered.where(in_calendar("date_id")))

@@ -15,7 +15,7 @@ from tillhouse.sources import inputs
 from tillhouse.sources.inputs import ChainTables
 from tillhouse.warehouse import dimensions
 from tillhouse.warehouse.cleaning import has_valid_measures
-from tillhouse.warehouse.facts import latest_updates, with_known_keys
+from tillhouse.warehouse.facts import latest_updates, of_known_stores
 from tillhouse.warehouse.star import Star
 from tillhouse.warehouse.tables import DIM_REGIONS, DIM_STORES, FACT_SALES
 
@@ -70,9 +70,7 @@ def mart_restatement(spark: SparkSession, source: str) -> DataFrame:
     star = Star.from_raw(inputs.read_first_load(spark, source))
     deliveries = inputs.read_deliveries(spark, source)
     final_stores = materialized(_stores_after(star, deliveries))
-    accepted = with_known_keys(
-        latest_updates(deliveries.store_days), final_stores, dimensions.calendar(spark)
-    )
+    accepted = of_known_stores(latest_updates(deliveries.store_days).where(in_calendar("date_id")), final_stores)
     store_months = (
         _store_month_changes(star, accepted)
         .join(final_stores.selectExpr("store_id", "region AS new_region"), "store_id")

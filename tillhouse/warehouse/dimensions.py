@@ -1,5 +1,6 @@
 """The region, store and calendar dimensions. Updates overwrite attributes and keep no history."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse import rules
 from tillhouse.execution import concurrently
 from tillhouse.functions.dates import calendar_parts
+from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.keys import insert_missing, latest_per_key, with_surrogate_ids
 from tillhouse.sources import inputs
 from tillhouse.sources.inputs import VERSION_COLUMNS, VERSION_ORDER, read_input
@@ -21,9 +23,12 @@ def as_first_load(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(None).cast(to) for name, to in VERSION_COLUMNS.items()})
 
 
-def known_at_delivery() -> Column:
-    """Whether the joined dimension row was there by the time of the delivered row's batch."""
-    return F.expr("first_batch IS NULL OR first_batch <= batch_no")
+def known_at_delivery(by_batch: bool = True) -> Column:
+    """Whether the joined dimension row was there by the time of the delivered row's batch.
+
+    Without ``by_batch``, all batches form one load, in which the dimensions come first.
+    """
+    return F.expr("first_batch IS NULL OR first_batch <= batch_no") if by_batch else F.lit(True)
 
 
 def merged_regions(dimension: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -31,26 +36,20 @@ def merged_regions(dimension: DataFrame, delivered: DataFrame) -> DataFrame:
 
     Invalid rows are ignored. Known names keep their id; new ones are numbered by batch, then name.
     """
-    incoming = cleaning.valid_regions(delivered).withColumn("first_batch", F.col("batch_no"))
-    stored = dimension.drop("region_id")
-    versions = stored.unionByName(incoming.select(*stored.columns))
-    latest = latest_per_key(versions, DIM_REGIONS.key, VERSION_ORDER, lowest=["first_batch"])
+    latest = _newest(dimension.drop("region_id"), cleaning.valid_regions(delivered), DIM_REGIONS.key)
     return with_surrogate_ids(latest, dimension, DIM_REGIONS.key, "region_id", ["first_batch"])
 
 
-def merged_stores(dimension: DataFrame, delivered: DataFrame, regions: DataFrame) -> DataFrame:
+def merged_stores(
+    dimension: DataFrame, delivered: DataFrame, regions: DataFrame, by_batch: bool = True
+) -> DataFrame:
     """Apply versioned store rows to the dimension, resolving names through the region dimension.
 
-    A row whose region is unknown at its batch is skipped for good and overwrites nothing.
+    A row whose region is unknown at its delivery is skipped for good and overwrites nothing.
     """
-    incoming = (
-        cleaning.valid_stores(delivered)
-        .join(regions.select("region", "region_id", "first_batch"), "region")
-        .where(known_at_delivery())
-        .withColumn("first_batch", F.col("batch_no"))
-    )
-    versions = dimension.unionByName(incoming.select(*dimension.columns))
-    return latest_per_key(versions, DIM_STORES.key, VERSION_ORDER, lowest=["first_batch"])
+    ids = regions.select("region", "region_id", "first_batch")
+    incoming = lookup_join(cleaning.valid_stores(delivered), ids, ["region"], "store_id")
+    return _newest(dimension, incoming.where(known_at_delivery(by_batch)), DIM_STORES.key)
 
 
 def merge_regions(warehouse: Warehouse, delivered: DataFrame) -> None:
@@ -58,15 +57,16 @@ def merge_regions(warehouse: Warehouse, delivered: DataFrame) -> None:
     warehouse.replace(DIM_REGIONS, merged_regions(warehouse.read(DIM_REGIONS), delivered))
 
 
-def merge_stores(warehouse: Warehouse, delivered: DataFrame) -> None:
+def merge_stores(warehouse: Warehouse, delivered: DataFrame, by_batch: bool = True) -> None:
     """Apply versioned rows to the stored store dimension, after their regions."""
-    stores = merged_stores(warehouse.read(DIM_STORES), delivered, warehouse.read(DIM_REGIONS))
-    warehouse.replace(DIM_STORES, stores)
+    stores, regions = warehouse.read(DIM_STORES), warehouse.read(DIM_REGIONS)
+    warehouse.replace(DIM_STORES, merged_stores(stores, delivered, regions, by_batch))
 
 
-def with_region_names(stores: DataFrame, regions: DataFrame) -> DataFrame:
+def with_region_names(stores: DataFrame, regions: DataFrame, region_count: int | None = None) -> DataFrame:
     """Add ``region`` to rows of the store dimension."""
-    return stores.join(regions.select("region_id", "region"), "region_id")
+    names = regions.select("region_id", "region")
+    return lookup_join(stores, names, ["region_id"], "store_id", lookup_rows=region_count)
 
 
 def calendar(
@@ -89,50 +89,27 @@ def fill_calendar(
     return warehouse.read(DIM_DATE).join(existing, "date_id", "left").fillna({"inserted": True})
 
 
-def load_missing_dimensions(warehouse: Warehouse, regions: DataFrame, stores: DataFrame) -> None:
-    """Create from clean rows whichever of the three dimensions the warehouse lacks."""
-
-    def load_calendar() -> None:
-        if DIM_DATE not in warehouse:
-            fill_calendar(warehouse)
+def load_dimensions(warehouse: Warehouse, regions: DataFrame, stores: DataFrame) -> None:
+    """Upsert clean regions and stores of the first load, and add any missing calendar days."""
 
     def load_regions_and_stores() -> None:
-        if DIM_REGIONS not in warehouse:
-            merge_regions(warehouse, as_first_load(regions))
-        if DIM_STORES not in warehouse:
-            merge_stores(warehouse, as_first_load(stores))
+        merge_regions(warehouse, as_first_load(regions))
+        merge_stores(warehouse, as_first_load(stores))
 
-    concurrently(warehouse.spark, load_regions_and_stores, load_calendar)
+    concurrently(warehouse.spark, load_regions_and_stores, lambda: fill_calendar(warehouse))
 
 
 def ensure_dimensions(warehouse: Warehouse, source: str) -> None:
-    """Create the missing dimensions from the raw tables of an input folder."""
+    """Load the dimensions from the raw tables of an input folder, unless all three exist."""
     if all(dimension in warehouse for dimension in (DIM_REGIONS, DIM_STORES, DIM_DATE)):
         return
     regions = cleaning.cleaned_regions(read_input(warehouse.spark, source, inputs.RAW_REGIONS))
     stores = cleaning.cleaned_stores(read_input(warehouse.spark, source, inputs.RAW_STORES))
-    load_missing_dimensions(warehouse, regions, stores)
+    load_dimensions(warehouse, regions, stores)
 
 
-def dim_regions_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Bring the region dimension up to date with all deliveries, keeping the ids already given."""
-    warehouse = Warehouse(spark, target)
-    if DIM_REGIONS not in warehouse:
-        regions = cleaning.cleaned_regions(read_input(spark, source, inputs.RAW_REGIONS))
-        merge_regions(warehouse, as_first_load(regions))
-    merge_regions(warehouse, read_input(spark, source, inputs.REGION_UPDATES))
-    warehouse.publish()
-    stored = warehouse.read(DIM_REGIONS)
-    return stored.select("region", "region_id", "population", "avg_income", "first_batch")
-
-
-def dim_stores_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Bring the store dimension, and the regions it points to, up to date with all deliveries."""
-    warehouse = Warehouse(spark, target)
-    ensure_dimensions(warehouse, source)
-    merge_regions(warehouse, read_input(spark, source, inputs.REGION_UPDATES))
-    merge_stores(warehouse, read_input(spark, source, inputs.STORE_UPDATES))
-    warehouse.publish()
-    return with_region_names(warehouse.read(DIM_STORES), warehouse.read(DIM_REGIONS)).selectExpr(
-        "store_id", "city", "region", "region_id", "opening_date", "batch_no AS last_batch"
-    )
+def _newest(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep each key's highest version. Of equal ones, as from two first loads, the incoming wins."""
+    incoming = incoming.withColumn("first_batch", F.col("batch_no")).select(*stored.columns)
+    versions = stored.selectExpr("*", "0 AS turn").union(incoming.selectExpr("*", "1 AS turn"))
+    return latest_per_key(versions, key, [*VERSION_ORDER, "turn"], ["first_batch"]).drop("turn")

@@ -1,24 +1,23 @@
-"""The store-day fact: its first load, and merging new, late and corrected days into it."""
+"""The store-day fact: its first load, and merging new, late and corrected days into it.
+
+A delivery is only appended to the fact's *changes*, so it costs what its own rows cost. Readers
+resolve the versions, and a run ends by compacting its changes into the fact, each month once.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import cached
-from tillhouse.operators.keys import latest_per_key, upsert
-from tillhouse.sources.inputs import (
-    STORE_DAY_COLUMNS,
-    STORE_DAY_UPDATES,
-    VERSION_ORDER,
-    ChainTables,
-    read_first_load,
-    read_input,
-)
+from tillhouse.execution import materialized
+from tillhouse.operators.joins import broadcast_if_small, certainly_not_in, probably_in
+from tillhouse.operators.keys import latest_per_key
+from tillhouse.sources.inputs import STORE_DAY_COLUMNS, VERSION_ORDER, ChainTables, read_first_load
 from tillhouse.sources.warehouse import Warehouse, in_even_files
+from tillhouse.warehouse import freshness
 from tillhouse.warehouse.cleaning import cleaned, has_valid_measures
-from tillhouse.warehouse.dimensions import as_first_load, known_at_delivery, load_missing_dimensions
-from tillhouse.warehouse.tables import DIM_DATE, DIM_STORES, FACT_SALES
+from tillhouse.warehouse.dimensions import as_first_load, known_at_delivery, load_dimensions
+from tillhouse.warehouse.tables import DIM_DATE, DIM_STORES, FACT_CHANGES, FACT_SALES
 
 
 def as_fact_rows(store_days: DataFrame) -> DataFrame:
@@ -27,102 +26,102 @@ def as_fact_rows(store_days: DataFrame) -> DataFrame:
     return dated.withColumn("sales_month", F.trunc("date_id", "month"))
 
 
-def with_known_keys(facts: DataFrame, stores: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Keep the versioned rows whose date and store are in the dimensions at the row's batch."""
-    known = stores.selectExpr("store_id AS known_store", "first_batch")
-    # The calendar has one row per day, however large the chain is.
-    days = F.broadcast(calendar.select("date_id"))
-    return facts.join(days, "date_id", "left_semi").join(
-        known, F.expr("store_id = known_store") & known_at_delivery(), "left_semi"
-    )
-
-
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Keep each store-day's newest version with valid measures; invalid ones outrank nothing."""
     valid = updates.where(has_valid_measures()).select(*STORE_DAY_COLUMNS, *VERSION_ORDER)
     return as_fact_rows(latest_per_key(valid, ["store_id", "sale_date"], VERSION_ORDER))
 
 
+def of_known_stores(facts: DataFrame, stores: DataFrame, by_batch: bool = True) -> DataFrame:
+    """Keep the versioned rows whose store is in the dimension at their delivery."""
+    known = stores.selectExpr("store_id AS known_store", "first_batch")
+    return facts.join(known, F.expr("store_id = known_store") & known_at_delivery(by_batch), "left_semi")
+
+
 def load_first(warehouse: Warehouse, clean: ChainTables) -> None:
-    """Create the missing dimensions and replace the fact, from clean tables."""
-    load_missing_dimensions(warehouse, clean.regions, clean.stores)
-    facts = as_first_load(as_fact_rows(clean.store_days))
-    facts = with_known_keys(facts, warehouse.read(DIM_STORES), warehouse.read(DIM_DATE))
-    warehouse.replace(FACT_SALES, in_even_files(FACT_SALES, facts))
+    """Upsert the dimensions and then replace the fact, from clean tables."""
+    load_dimensions(warehouse, clean.regions, clean.stores)
+    # The stores grow with the fact. The unknown ones are few, and spare it a shuffle by store.
+    reporting = clean.store_days.select("store_id").distinct()
+    unknown = materialized(reporting.join(warehouse.read(DIM_STORES), "store_id", "left_anti"))
+    known = clean.store_days.join(broadcast_if_small(unknown), "store_id", "left_anti")
+    facts = _on_calendar_days(warehouse, as_first_load(as_fact_rows(known)))
     # Whatever deliveries and streams had added to an earlier fact has to be merged again.
-    notes = warehouse.notes_on(FACT_SALES)
-    notes.clear()
-    notes["has_first_load"] = True
+    warehouse.drop(FACT_CHANGES)
+    warehouse.drop(FACT_SALES)
+    warehouse.replace(FACT_SALES, in_even_files(FACT_SALES, facts))
+    warehouse.notes_on(FACT_SALES)["has_first_load"] = True
+
+
+def has_first_load(warehouse: Warehouse) -> bool:
+    """Whether the fact holds the raw takings, and not only what was delivered later."""
+    return warehouse.notes_on(FACT_SALES).get("has_first_load", False)
 
 
 def ensure_first_load(warehouse: Warehouse, source: str) -> None:
     """Publish the first load from an input folder, unless the warehouse has had it."""
-    if not warehouse.notes_on(FACT_SALES).get("has_first_load"):
+    if not has_first_load(warehouse):
         load_first(warehouse, cleaned(read_first_load(warehouse.spark, source)))
         warehouse.publish()
 
 
-def merge_store_days(warehouse: Warehouse, updates: DataFrame) -> list[date]:
-    """Merge versioned takings into the fact, and return the months that they fall in.
+def merge_store_days(warehouse: Warehouse, updates: DataFrame, by_batch: bool = True) -> DataFrame:
+    """Append the newest valid version of each delivered store-day, and return those rows.
 
-    A newer version replaces both measures; an older or repeated one changes nothing. Only those
-    months are read and rewritten, and they are not shuffled if the delivery is small.
+    A newer version replaces both measures; an older or repeated one changes nothing. The store must
+    be in the dimension, and with ``by_batch`` must have been there by the row's own batch.
     """
-    accepted = with_known_keys(
-        latest_updates(updates), warehouse.read(DIM_STORES), warehouse.read(DIM_DATE)
-    )
-    with cached(accepted):
-        # There are no more months than the calendar has.
-        months, oldest_batch = accepted.agg(F.collect_set("sales_month"), F.min("batch_no")).first()
-        if months:
-            stored = warehouse.read(FACT_SALES).where(F.col("sales_month").isin(months))
-            newer = _newer_than(accepted, stored.where(F.col("batch_no") >= oldest_batch))
-            merged = upsert(stored, newer, FACT_SALES.key, gather_by=FACT_SALES.partition_by)
-            warehouse.replace_partitions(FACT_SALES, merged)
-    return sorted(months)
-
-
-def fact_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load the fact from the clean takings whose store and date are in the dimensions."""
-    warehouse = Warehouse(spark, target)
-    load_first(warehouse, cleaned(read_first_load(spark, source)))
-    warehouse.publish()
-    return warehouse.read(FACT_SALES).select(*FACT_SALES.key, "revenue", "transactions")
-
-
-def fact_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Merge all delivered takings into the stored fact, leaving the dimensions as they are.
-
-    Returns every fact with the ``outcome`` of this run: inserted, updated or unchanged.
+    dated = _on_calendar_days(warehouse, latest_updates(updates))
+    accepted = of_known_stores(dated, warehouse.read(DIM_STORES), by_batch)
+    if FACT_CHANGES not in warehouse:
+        warehouse.record_inputs(FACT_SALES, [FACT_CHANGES])
+    return warehouse.append(FACT_CHANGES, in_even_files(FACT_CHANGES, accepted))
+
+
+def stored_versions(warehouse: Warehouse) -> DataFrame:
+    """All rows of the fact and of its changes; a store-day may have several."""
+    return warehouse.read(FACT_SALES, may_be_stale=True).unionByName(warehouse.read(FACT_CHANGES))
+
+
+def read_facts(warehouse: Warehouse) -> DataFrame:
+    """The newest version of every fact, whether it has been compacted or not."""
+    facts = warehouse.read(FACT_SALES, may_be_stale=True)
+    if not (months := _changed_months(warehouse)):
+        return facts
+    untouched, resolved = _resolve(warehouse, months)
+    return facts.where(~F.col("sales_month").isin(months)).unionByName(untouched).unionByName(resolved)
+
+
+def compact_facts(warehouse: Warehouse) -> list[date]:
+    """Fold the changes into the fact and return the months that this rewrote."""
+    current = [table for table in warehouse.tables.values() if freshness.is_current(warehouse, table)]
+    if months := _changed_months(warehouse):
+        untouched, resolved = _resolve(warehouse, months)
+        warehouse.replace_partitions(FACT_SALES, untouched.unionByName(in_even_files(FACT_SALES, resolved)))
+    warehouse.drop(FACT_CHANGES)
+    # The facts have only moved, so a mart that agreed with them still does.
+    for table in current:
+        if table.layer != FACT_SALES.layer:
+            freshness.mark_current(warehouse, table)
+    return months
+
+
+def _changed_months(warehouse: Warehouse) -> list[date]:
+    return [date.fromisoformat(month) for month in warehouse.partitions(FACT_CHANGES)]
+
+
+def _resolve(warehouse: Warehouse, months: list[date]) -> tuple[DataFrame, DataFrame]:
+    """Split those months into the facts that no change touches, and the winners among the rest.
+
+    Only the second part is shuffled, and it is about as large as the changes.
     """
-    warehouse = Warehouse(spark, target)
-    ensure_first_load(warehouse, source)
-    before = warehouse.read(FACT_SALES)
-    months = merge_store_days(warehouse, read_input(spark, source, STORE_DAY_UPDATES))
-    warehouse.publish()
-    return _with_outcome(warehouse.read(FACT_SALES), before, months)
-
-
-def _newer_than(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    outranked = F.expr(
-        "s.store_id = i.store_id AND s.date_id = i.date_id"
-        " AND (s.batch_no, s.update_id) >= (i.batch_no, i.update_id)"
-    )
-    return incoming.alias("i").join(stored.alias("s"), outranked, "left_anti")
-
-
-def _with_outcome(after: DataFrame, before: DataFrame, months: list[date]) -> DataFrame:
-    """Only delivered rows of the merged months can have changed, so only they are compared."""
-    key, measures = list(FACT_SALES.key), ["revenue", "transactions"]
-    merged_month = F.col("sales_month").isin(months)
-    delivered = merged_month & F.isnotnull("update_id")
-    earlier = before.where(merged_month).select(*key, F.struct(*measures).alias("earlier"))
-    outcome = (
-        F.when(F.isnull("earlier"), "inserted")
-        .when(F.col("earlier") != F.struct(*measures), "updated")
-        .otherwise("unchanged")
-    )
-    compared = after.where(delivered).join(earlier, key, "left")
-    return compared.select(*key, *measures, outcome.alias("outcome")).union(
-        after.where(~delivered).select(*key, *measures, F.lit("unchanged"))
-    )
+    key, changes = FACT_SALES.key, warehouse.read(FACT_CHANGES)
+    facts = warehouse.read(FACT_SALES, may_be_stale=True).where(F.col("sales_month").isin(months))
+    contested = probably_in(facts, changes, key).unionByName(changes)
+    winners = latest_per_key(contested, [*key, "sales_month"], VERSION_ORDER)
+    return certainly_not_in(facts, changes, key), winners
+
+
+def _on_calendar_days(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    days = broadcast_if_small(warehouse.read(DIM_DATE).select("date_id"))
+    return facts.join(days, "date_id", "left_semi")

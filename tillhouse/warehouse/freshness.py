@@ -4,29 +4,33 @@ from datetime import date
 
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.warehouse.tables import DIM_REGIONS, DIM_STORES, FACT_SALES
+from tillhouse.warehouse.tables import DIM_REGIONS, DIM_STORES, FACT_CHANGES, FACT_SALES
 
-_NOTE = "built_from"
+_DIMENSIONS = (DIM_REGIONS, DIM_STORES)
+_FACTS = (FACT_SALES, FACT_CHANGES)
 
 
 def mark_current(warehouse: Warehouse, mart: Table) -> None:
     """Record that the mart has just been computed from the warehouse as it stands."""
-    warehouse.notes_on(mart)[_NOTE] = _month_stamps(warehouse, mart)
+    warehouse.record_inputs(mart, _DIMENSIONS + _FACTS)
+    warehouse.notes_on(mart)["months"] = _month_stamps(warehouse)
 
 
 def is_current(warehouse: Warehouse, mart: Table) -> bool:
-    """Whether the mart exists and nothing that it depends on has been written since."""
-    return warehouse.notes_on(mart).get(_NOTE) == _month_stamps(warehouse, mart)
+    """Whether the mart was computed from this warehouse, and its inputs are unchanged since."""
+    return warehouse.changed_inputs(mart) == []
 
 
 def current_months(warehouse: Warehouse, mart: Table) -> list[date]:
     """The months in which nothing has changed since the mart was computed."""
-    then, now = warehouse.notes_on(mart).get(_NOTE, {}), _month_stamps(warehouse, mart)
+    then, now = warehouse.notes_on(mart).get("months", {}), _month_stamps(warehouse)
     return [date.fromisoformat(month) for month, stamp in now.items() if then.get(month) == stamp]
 
 
-def _month_stamps(warehouse: Warehouse, mart: Table) -> dict[str, str]:
+def _month_stamps(warehouse: Warehouse) -> dict[str, str]:
     # A store that moves takes its whole history along, so a dimension counts for every month.
-    shared = "".join(warehouse.stamp(table) for table in (DIM_REGIONS, DIM_STORES, mart))
-    months = warehouse.partitions(FACT_SALES)
-    return {month: shared + warehouse.stamp(FACT_SALES, month) for month in months}
+    shared = "".join(map(warehouse.stamp, _DIMENSIONS))
+    return {
+        month: shared + "".join(warehouse.stamp(table, month) for table in _FACTS)
+        for month in warehouse.partitions(FACT_SALES) + warehouse.partitions(FACT_CHANGES)
+    }

@@ -1,9 +1,11 @@
 """Audits of the first load: what came twice, points nowhere, was lost or never came."""
 
+from collections import Counter
 from collections.abc import Sequence
+from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently, materialized
@@ -14,7 +16,7 @@ from tillhouse.sources import inputs
 from tillhouse.sources.inputs import ChainTables, read_first_load, read_input
 from tillhouse.sources.table import Table
 from tillhouse.warehouse.cleaning import has_valid_figures
-from tillhouse.warehouse.star import Source, open_star
+from tillhouse.warehouse.star import Source, Star, open_star
 
 
 def duplicate_key_report(spark: SparkSession, source: str) -> DataFrame:
@@ -109,26 +111,53 @@ def load_loss_report(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def reporting_gaps(spark: SparkSession, source: Source, min_days: int = 3) -> DataFrame:
+def reporting_gaps(
+    spark: SparkSession, source: Source, min_days: int = 3, since: str = ""
+) -> DataFrame:
     """List the stretches of three or more days for which an opened store has no fact.
 
     A closed day is reported with zeros, so a gap is missing data that understates its region's
-    totals. A gap that is ``still_silent`` reaches the anchor: the store has stopped reporting.
+    totals. Every store is expected to report from its opening, or from the start of the chain's
+    history if that is later or the opening is unknown. That start is the ISO date ``since``, by
+    default the :func:`history_start`. A gap that is ``still_silent`` reaches the anchor: the store
+    has stopped reporting, or never began.
     """
     star = open_star(spark, source)
+    start = F.lit(date.fromisoformat(since) if since else history_start(star)).cast("date")
     anchor = F.lit(star.anchor).cast("date")
-    next_fact = F.lead("date_id").over(Window.partitionBy("store_id").orderBy("date_id"))
-    gaps = star.store_days.withColumn("gap_end", F.coalesce(F.date_sub(next_fact, 1), anchor))
+    reported = star.store_days.groupBy("store_id").agg(F.collect_set("date_id").alias("days"))
+    # With a mark just outside either end of the expected days, every gap lies between two marks.
+    marks = "array_sort(array(first_day - 1, anchor + 1) || filter(nvl(days, array()), day -> day >= first_day))"
+    gaps = "transform(marks, (mark, i) -> struct(mark + 1 AS gap_start, get(marks, i + 1) - 1 AS gap_end))"
     return (
-        star.with_store(gaps.where(F.datediff("gap_end", "date_id") >= min_days))
-        .withColumn("gap_start", F.greatest(F.date_add("date_id", 1), "opening_date"))
-        .select("store_id", "region", "gap_start", "gap_end")
+        star.stores.join(reported, "store_id", "left")
+        .withColumns({"first_day": F.greatest("opening_date", start), "anchor": anchor})
+        .where("first_day <= anchor")
+        .withColumn("marks", F.expr(marks))
+        .selectExpr("store_id", "region", f"inline({gaps})")
         .withColumn("missing_days", F.datediff("gap_end", "gap_start") + 1)
         .withColumn("still_silent", F.col("gap_end") == anchor)
         .where(F.col("missing_days") >= min_days)
     )
 
 
+def history_start(star: Star) -> date | None:
+    """Find the day on which the chain's records begin, not counting dates from wrong clocks.
+
+    A day is regular if it has at least a twentieth of the facts of the busiest one. Breaks of more
+    than 31 days cut the regular days into stretches, and the one with most facts is the history.
+    """
+    # One row per day of the calendar at most.
+    days = sorted(star.with_store(star.store_days).groupBy("date_id").count().collect())
+    busiest = max((facts for _, facts in days), default=0)
+    stretches, start, last = Counter(), None, date.min
+    for day, facts in days:
+        if 20 * facts >= busiest:
+            start, last = day if (day - last).days > 31 else start, day
+            stretches[start] += facts
+    return max(stretches, key=lambda start: (stretches[start], start), default=None)
+
+
 def _repeated_keys(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One shuffle finds the repeats. Versions are then counted only for the keys that differ."""
     key = list(key)

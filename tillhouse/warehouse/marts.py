@@ -17,7 +17,7 @@ from tillhouse.functions.retail import average_check
 from tillhouse.operators.moments import mean_interval, pool
 from tillhouse.operators.ordering import with_row_number
 from tillhouse.sources.table import Table
-from tillhouse.sources.warehouse import Warehouse, publish_table
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.warehouse import freshness, tables
 from tillhouse.warehouse.star import Source, Star, mean_daily_revenue, open_star, summed
 
@@ -30,28 +30,29 @@ def region_months(store_months: DataFrame) -> DataFrame:
     return totals.withColumns({"year": F.year("sales_month"), "month": F.month("sales_month")})
 
 
-def aov_intervals(stores: DataFrame, by: Sequence[str] = ("region",)) -> DataFrame:
+def aov_intervals(
+    stores: DataFrame, by: Sequence[str] = ("region",), count_idle_days: bool = True
+) -> DataFrame:
     """Pool store summaries into ``store_days``, ``avg_check`` and its 95% interval.
 
-    By the chain's definition the standard error is taken over all store-days, also those without
-    transactions, which have no order value themselves.
+    By the chain's definition the standard error is taken over all store-days, also the idle ones
+    without transactions, which have no order value themselves. Not counting them widens it.
     """
     pooled = stores.groupBy(*by).agg(*summed("store_days"), pool("aov").alias("aov"))
-    interval = mean_interval("aov", rules.Z_95, sample_size="store_days")
+    interval = mean_interval("aov", rules.Z_95, "store_days" if count_idle_days else None)
     return pooled.withColumns({"avg_check": F.col("aov.mean"), **interval}).drop("aov")
 
 
-def ranked_aov_intervals(star: Star) -> DataFrame:
+def ranked_aov_intervals(star: Star, count_idle_days: bool = True) -> DataFrame:
     """The regional intervals, with their ``sort_pos`` by falling order value."""
     # A mean that is recomputed after an executor loss may differ in its last bit, and so in rank.
-    intervals = materialized(aov_intervals(star.store_summary))
+    intervals = materialized(aov_intervals(star.store_summary, count_idle_days=count_idle_days))
     return with_row_number(intervals, [F.desc_nulls_first("avg_check"), "region"], "sort_pos")
 
 
 def cohort_store_months(star: Star) -> DataFrame:
     """The store-months of the last year, with the store's opening month as ``cohort_month``."""
-    months = star.store_months(since=star.year_start)
-    return months.withColumn("cohort_month", F.trunc("opening_date", "month"))
+    return star.last_year_months.withColumn("cohort_month", F.trunc("opening_date", "month"))
 
 
 def cohort_revenue(star: Star) -> DataFrame:
@@ -73,15 +74,28 @@ def region_totals(star: Star) -> DataFrame:
     return totals.withColumn("avg_check", average_check(*measures))
 
 
-_MARTS: dict[Table, Callable[[Star], DataFrame]] = {
-    tables.MART_REGION_MONTH: lambda star: region_months(star.store_months()),
+def _wide_facts(star: Star) -> DataFrame:
+    return star.with_region(star.with_store(star.store_days)).withColumns(calendar_parts("date_id"))
+
+
+_BUILDERS: dict[Table, Callable[..., DataFrame]] = {
+    tables.MART_REGION_MONTH: lambda star: region_months(star.month_totals),
     tables.MART_AOV_CI: ranked_aov_intervals,
     tables.MART_COHORT_REVENUE: ranked_cohort_revenue,
     tables.MART_REVENUE_DECOMPOSITION: lambda star: star.with_region(region_totals(star)),
     tables.LIVE_AOV_CI: lambda star: aov_intervals(star.store_summary),
+    tables.LIVE_STORE_WINDOWS: lambda star: star.store_summary,
+    tables.STAR_EXPORT: _wide_facts,
 }
-ALL_MARTS = tuple(_MARTS)
-STANDARD_MARTS = tuple(mart for mart in _MARTS if mart is not tables.LIVE_AOV_CI)
+STANDARD_MARTS = (
+    tables.MART_REGION_MONTH,
+    tables.MART_AOV_CI,
+    tables.MART_COHORT_REVENUE,
+    tables.MART_REVENUE_DECOMPOSITION,
+)
+# Loads do not refresh the export, which is as large as the fact; reading a stale one warns.
+ALL_MARTS = (*STANDARD_MARTS, tables.LIVE_AOV_CI, tables.LIVE_STORE_WINDOWS)
+_BY_MONTH = {tables.MART_REGION_MONTH, tables.MART_COHORT_REVENUE}
 
 
 def refresh_marts(warehouse: Warehouse, marts: Sequence[Table] = STANDARD_MARTS) -> list[Table]:
@@ -93,29 +107,46 @@ def refresh_marts(warehouse: Warehouse, marts: Sequence[Table] = STANDARD_MARTS)
     if not stale:
         return []
     star = Star.from_warehouse(warehouse)
-    if {tables.MART_AOV_CI, tables.MART_REVENUE_DECOMPOSITION} <= set(stale):
-        star.keep_store_summary()
+    unchanged = freshness.current_months(warehouse, tables.MART_REGION_MONTH)
+    by_month, by_window = _BY_MONTH.intersection(stale), set(stale) - _BY_MONTH
 
     def refresh(mart: Table) -> None:
-        monthly = mart is tables.MART_REGION_MONTH
-        warehouse.replace(mart, _patched_months(warehouse, star) if monthly else _MARTS[mart](star))
+        rows = _BUILDERS[mart](star, **warehouse.notes_on(mart).get("options", {}))
+        if mart is tables.MART_REGION_MONTH:
+            stored = warehouse.read(mart, may_be_stale=True)
+            kept = stored.where(F.expr("make_date(year, month, 1)").isin(unchanged))
+            rows = kept.union(mart.conform(rows.where(~F.col("sales_month").isin(unchanged))))
+        warehouse.replace(mart, rows)
         freshness.mark_current(warehouse, mart)
 
-    concurrently(warehouse.spark, *(partial(refresh, mart) for mart in stale))
+    def refresh_from_one_pass(group: set[Table], keep_pass: Callable[[], None]) -> None:
+        if len(group) > 1:
+            keep_pass()
+        concurrently(warehouse.spark, *(partial(refresh, mart) for mart in group))
+
+    concurrently(
+        warehouse.spark,
+        partial(refresh_from_one_pass, by_month, partial(star.keep_store_months, unchanged)),
+        partial(refresh_from_one_pass, by_window, star.keep_store_summary),
+    )
     return stale
 
 
 def mart_region_month(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store revenue, transactions and active stores per region and month, over all history."""
-    return _publish_mart(tables.MART_REGION_MONTH, open_star(spark, source), target)
+    return _publish_mart(tables.MART_REGION_MONTH, spark, source, target)
 
 
-def mart_aov_ci(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def mart_aov_ci(
+    spark: SparkSession, source: Source, target: str | None = None, count_idle_days: bool = True
+) -> DataFrame:
     """Store each region's mean order value in the window with its 95% interval, highest first.
 
     A stored table has no order, so ``sort_pos`` gives it. Regions without an order value lead.
+    Without ``count_idle_days`` the standard error is taken over the days with transactions only,
+    and later refreshes of the stored mart keep to that.
     """
-    return _publish_mart(tables.MART_AOV_CI, open_star(spark, source), target)
+    return _publish_mart(tables.MART_AOV_CI, spark, source, target, count_idle_days=count_idle_days)
 
 
 def mart_cohort_revenue(
@@ -125,14 +156,14 @@ def mart_cohort_revenue(
 
     Stores of every age count; those without an opening date form a cohort of their own.
     """
-    return _publish_mart(tables.MART_COHORT_REVENUE, open_star(spark, source), target)
+    return _publish_mart(tables.MART_COHORT_REVENUE, spark, source, target)
 
 
 def mart_revenue_decomposition(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Store each region's window revenue as transactions times average check."""
-    return _publish_mart(tables.MART_REVENUE_DECOMPOSITION, open_star(spark, source), target)
+    return _publish_mart(tables.MART_REVENUE_DECOMPOSITION, spark, source, target)
 
 
 def star_export(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -140,18 +171,17 @@ def star_export(spark: SparkSession, source: Source, target: str | None = None)
 
     The calendar attributes follow from the date, which saves the third join.
     """
-    star = open_star(spark, source)
-    wide = star.with_region(star.with_store(star.store_days)).withColumns(calendar_parts("date_id"))
-    return publish_table(tables.STAR_EXPORT, wide, target)
-
-
-def _patched_months(warehouse: Warehouse, star: Star) -> DataFrame:
-    mart = tables.MART_REGION_MONTH
-    unchanged = freshness.current_months(warehouse, mart)
-    kept = warehouse.read(mart).where(F.expr("make_date(year, month, 1)").isin(unchanged))
-    fresh = region_months(star.store_months().where(~F.col("sales_month").isin(unchanged)))
-    return kept.unionByName(mart.conform(fresh))
+    return _publish_mart(tables.STAR_EXPORT, spark, source, target)
 
 
-def _publish_mart(mart: Table, star: Star, target: str | None) -> DataFrame:
-    return publish_table(mart, _MARTS[mart](star), target)
+def _publish_mart(
+    mart: Table, spark: SparkSession, source: Source, target: str | None, **options: bool
+) -> DataFrame:
+    warehouse = Warehouse(spark, target)
+    warehouse.drop(mart)
+    warehouse.replace(mart, _BUILDERS[mart](open_star(spark, source), **options))
+    warehouse.notes_on(mart)["options"] = options
+    if isinstance(source, str) and source.rstrip("/") == warehouse.folder.path:
+        freshness.mark_current(warehouse, mart)
+    warehouse.publish()
+    return warehouse.read(mart)

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import rules
-from tillhouse.execution import cached
+from tillhouse.execution import scratch_tables
 from tillhouse.operators.delimited import split_typed
 from tillhouse.operators.joins import lookup_join
-from tillhouse.operators.keys import first_per_key
 from tillhouse.sources import inputs
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -92,22 +91,29 @@ def stage_with_parents(warehouse: Warehouse, source: str, export: Export) -> Non
 
 
 def stage_lines(warehouse: Warehouse, export: Export, lines: DataFrame) -> None:
-    """Replace an export's staging table and its refused lines. Its parent is staged already."""
-    checked = export.split(lines)
-    if export.parent:
-        key = export.parent.typed.key
-        parents = warehouse.read(export.parent.staged).select(*key, F.lit(True).alias("known"))
-        checked = lookup_join(checked, parents, key, "line_id", "left").withColumn(
-            "fault", F.expr("coalesce(fault, IF(known, NULL, 'orphan'))")
-        )
-    with cached(checked):
-        accepted = first_per_key(
-            export.staged.conform(checked.where("fault IS NULL")), export.typed.key, "line_id"
-        )
-        warehouse.replace(export.staged, accepted)
-        refused = checked.join(warehouse.read(export.staged), "line_id", "left_anti")
-        status = F.expr("coalesce(fault, 'duplicate')")
-        warehouse.replace(export.refused, refused.withColumn("status", status))
+    """Replace an export's staging table and its refused lines. Its parent is staged already.
+
+    The lines are parsed once and shuffled once, by key. Parents are looked up per distinct value,
+    and only the missing parents and the repeated keys are joined back to the lines.
+    """
+    key = export.typed.key
+    with scratch_tables(warehouse.spark) as store:
+        checked = store(export.split(lines))
+        if export.parent:
+            pointer, parents = list(export.parent.typed.key), warehouse.read(export.parent.staged)
+            missing = store(checked.select(pointer).distinct().join(parents, pointer, "left_anti"))
+            missing = missing.withColumn("orphan", F.lit("orphan"))
+            checked = lookup_join(checked, missing, pointer, "line_id", "left")
+            checked = checked.withColumn("fault", F.coalesce("fault", "orphan"))
+        sound = checked.where("fault IS NULL")
+        first_line = F.min(F.struct(*export.staged.columns)).alias("first")
+        firsts = store(sound.groupBy(*key).agg(first_line, F.count("*").alias("lines")).select("first.*", "lines"))
+        warehouse.replace(export.staged, firsts)
+
+        repeated = firsts.where("lines > 1").selectExpr(*key, "line_id AS first_line")
+        duplicates = lookup_join(sound, repeated, key, "line_id").where("line_id != first_line")
+        refused = checked.where("fault IS NOT NULL").selectExpr(*inputs.LINE_COLUMNS, "fault AS status")
+        warehouse.replace(export.refused, refused.union(duplicates.selectExpr(*inputs.LINE_COLUMNS, "'duplicate'")))
 
 
 def _stage_and_report(warehouse: Warehouse, source: str, export: Export) -> DataFrame:

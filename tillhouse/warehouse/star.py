@@ -4,6 +4,7 @@ It comes from a stored warehouse, where the fact is clean and pruned by month, o
 raw tables, which are then cleaned on the way. The results are the same.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import cached_property
@@ -15,14 +16,14 @@ from tillhouse import rules
 from tillhouse.execution import materialized
 from tillhouse.functions.dates import in_calendar
 from tillhouse.functions.retail import average_check, income_group, store_age
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, probably_in
 from tillhouse.operators.moments import summarize
 from tillhouse.sources.inputs import REGION_COLUMNS, STORE_COLUMNS, ChainTables, read_first_load
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.warehouse.cleaning import cleaned
 from tillhouse.warehouse.dimensions import with_region_names
-from tillhouse.warehouse.facts import as_fact_rows, ensure_first_load
-from tillhouse.warehouse.tables import DIM_REGIONS, DIM_STORES, FACT_SALES
+from tillhouse.warehouse.facts import as_fact_rows, ensure_first_load, read_facts, stored_versions
+from tillhouse.warehouse.tables import DIM_REGIONS, DIM_STORES, FACT_CHANGES, FACT_SALES
 
 
 @dataclass
@@ -32,43 +33,43 @@ class Star:
     ``store_days`` may still hold unknown stores, which :meth:`with_store` drops. Jobs aggregate
     per store before that join wherever they can: the store list grows with the fact, so joining
     the rows themselves would shuffle them. ``latest_days`` has the latest fact date among its own.
+    ``region_count``, at least the number of regions, is the size check behind their broadcasts.
     """
 
     regions: DataFrame
     stores: DataFrame
     store_days: DataFrame
     latest_days: DataFrame
+    region_count: int
     window_days: int = rules.WINDOW_DAYS
 
     @classmethod
     def from_raw(cls, raw: ChainTables, window_days: int = rules.WINDOW_DAYS) -> "Star":
         """Build the star from raw DataFrames of any origin."""
-        clean = cleaned(raw)
+        clean, count = cleaned(raw), raw.regions.count()
         # ``dropna`` reads every figure, so conflicting regions also stop a job that uses none.
-        stores = clean.stores.join(clean.regions.dropna(), "region", "left_semi")
+        valid = clean.regions.dropna().select("region")
+        stores = lookup_join(clean.stores, valid, ["region"], "store_id", lookup_rows=count)
         days = as_fact_rows(clean.store_days).where(in_calendar("date_id"))
         last_days = days.groupBy("store_id").agg(F.max("date_id").alias("date_id"))
-        return cls(clean.regions, stores, days, last_days.join(stores, "store_id"), window_days)
+        return cls(clean.regions, stores, days, last_days.join(stores, "store_id"), count, window_days)
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse, window_days: int = rules.WINDOW_DAYS) -> "Star":
         """Read the star from stored dimensions and the stored fact."""
-        regions, facts = warehouse.read(DIM_REGIONS), warehouse.read(FACT_SALES)
-        stores = with_region_names(warehouse.read(DIM_STORES), regions)
-        last_month = [date.fromisoformat(month) for month in warehouse.partitions(FACT_SALES)[-1:]]
+        regions = warehouse.read(DIM_REGIONS)
+        count = regions.count()
+        months = sorted(warehouse.partitions(FACT_SALES) + warehouse.partitions(FACT_CHANGES))
+        last_month = [date.fromisoformat(month) for month in months[-1:]]
         return cls(
             regions.select(*REGION_COLUMNS),
-            stores.select(*STORE_COLUMNS),
-            facts.drop("update_id", "batch_no"),
-            facts.where(F.col("sales_month").isin(last_month)),
+            with_region_names(warehouse.read(DIM_STORES), regions, count).select(*STORE_COLUMNS),
+            read_facts(warehouse).drop("update_id", "batch_no"),
+            stored_versions(warehouse).where(F.col("sales_month").isin(last_month)),
+            count,
             window_days,
         )
 
-    @cached_property
-    def region_count(self) -> int:
-        """The size check behind every broadcast of regional figures."""
-        return self.regions.count()
-
     @cached_property
     def anchor(self) -> date | None:
         """The latest fact date, or None. As a literal, it lets every window reach the scan."""
@@ -120,6 +121,38 @@ class Star:
         months = self.days(since).groupBy("store_id", "sales_month")
         return self.with_store(months.agg(*_measures()))
 
+    @cached_property
+    def month_totals(self) -> DataFrame:
+        """Each known store's ``total_revenue`` and ``total_transactions`` by ``sales_month``."""
+        return self.store_months()
+
+    @cached_property
+    def last_year_months(self) -> DataFrame:
+        """Each known store's ``store_days`` and ``total_revenue`` by month since a year ago."""
+        return self.store_months(self.year_start)
+
+    def keep_store_months(self, known_months: Sequence[date] = ()) -> None:
+        """Compute both kinds of store-months now, in one pass over the facts.
+
+        The totals may lack the ``known_months``, for a caller that has those already.
+        """
+        in_year = f"FILTER (WHERE date_id >= DATE '{self.year_start}')"
+        month = F.col("sales_month")
+        needed = ~month.isin(list(known_months)) | (month >= self.year_start.replace(day=1))
+        months = (
+            self.store_days.where(needed)
+            .groupBy("store_id", "sales_month")
+            .agg(
+                F.expr("sum(revenue) AS total_revenue"),
+                F.expr("sum(transactions) AS total_transactions"),
+                F.expr(f"count(*) {in_year} AS store_days"),
+                F.expr(f"sum(revenue) {in_year} AS revenue_in_year"),
+            )
+        )
+        self.month_totals = materialized(self.with_store(months).drop("city"))
+        last_year = self.month_totals.where("store_days > 0")
+        self.last_year_months = last_year.withColumn("total_revenue", F.col("revenue_in_year"))
+
     @cached_property
     def store_summary(self) -> DataFrame:
         """One row per known store with facts in the window.
@@ -136,8 +169,21 @@ class Star:
 
     def without(self, store_days: DataFrame) -> "Star":
         """Leave out the given ``store_id`` and ``date_id`` pairs. The anchor stays."""
-        kept = self.store_days.join(store_days, list(FACT_SALES.key), "left_anti")
-        star = replace(self, store_days=kept)
+        return self._with(store_days=self.store_days.join(store_days, list(FACT_SALES.key), "left_anti"))
+
+    def of_stores(self, stores: DataFrame) -> "Star":
+        """Keep only these rows of :attr:`stores`. The anchor stays.
+
+        The days of other stores are dropped at the scan, before their repeats are shuffled.
+        """
+        return self._with(stores=stores, store_days=probably_in(self.store_days, stores, ["store_id"]))
+
+    def of_new_stores(self) -> "Star":
+        """Keep only the stores that opened in the last year."""
+        return self.of_stores(self.stores.where(F.col("opening_date") >= self.year_start))
+
+    def _with(self, **tables: DataFrame) -> "Star":
+        star = replace(self, **tables)
         star.anchor = self.anchor
         return star
 
@@ -152,7 +198,7 @@ def open_star(spark: SparkSession, source: Source) -> Star:
 
 def stored_or_raw(warehouse: Warehouse, source: str) -> Star:
     """The warehouse's star if it has a fact, and otherwise that of the raw tables at ``source``."""
-    if FACT_SALES in warehouse:
+    if FACT_SALES in warehouse or FACT_CHANGES in warehouse:
         return Star.from_warehouse(warehouse)
     return Star.from_raw(read_first_load(warehouse.spark, source))
 
@@ -160,7 +206,7 @@ def stored_or_raw(warehouse: Warehouse, source: str) -> Star:
 def open_stored_star(spark: SparkSession, source: str) -> Star:
     """Open the warehouse at ``source``. Raw tables there are first loaded into a new warehouse."""
     warehouse = Warehouse(spark, source)
-    if FACT_SALES not in warehouse:
+    if FACT_SALES not in warehouse and FACT_CHANGES not in warehouse:
         warehouse = Warehouse(spark)
         ensure_first_load(warehouse, source)
     return Star.from_warehouse(warehouse)

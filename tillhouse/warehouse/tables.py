@@ -6,6 +6,8 @@ With these, merging a delivery twice, or several at once, gives the same tables
 once and in turn.
 """
 
+from dataclasses import replace
+
 from tillhouse.sources.inputs import (
     MEASURE_COLUMNS,
     REGION_COLUMNS,
@@ -67,6 +69,8 @@ FACT_SALES = Table(
     key=["store_id", "date_id"],
     partition_by="sales_month",
 )
+# Delivered versions of facts that a running or stopped load has not yet folded into the fact.
+FACT_CHANGES = replace(FACT_SALES, name="fact_changes")
 
 MART_REGION_MONTH = Table(
     "marts",
@@ -107,6 +111,18 @@ LIVE_AOV_CI = Table(
     },
     key=["region"],
 )
+# Each store's part of the live intervals, so that a delivery recomputes only its own stores.
+LIVE_STORE_WINDOWS = Table(
+    "marts",
+    "live_store_windows",
+    {
+        "store_id": "bigint",
+        "region": "string",
+        "store_days": "bigint",
+        "aov": "struct<n: bigint, mean: double, ss: double>",
+    },
+    key=["store_id"],
+)
 MART_COHORT_REVENUE = Table(
     "marts",
     "mart_cohort_revenue",

@@ -57,9 +57,5 @@ def _table_report(table: Table, rows: DataFrame, parents: dict[str, DataFrame])
             row_rules.append(constraints.max_length(column, rules.MAX_NAME_LENGTH))
         if column in MEASURE_COLUMNS:
             row_rules.append(constraints.non_negative(column))
-    checks = [
-        constraints.check_rows(rows, row_rules),
-        constraints.check_unique(rows, table.key),
-        *(constraints.check_foreign_key(rows, parent, key) for key, parent in parents.items()),
-    ]
-    return reduce(DataFrame.unionByName, checks).select(F.lit(table.name).alias("table_name"), "*")
+    report = constraints.check_table(rows, row_rules, table.key, parents)
+    return report.select(F.lit(table.name).alias("table_name"), "*")
