@@ -64,7 +64,9 @@ def star(spark: SparkSession, chain: str) -> Star:
 @pytest.fixture
 def chain_of(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Write an input folder from the given tables, and from the tiny chain for the others."""
-    return lambda **tables: chains.write_chain(tmp_path_factory.mktemp("in"), **chains.TINY | tables)
+    return lambda **tables: chains.write_chain(
+        tmp_path_factory.mktemp("in"), **chains.TINY | tables
+    )
 
 
 @pytest.fixture

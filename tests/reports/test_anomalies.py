@@ -41,15 +41,19 @@ def test_planted_events_get_their_cause_and_ordinary_days_none(spark, tmp_path):
     assert (found.distorted == found.cause.isin(DISTORTIONS)).all()
 
 
-def test_tests_of_a_new_store_and_moderate_returns_are_distortions_but_new_prices_not(spark, chain_of):
+def test_tests_of_a_new_store_and_moderate_returns_are_distortions_but_new_prices_not(
+    spark, chain_of
+):
     draw, days = random.Random(5), chains.days_until("2024-12-31", 120)
 
     def trade(factor=1.0):
         return 200 * 25 * factor * draw.lognormvariate(0, 0.02), 200
 
     takings = {(store, day): trade() for store in (1, 2, 3) for day in days}
-    takings |= {(3, day): trade(0.75) for day in days[-25:]} | {(4, day): trade() for day in days[-8:]}
-    tests = {(4, day): (0.01, 1) for day in days[-12:-8]} | {(1, day): (0.1, 10) for day in days[40:43]}
+    takings |= {(3, day): trade(0.75) for day in days[-25:]}
+    takings |= {(4, day): trade() for day in days[-8:]}
+    tests = {(4, day): (0.01, 1) for day in days[-12:-8]}
+    tests |= {(1, day): (0.1, 10) for day in days[40:43]}
     returns = {(2, days[60]): trade(0.55)}
     rows = [(*key, *measures) for key, measures in (takings | tests | returns).items()]
 
@@ -67,12 +71,15 @@ def test_precision_and_recall_on_events_of_random_size(spark, chain_of):
         traffic, check, noise = draw.uniform(60, 600), draw.uniform(12, 50), draw.uniform(0.02, 0.1)
         repriced_on, price = draw.choice(days), draw.choice([1, 1, draw.uniform(0.8, 1.25)])
         for day in days[-draw.choice([12, 250, 250]) :]:
-            rush = (1.4 if day.weekday() > 4 else 1) * (draw.uniform(2, 4) if draw.random() < 0.01 else 1)
-            count = round(traffic * rush * draw.lognormvariate(0, 0.15))
-            revenue = count * check * (price if day >= repriced_on else 1) * draw.lognormvariate(0, noise)
+            weekend = 1.4 if day.weekday() > 4 else 1
+            promotion = draw.uniform(2, 4) if draw.random() < 0.01 else 1
+            count = round(traffic * weekend * promotion * draw.lognormvariate(0, 0.15))
+            level = check * price if day >= repriced_on else check
+            revenue = count * level * draw.lognormvariate(0, noise)
             if draw.random() < 0.03:
                 tries = draw.randint(1, 40)
-                returns, test = (revenue * draw.uniform(-0.2, 0.7), count), (tries * draw.uniform(0.01, 1), tries)
+                returns = (revenue * draw.uniform(-0.2, 0.7), count)
+                test = (tries * draw.uniform(0.01, 1), tries)
                 revenue, count = draw.choice([returns, test, (10 * revenue, count)])
                 planted.add((store, day))
             rows.append((store, day, revenue, count))

@@ -40,13 +40,27 @@ def test_like_for_like_pairs_weekdays_and_ignores_openings_and_closed_days(spark
         (3, "2023-12-01", 50, 1),
         (4, "2024-12-01", 50, 1),
     ]
-    expected = [("Alpha", 300, 200, 0.5, 1, 0.1), ("Beta", 0, 50, -1, 0, None), ("Gamma", 50, 0, None, 0, None)]
+    expected = [
+        ("Alpha", 300, 200, 0.5, 1, 0.1),
+        ("Beta", 0, 50, -1, 0, None),
+        ("Gamma", 50, 0, None, 0, None),
+    ]
     assert_rows(regions.like_for_like_growth(spark, chain_of(raw_store_days=days)), expected)
 
 
 def test_board_tells_change_from_noise_only_between_adjacent_quarters(spark, chain_of):
-    revenues = {"2023-07": [9, 11], "2023-12": [19, 21], "2024-01": [18, 20], "2024-04": [5], "2024-10": [1, 3]}
-    days = [(3, f"{month}-0{n}", each, 0) for month in revenues for n, each in enumerate(revenues[month], 1)]
+    revenues = {
+        "2023-07": [9, 11],
+        "2023-12": [19, 21],
+        "2024-01": [18, 20],
+        "2024-04": [5],
+        "2024-10": [1, 3],
+    }
+    days = [
+        (3, f"{month}-0{n}", each, 0)
+        for month in revenues
+        for n, each in enumerate(revenues[month], 1)
+    ]
     report = board_report(spark, chain_of(raw_store_days=days))
     expected = [
         ("2023-07-01", 2, 10, 1, 8.04, 11.96, None, None),

@@ -13,7 +13,9 @@ def december(*measures_by_store: list[tuple]) -> list[tuple]:
 
 
 def test_interval_counts_idle_days_and_the_share_below_does_not(spark, chain_of):
-    days = december([(10, 1), (30, 1), (10, 1), (5, 0)], [(30, 1), (20, 1), *[(0, 0)] * 10], [(1, 1)])
+    days = december(
+        [(10, 1), (30, 1), (10, 1), (5, 0)], [(30, 1), (20, 1), *[(0, 0)] * 10], [(1, 1)]
+    )
     result = stores.stores_below_ci(spark, chain_of(raw_store_days=days))
     assert_rows(result, [])
     days += [(2, f"2024-11-{day:02}", 0, 0) for day in range(1, 21)]
@@ -22,11 +24,22 @@ def test_interval_counts_idle_days_and_the_share_below_does_not(spark, chain_of)
 
 
 def test_month_without_order_value_ends_a_run_and_the_latest_longest_run_counts(spark, chain_of):
-    months = ["2023-07", "2023-08", "2023-09", "2023-10", "2023-11", "2023-12", "2024-01", "2024-03"]
+    months = [
+        "2023-07",
+        "2023-08",
+        "2023-09",
+        "2023-10",
+        "2023-11",
+        "2023-12",
+        "2024-01",
+        "2024-03",
+    ]
     days = [(2, f"{month}-0{day}", 100, 1) for month in months for day in range(1, 6)]
     days += [(1, f"{month}-01", 10, int(month != "2023-10")) for month in months]
     source = chain_of(raw_store_days=days)
-    assert_rows(stores.persistent_underperformers(spark, source), [(1, "Alpha", 7, 3, "2023-11-01")])
+    assert_rows(
+        stores.persistent_underperformers(spark, source), [(1, "Alpha", 7, 3, "2023-11-01")]
+    )
     assert_rows(stores.persistent_underperformers(spark, source, months=4), [])
 
 
@@ -45,14 +58,20 @@ def test_drag_lists_only_stores_strictly_below_and_breaks_ties_by_id(spark, chai
         raw_stores=[(n, "", "Alpha" if n < 6 else "Beta", None) for n in range(1, 7)],
         raw_store_days=december([(10, 1)], [(10, 1)], [(0, 0)], [(20, 1)], [(60, 1)], [(1, 1)]),
     )
-    expected = [("Alpha", 1, 3, 0, 20, 25, 5), ("Alpha", 2, 1, 10, 20, 22.5, 2.5), ("Alpha", 3, 2, 10, 20, 22.5, 2.5)]
+    expected = [
+        ("Alpha", 1, 3, 0, 20, 25, 5),
+        ("Alpha", 2, 1, 10, 20, 22.5, 2.5),
+        ("Alpha", 3, 2, 10, 20, 22.5, 2.5),
+    ]
     assert_rows(stores.store_drag_on_region(spark, source), expected)
     assert_rows(stores.store_drag_on_region(spark, source, k=2), expected[:2])
 
 
 def test_outliers_are_strictly_outside_their_own_stores_fences(spark, chain_of):
     on_fence, beyond = ([(value, 1) for value in (10, 20, 30, 40, last)] for last in (70, 70.01))
-    result = aov_ci_without_outliers(spark, chain_of(raw_store_days=december(on_fence, [], beyond, [(7, 1)])))
+    result = aov_ci_without_outliers(
+        spark, chain_of(raw_store_days=december(on_fence, [], beyond, [(7, 1)]))
+    )
     wide, narrow = 1.96 * (530 / 5) ** 0.5, 1.96 * (500 / 3 / 4) ** 0.5
     expected = [
         ("Alpha", 0, 5, 34, 34, 34 - wide, 34 + wide),

@@ -95,7 +95,9 @@ def test_small_batch_that_touches_every_month_does_not_shuffle_the_history(spark
     assert rows_of(unseen, "store_id") == [(0,)] * 12
 
 
-def test_patched_marts_equal_recomputed_ones_and_the_others_are_refreshed(spark, chain_of, tmp_path):
+def test_patched_marts_equal_recomputed_ones_and_the_others_are_refreshed(
+    spark, chain_of, tmp_path
+):
     source, target = chain_of(), str(tmp_path)
     upserts.stream_region_month(spark, source, target)
     marts.mart_aov_ci(spark, target, target)

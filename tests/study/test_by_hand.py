@@ -21,7 +21,11 @@ def test_window_has_91_dates_and_a_dropped_row_does_not_move_it(spark, tiny_chai
 
 
 def test_store_is_new_up_to_exactly_a_year_before_the_anchor(spark, chain_of):
-    stores = [(1, "", "Alpha", "2023-12-31"), (2, "", "Alpha", "2023-12-30"), (4, "", "Gamma", None)]
+    stores = [
+        (1, "", "Alpha", "2023-12-31"),
+        (2, "", "Alpha", "2023-12-30"),
+        (4, "", "Gamma", None),
+    ]
     expected = [
         (1, "2024-10-02", 600, 45000, "new", "Alpha"),
         (1, "2024-12-31", 100, 45000, "new", "Alpha"),
@@ -33,7 +37,10 @@ def test_store_is_new_up_to_exactly_a_year_before_the_anchor(spark, chain_of):
 
 
 def test_factor_fit_measures_from_the_first_region(spark, tiny_chain, chain_of):
-    expected = [("Alpha", 3, 20, 100, None, None), ("Beta", 1, 10, None, -10, sqrt(100 * (1 + 1 / 3)))]
+    expected = [
+        ("Alpha", 3, 20, 100, None, None),
+        ("Beta", 1, 10, None, -10, sqrt(100 * (1 + 1 / 3))),
+    ]
     assert_rows(differences.aov_oneway_fit(spark, tiny_chain), expected)
     single_days = chain_of(raw_store_days=[(1, "2024-01-01", 5, 1), (3, "2024-01-01", 7, 1)])
     expected = [("Alpha", 1, 5, None, None, None), ("Beta", 1, 7, None, 2, None)]
@@ -44,7 +51,11 @@ def test_factor_fit_measures_from_the_first_region(spark, tiny_chain, chain_of):
 def markets(chain_of):
     """Traffic has the z-scores -a, 0, a and the check -a, a, 0, where a is the root of 1.5."""
     profiles = {1: (10, 10), 3: (20, 30), 4: (30, 20)}
-    return chain_of(raw_store_days=[(store, "2024-01-01", n * check, n) for store, (n, check) in profiles.items()])
+    return chain_of(
+        raw_store_days=[
+            (store, "2024-01-01", n * check, n) for store, (n, check) in profiles.items()
+        ]
+    )
 
 
 def test_contrast_of_zero_is_volume_driven(spark, markets):
@@ -60,7 +71,9 @@ def test_few_regions_give_short_overlapping_extremes(spark, markets):
     half = sqrt(0.75)
     rising = [("Gamma", half, -half), ("Alpha", -2 * half, 0), ("Beta", half, half)]
     sides = {"bottom": rising, "top": rising[::-1]}
-    expected = [(side, place, *row, True) for side in sides for place, row in enumerate(sides[side], 1)]
+    expected = [
+        (side, place, *row, True) for side in sides for place, row in enumerate(sides[side], 1)
+    ]
     assert_rows(demand.pca_extremes(spark, markets), expected)
 
 

@@ -71,10 +71,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_rows(result: DataFrame, expected: Sequence[tuple]) -> None:
-    """Compare all ``rows_of`` a result with rows written by hand; numbers may differ by rounding."""
+    """Compare all ``rows_of`` a result with rows written by hand, allowing for rounding."""
 
     def rounded(value):
-        return pytest.approx(float(value), 1e-9, 1e-9) if isinstance(value, float | Decimal) else value
+        inexact = isinstance(value, float | Decimal)
+        return pytest.approx(float(value), 1e-9, 1e-9) if inexact else value
 
     assert [tuple(map(rounded, row)) for row in rows_of(result)] == list(expected)
 

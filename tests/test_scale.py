@@ -90,12 +90,13 @@ def test_hot_store_day_and_hot_region_are_spread_over_the_tasks(spark):
 
 
 @pytest.mark.usefixtures("too_large_to_broadcast")
-def test_stores_of_a_hot_region_are_salted_wherever_they_meet_the_regions(spark, odd_chain, tmp_path, plan_of):
+def test_stores_of_a_hot_region_are_salted_wherever_they_meet_the_regions(
+    spark, odd_chain, tmp_path, plan_of
+):
     fact_load(spark, odd_chain, str(tmp_path))
     raw, warehouse = open_star(spark, odd_chain), Warehouse(spark, str(tmp_path))
-    merged = dimensions.merged_stores(
-        warehouse.read(DIM_STORES), dimensions.as_first_load(raw.stores), warehouse.read("dim_regions")
-    )
+    stored = warehouse.read(DIM_STORES), warehouse.read("dim_regions")
+    merged = dimensions.merged_stores(stored[0], dimensions.as_first_load(raw.stores), stored[1])
     for stores in (raw.stores, Star.from_warehouse(warehouse).stores):
         assert "_salt" in plan_of(stores)
     assert len(re.findall(r"Left keys.*_salt", plan_of(merged))) == 2

@@ -25,8 +25,17 @@ def test_repeats_are_told_from_versions_and_null_keys_left_out(spark, chain_of):
 
 def test_orphans_are_filtered_or_unknown_and_a_row_may_count_twice(spark, chain_of):
     source = chain_of(
-        raw_stores=[(1, "", " Void", None), (2, "", "alpha", None), (2, "", "alpha", None), (3, "", None, None)],
-        raw_store_days=[(1, "2030-12-31", 1, 1), (3, "2015-01-01", None, 1), *[(9, "2031-01-01", 1, 1)] * 2],
+        raw_stores=[
+            (1, "", " Void", None),
+            (2, "", "alpha", None),
+            (2, "", "alpha", None),
+            (3, "", None, None),
+        ],
+        raw_store_days=[
+            (1, "2030-12-31", 1, 1),
+            (3, "2015-01-01", None, 1),
+            *[(9, "2031-01-01", 1, 1)] * 2,
+        ],
     )
     expected = [
         ("sale_date", "2031-01-01", "unknown", 2),
@@ -69,9 +78,20 @@ def test_outcomes_add_up_to_the_raw_table_and_loaded_is_the_fact(spark, odd_chai
 
 
 def test_gaps_of_silent_late_and_undated_stores_but_not_of_wrong_clocks(spark, chain_of):
-    openings = {1: "2010-01-01", 2: "2024-12-05", 3: "2024-12-01", 4: None, 5: "2025-03-01", 6: "2024-12-30"}
+    openings = {
+        1: "2010-01-01",
+        2: "2024-12-05",
+        3: "2024-12-01",
+        4: None,
+        5: "2025-03-01",
+        6: "2024-12-30",
+    }
     december = days_until("2024-12-31", 31)
-    reported = {1: ["2016-05-05", *december[:4], *december[6:]], 2: [december[0], *december[20:]], 4: december[3:28]}
+    reported = {
+        1: ["2016-05-05", *december[:4], *december[6:]],
+        2: [december[0], *december[20:]],
+        4: december[3:28],
+    }
     source = chain_of(
         raw_stores=[(store, "", "Beta", opened) for store, opened in openings.items()],
         raw_store_days=[(store, day, 0, 0) for store, days in reported.items() for day in days],
@@ -99,7 +119,9 @@ def test_each_update_is_judged_against_the_fact_just_before_its_batch(spark, cha
         (8, 3, NOON, None, None, 5, 1),
     ]
     expected = [(1, 5, 2, 1, 1, 1, 0, 25), (2, 2, 0, 0, 0, 1, 1, -20), (3, 1, 1, 0, 0, 0, 0, 0)]
-    assert_rows(delivery_audits.fact_upsert_audit(spark, chain_of(store_day_updates=updates)), expected)
+    assert_rows(
+        delivery_audits.fact_upsert_audit(spark, chain_of(store_day_updates=updates)), expected
+    )
 
 
 def test_fates_of_updates_add_up_to_those_received(spark, odd_chain):

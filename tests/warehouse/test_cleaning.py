@@ -25,7 +25,10 @@ def test_stores_lose_outer_spaces_only_and_cleaning_again_changes_nothing(spark,
 
 def test_takings_keep_zeros_strangers_and_any_year_and_are_never_summed(spark, chain_of):
     kept = [(1, "1970-01-01", 5, 1), (1, "2024-01-01", 0, 0), (99, "2099-01-01", 0, 3)]
-    dropped = [(1, f"2024-02-0{n}", *bad) for n, bad in enumerate([(None, 1), (1, None), (-0.01, 1), (1, -1)], 1)]
+    dropped = [
+        (1, f"2024-02-0{n}", *bad)
+        for n, bad in enumerate([(None, 1), (1, None), (-0.01, 1), (1, -1)], 1)
+    ]
     clean = cleaning.clean_store_days(spark, chain_of(raw_store_days=kept + dropped + kept[::-1]))
     assert_rows(clean, kept)
     assert_rows(cleaning.cleaned_store_days(clean), kept)

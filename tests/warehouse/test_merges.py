@@ -8,11 +8,21 @@ import pytest
 
 from tests.support import chains
 from tests.support.chains import NOON
-from tests.support.compare import assert_rows, assert_same_table, by, rows_of, run_sql, settings, shuffled_rows
+from tests.support.compare import (
+    assert_rows,
+    assert_same_table,
+    by,
+    rows_of,
+    settings,
+    shuffled_rows,
+)
 from tests.support.failures import stopped_at_publish
 from tillhouse.errors import StaleTableWarning
-from tillhouse.plain_sql import plain_sql
-from tillhouse.plans.incremental import pending_batches, warehouse_incremental_load, warehouse_refresh
+from tillhouse.plans.incremental import (
+    pending_batches,
+    warehouse_incremental_load,
+    warehouse_refresh,
+)
 from tillhouse.plans.rebuild import control_totals, warehouse_rebuild
 from tillhouse.reports.regions import kpi_totals
 from tillhouse.sources.inputs import STORE_DAY_UPDATES, read_input
@@ -30,10 +40,14 @@ def assert_marts_agree_with_the_fact(spark, target):
 
 
 @pytest.mark.usefixtures("too_large_to_broadcast")
-def test_batches_write_only_their_rows_and_a_run_compacts_each_month_once(spark, odd_chain, tmp_path):
+def test_batches_write_only_their_rows_and_a_run_compacts_each_month_once(
+    spark, odd_chain, tmp_path
+):
     with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
         warehouse_incremental_load(spark, odd_chain, str(tmp_path))
-    appended = sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("fact/fact_changes/**/*.parquet"))
+    appended = sum(
+        pq.read_metadata(file).num_rows for file in tmp_path.glob("fact/fact_changes/**/*.parquet")
+    )
     assert 0 < appended < len(chains.odd_tables()["store_day_updates"])
     writes = Counter(folder.name for folder in tmp_path.glob("fact/fact_sales/*/sales_month=*"))
     assert set(writes.values()) == {1, 2}
@@ -55,7 +69,8 @@ def test_reading_uncompacted_facts_shuffles_only_the_changed_ones(spark, sample_
 
 
 def test_late_rows_of_a_loaded_batch_are_applied(spark, chain_of, tmp_path):
-    on_time, unknown_store = (1, 2, NOON, 1, "2025-01-01", 10, 1), (2, 3, NOON, 6, "2025-01-01", 5, 1)
+    on_time = (1, 2, NOON, 1, "2025-01-01", 10, 1)
+    unknown_store = (2, 3, NOON, 6, "2025-01-01", 5, 1)
     source, target = chain_of(store_day_updates=[on_time, unknown_store]), str(tmp_path)
 
     def january():
@@ -90,7 +105,8 @@ def test_reload_picks_up_new_and_changed_raw_stores(spark, tiny_chain, chain_of,
 
 
 def test_no_stale_table_is_read_unnoticed(spark, chain_of, tmp_path):
-    source, target = chain_of(store_day_updates=[(1, 1, NOON, 1, "2024-12-31", 9000, 10)]), str(tmp_path)
+    source = chain_of(store_day_updates=[(1, 1, NOON, 1, "2024-12-31", 9000, 10)])
+    target = str(tmp_path)
     warehouse_rebuild(spark, source, target)
     marts.star_export(spark, target, target)
     with stopped_at_publish(lambda _: True, after=True):

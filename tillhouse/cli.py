@@ -4,12 +4,13 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.catalog import JOBS, SECTIONS, Job
+from tillhouse.catalog import SECTIONS, Job
 from tillhouse.errors import DataError
 from tillhouse.session import start_session
 from tillhouse.sources.warehouse import Warehouse
@@ -24,9 +25,11 @@ _CSV_OPTIONS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None, sections: Mapping[str, Sequence[Job]] = SECTIONS
+) -> int:
     """Run one command. The exit status is 1 if the data made a job stop."""
-    options = _parser().parse_args(arguments)
+    options = _parser(sections).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
@@ -37,14 +40,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(sections: Mapping[str, Sequence[Job]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Retail analytics on Spark.")
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
+    commands.add_parser("list", help="list the jobs").set_defaults(
+        command=_list_jobs, sections=sections
+    )
 
     jobs = commands.add_parser("run", help="run a job").add_subparsers(required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        _add_job_options(jobs.add_parser(name, description=inspect.getdoc(job)), job)
+    for job in chain(*sections.values()):
+        _add_job_options(jobs.add_parser(job.__name__, description=inspect.getdoc(job)), job)
 
     query = commands.add_parser("sql", help="query the tables of a warehouse")
     query.add_argument("warehouse")
@@ -86,8 +91,8 @@ def _keyword_defaults(job: Job) -> dict:
     return {each.name: each.default for each in parameters if each.default is not each.empty}
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
-    for section, jobs in SECTIONS.items():
+def _list_jobs(options: argparse.Namespace) -> None:
+    for section, jobs in options.sections.items():
         print(f"\n{section}")
         for job in jobs:
             print(f"  {job.__name__:31} {inspect.getdoc(job).splitlines()[0]}")

@@ -80,9 +80,12 @@ def _starting_centres(points: DataFrame, k: int, seed: int) -> Centres:
             )
         else:
             candidates = points.selectExpr("*", f"explode(sequence(0, {_RESTARTS - 1})) AS restart")
-        uniform = f"(shiftrightunsigned(xxhash64({seed}, restart, {number}, CAST(_point AS array<float>)), 11) + 1) / pow(2, 53)"
+        # Hashing single precision keeps the draws when a point differs in its last bits.
+        hashed = f"xxhash64({seed}, restart, {number}, CAST(_point AS array<float>))"
+        uniform = f"(shiftrightunsigned({hashed}, 11) + 1) / pow(2, 53)"
         first = F.expr(f"min(struct(-ln({uniform}) / weight, _point))._point")
-        for restart, point in candidates.where("weight > 0").groupBy("restart").agg(first).collect():
+        drawn = candidates.where("weight > 0").groupBy("restart").agg(first)
+        for restart, point in drawn.collect():
             starts[restart] = np.array([*starts.get(restart, []), point])
     return dict(sorted(starts.items()))
 
@@ -120,7 +123,9 @@ def _settle(points: DataFrame, centres: Centres) -> list[tuple[float, np.ndarray
     raise FitError(f"The clusters did not settle in {_MAX_STEPS} steps.")
 
 
-def _for_each_restart(points: DataFrame, centres: Centres, previous: Centres | None = None) -> DataFrame:
+def _for_each_restart(
+    points: DataFrame, centres: Centres, previous: Centres | None = None
+) -> DataFrame:
     """Repeat each point for every ``restart``, with its ``centres`` and ``previous`` centres."""
     restarts = ", ".join(
         f"({restart}, {_literal(own)}, {_literal((previous or centres)[restart])})"
@@ -136,7 +141,9 @@ def _literal(centres: np.ndarray) -> str:
 def _distances(centres: str, shape: tuple[int, int]) -> str:
     """SQL for the squared distances from ``_point`` to each of the centres."""
     sums = (
-        " + ".join(f"pow(_point[{axis}] - {centres}[{centre}][{axis}], 2)" for axis in range(shape[1]))
+        " + ".join(
+            f"pow(_point[{axis}] - {centres}[{centre}][{axis}], 2)" for axis in range(shape[1])
+        )
         for centre in range(shape[0])
     )
     return f"array({', '.join(sums)})"

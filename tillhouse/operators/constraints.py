@@ -54,7 +54,9 @@ def check_table(
     first = F.col("_keyed") > 0
     if set(parents) - set(key):
         first &= F.row_number().over(Window.partitionBy(*key).orderBy(*parents)) == 1
-    groups = totals(groups.withColumn("_first", first), list(parents), F.count_if("_first").alias("_keys"))
+    groups = totals(
+        groups.withColumn("_first", first), list(parents), F.count_if("_first").alias("_keys")
+    )
     violations["unique", ",".join(key)] = F.sum("_keyed") - F.sum("_keys")
 
     for column, parent in parents.items():

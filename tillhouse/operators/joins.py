@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
@@ -25,7 +25,7 @@ def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
-    spread_by: str,
+    spread_by: Column | str,
     how: str = "inner",
     lookup_rows: int | None = None,
 ) -> DataFrame:
@@ -40,7 +40,11 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
 ) -> DataFrame:
     """Join by one shuffle, dealing each hot key of ``rows`` over as many tasks as its share needs.
 
@@ -54,9 +58,9 @@ def salted_join(
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
     by_key = F.expr(f"map({', '.join(f'{hot}L, {n}' for hot, n in salts.items())})")
     width = F.when(key.isin(list(salts)), by_key[key]).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), width))
+    salt = F.when(key.isin(list(salts)), F.pmod(F.hash(spread_by), by_key[key])).otherwise(0)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1)))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return rows.withColumn("_salt", salt).join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def probably_in(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

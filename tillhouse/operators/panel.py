@@ -27,8 +27,8 @@ def level_effects(panel: DataFrame, units: int, block_units: int = BLOCK_UNITS)
 
     ``panel`` has the string ``grp``, ``unit``, ``period``, ``level`` and ``y``. Periods and levels
     are numbers from 0, some thousands at most; a null level is the baseline. ``units`` is roughly
-    how many units there are. Returns ``grp``, ``level`` and its ``effect``, which is null if equally
-    good fits disagree on it.
+    how many units there are. Returns ``grp``, ``level`` and its ``effect``, which is null if
+    equally good fits disagree on it.
     """
     ship_library(panel.sparkSession)
     block = F.pmod(F.xxhash64("unit"), F.lit(max(math.ceil(units / block_units), 1)))
@@ -75,17 +75,22 @@ def _centred_products(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(cells).assign(grp=block["grp"].iloc[0])
 
 
-def _solve(first: np.ndarray, second: np.ndarray, product: np.ndarray) -> list[tuple[int, float | None]]:
+def _solve(
+    first: np.ndarray, second: np.ndarray, product: np.ndarray
+) -> list[tuple[int, float | None]]:
     """Solve normal equations of any rank. An effect is fixed if no null vector involves it."""
     with_response = second == _RESPONSE
     order = np.argsort(first[with_response])
     terms, right_side = first[with_response][order], product[with_response][order]
     matrix = np.zeros((len(terms), len(terms)))
-    matrix[*(np.searchsorted(terms, side[~with_response]) for side in (first, second))] = product[~with_response]
+    row, column = (np.searchsorted(terms, side[~with_response]) for side in (first, second))
+    matrix[row, column] = product[~with_response]
 
     scale = np.sqrt(np.maximum(matrix.diagonal(), 1))
     values, vectors = np.linalg.eigh(matrix / scale / scale[:, None], "U")
     free = values < 1e-11
     effects = vectors[:, ~free] @ (right_side / scale @ vectors[:, ~free] / values[~free]) / scale
     fixed = np.linalg.norm(vectors[:, free], axis=1) < 1e-6
-    return [(int(-2 - terms[n]), effects[n] if fixed[n] else None) for n in np.flatnonzero(terms < 0)]
+    return [
+        (int(-2 - terms[n]), effects[n] if fixed[n] else None) for n in np.flatnonzero(terms < 0)
+    ]

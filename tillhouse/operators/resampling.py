@@ -49,7 +49,9 @@ def cluster_bootstrap(
         draws, random = _share_of_block(plan, np.full(replicates, plan["units"]), _with_replacement)
         values = block[["n", "total"]].to_numpy(float)
         sums = np.array([values[random.integers(len(block), size=n)].sum(axis=0) for n in draws])
-        return pd.DataFrame(sums, columns=["n", "total"]).assign(grp=plan["grp"], replicate=range(replicates))
+        return pd.DataFrame(sums, columns=["n", "total"]).assign(
+            grp=plan["grp"], replicate=range(replicates)
+        )
 
     observed = units.where(f"{summary}.n > 0")
     units = materialized(observed.selectExpr(f"`{group}` grp", f"`{unit}` unit", f"{summary} s"))
@@ -90,10 +92,17 @@ def permutation_anova(
 
     def shuffle(block: pd.DataFrame, plan: pd.Series) -> pd.DataFrame:
         sizes = plan["label_sizes"]
-        shares, random = _share_of_block(plan, np.tile(sizes, (replicates, 1)), _without_replacement)
+        shares, random = _share_of_block(
+            plan, np.tile(sizes, (replicates, 1)), _without_replacement
+        )
         values, labels = block["value"].to_numpy() - plan["centre"], np.arange(len(sizes))
-        sums = [np.bincount(labels.repeat(share), random.permutation(values), len(sizes)) for share in shares]
-        return pd.DataFrame({"grp": plan["grp"], "label": labels, "n": sizes, "sums": list(np.transpose(sums))})
+        sums = [
+            np.bincount(labels.repeat(share), random.permutation(values), len(sizes))
+            for share in shares
+        ]
+        return pd.DataFrame(
+            {"grp": plan["grp"], "label": labels, "n": sizes, "sums": list(np.transpose(sums))}
+        )
 
     units = materialized(
         units.dropna(subset=[value]).selectExpr(
@@ -112,7 +121,9 @@ def permutation_anova(
     schema = f"{_field(units, 'grp')}, label int, n bigint, sums array<double>"
     # The total variation is the same in every arrangement, so F rises with the part between labels.
     shuffled = (
-        _by_block(units.drop("label"), groups.where("f IS NOT NULL"), shuffle, schema, block_units, seed)
+        _by_block(
+            units.drop("label"), groups.where("f IS NOT NULL"), shuffle, schema, block_units, seed
+        )
         .selectExpr("grp", "label", "n", "posexplode(sums) AS (replicate, total)")
         .groupBy("grp", "replicate", "label", "n")
         .agg(F.expr("pow(sum(total), 2) / n AS part"))
@@ -165,7 +176,9 @@ def _by_block(
     return (
         dealt.groupBy("grp", "block")
         .cogroup(plans.toDF(*plans.columns).groupBy("grp", "block"))
-        .applyInPandas(lambda block, plan: resample(block.sort_values("unit"), plan.iloc[0]), schema)
+        .applyInPandas(
+            lambda block, plan: resample(block.sort_values("unit"), plan.iloc[0]), schema
+        )
     )
 
 
@@ -179,18 +192,24 @@ def _share_of_block(
         if end - first == 1:
             return counts, random
         middle = (first + end) // 2
-        lower = halve(random, counts, sum(plan["sizes"][first:middle]), sum(plan["sizes"][middle:end]))
+        lower = halve(
+            random, counts, sum(plan["sizes"][first:middle]), sum(plan["sizes"][middle:end])
+        )
         if plan["position"] < middle:
             counts, end = lower, middle
         else:
             counts, first = counts - lower, middle
 
 
-def _with_replacement(random: np.random.Generator, draws: np.ndarray, lower: int, upper: int) -> np.ndarray:
+def _with_replacement(
+    random: np.random.Generator, draws: np.ndarray, lower: int, upper: int
+) -> np.ndarray:
     return random.binomial(draws, lower / (lower + upper))
 
 
-def _without_replacement(random: np.random.Generator, labels: np.ndarray, lower: int, _: int) -> np.ndarray:
+def _without_replacement(
+    random: np.random.Generator, labels: np.ndarray, lower: int, _: int
+) -> np.ndarray:
     return np.array([random.multivariate_hypergeometric(counts, lower) for counts in labels])
 
 

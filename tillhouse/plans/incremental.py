@@ -125,4 +125,5 @@ def _marts_by_region(warehouse: Warehouse) -> DataFrame:
         intervals.select("region", "avg_check", "std_error"),
         decomposition.selectExpr("region", "region_group", "total_revenue AS window_revenue"),
     ]
-    return reduce(lambda rows, part: rows.join(part, "region", "left"), parts).fillna({"cohort_rows": 0})
+    regions = reduce(lambda rows, part: rows.join(part, "region", "left"), parts)
+    return regions.fillna({"cohort_rows": 0})

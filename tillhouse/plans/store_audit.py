@@ -31,7 +31,9 @@ def store_audit_run(spark: SparkSession, source: str, target: str | None = None)
     star = open_stored_star(spark, source)
     star.keep_store_summary()
     results = Warehouse(spark, target)
-    results.replace_results("audit", {each.__name__: partial(each, spark, star) for each in _ANALYSES})
+    results.replace_results(
+        "audit", {each.__name__: partial(each, spark, star) for each in _ANALYSES}
+    )
     results.replace_results("audit", {_AUDIT_LIST: partial(_audit_list, results, star)})
     results.publish()
     return results.read(_AUDIT_LIST)
@@ -44,7 +46,9 @@ def _audit_list(results: Warehouse, star: Star) -> DataFrame:
         "store_id", f"{cents} / region_days / 100 AS shortfall"
     )
     runs = results.read("persistent_underperformers").select("store_id", "run_months")
-    effects = results.read("store_gap_attribution").select("store_id", "traffic_effect", "check_effect")
+    effects = results.read("store_gap_attribution").select(
+        "store_id", "traffic_effect", "check_effect"
+    )
     listed = (
         star.with_region(results.read("stores_below_ci"))
         .where(F.col("avg_income") >= rules.RICH_INCOME)

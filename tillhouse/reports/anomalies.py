@@ -62,7 +62,8 @@ def unusual_days(star: Star, store_days: DataFrame) -> DataFrame:
 
     ``distorted`` is true for these. The real changes are ``closed``, ``traffic_surge``,
     ``traffic_slump``, ``large_purchases`` and ``check_shift``, a new level that the days around it
-    share. ``check_ratio`` and ``traffic_ratio`` compare the day with the store's median trading day.
+    share. ``check_ratio`` and ``traffic_ratio`` compare the day with the store's median trading
+    day.
     """
     ratios = {
         "check_ratio": F.expr("aov / exp(usual_check)"),
@@ -74,7 +75,7 @@ def unusual_days(star: Star, store_days: DataFrame) -> DataFrame:
         "odd_check": F.expr(f"abs(ln_check - usual_check) > check_reach * {few_purchases}"),
         "odd_traffic": F.expr("abs(ln_traffic - usual_traffic) > traffic_reach"),
     }
-    sharing = "size(filter(nearby, other -> abs(other - ln_check) < abs(ln_check - usual_check) / 2))"
+    sharing = "size(filter(nearby, day -> abs(day - ln_check) < abs(ln_check - usual_check) / 2))"
     cause = f"""CASE
         WHEN revenue < 0 OR transactions < 0 THEN 'returns'
         WHEN transactions = 0 THEN IF(revenue = 0, 'closed', 'entry_error')
@@ -84,8 +85,8 @@ def unusual_days(star: Star, store_days: DataFrame) -> DataFrame:
         WHEN odd_check AND {sharing} >= {_LASTING_DAYS} THEN 'check_shift'
         WHEN odd_check AND check_ratio > {_IMPOSSIBLE_CHECK} THEN 'entry_error'
         WHEN odd_check AND check_ratio > 1 THEN 'large_purchases'
-        WHEN odd_traffic AND traffic_ratio > 1
-            THEN IF(odd_check AND check_ratio < 1 / sqrt(traffic_ratio), 'entry_error', 'traffic_surge')
+        WHEN odd_traffic AND traffic_ratio > 1 THEN
+            IF(odd_check AND check_ratio < 1 / sqrt(traffic_ratio), 'entry_error', 'traffic_surge')
         WHEN odd_check THEN 'returns'
         WHEN odd_traffic THEN 'traffic_slump' END AS cause"""
     return (

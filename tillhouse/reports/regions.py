@@ -109,7 +109,8 @@ def like_for_like_growth(spark: SparkSession, source: Source) -> DataFrame:
     before = f"date_id <= DATE '{end_before}' AND sales_month <= DATE '{end_before}'"
     # One scan reads both periods, and each earlier day is moved onto the day it is compared with.
     roles = f"""stack(2, {now}, date_id, revenue, NULL,
-        {before}, date_id + {_TRADING_YEAR_DAYS}, NULL, revenue) AS (counts, day, revenue, earlier)"""
+        {before}, date_id + {_TRADING_YEAR_DAYS}, NULL, revenue)
+        AS (counts, day, revenue, earlier)"""
     comparable = "FILTER (WHERE revenue > 0 AND earlier > 0)"
     stores = (
         star.days(since=start - year)

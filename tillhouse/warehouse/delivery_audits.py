@@ -70,7 +70,9 @@ def mart_restatement(spark: SparkSession, source: str) -> DataFrame:
     star = Star.from_raw(inputs.read_first_load(spark, source))
     deliveries = inputs.read_deliveries(spark, source)
     final_stores = materialized(_stores_after(star, deliveries))
-    accepted = of_known_stores(latest_updates(deliveries.store_days).where(in_calendar("date_id")), final_stores)
+    accepted = of_known_stores(
+        latest_updates(deliveries.store_days).where(in_calendar("date_id")), final_stores
+    )
     store_months = (
         _store_month_changes(star, accepted)
         .join(final_stores.selectExpr("store_id", "region AS new_region"), "store_id")

@@ -36,7 +36,9 @@ def merged_regions(dimension: DataFrame, delivered: DataFrame) -> DataFrame:
 
     Invalid rows are ignored. Known names keep their id; new ones are numbered by batch, then name.
     """
-    latest = _newest(dimension.drop("region_id"), cleaning.valid_regions(delivered), DIM_REGIONS.key)
+    latest = _newest(
+        dimension.drop("region_id"), cleaning.valid_regions(delivered), DIM_REGIONS.key
+    )
     return with_surrogate_ids(latest, dimension, DIM_REGIONS.key, "region_id", ["first_batch"])
 
 
@@ -63,7 +65,9 @@ def merge_stores(warehouse: Warehouse, delivered: DataFrame, by_batch: bool = Tr
     warehouse.replace(DIM_STORES, merged_stores(stores, delivered, regions, by_batch))
 
 
-def with_region_names(stores: DataFrame, regions: DataFrame, region_count: int | None = None) -> DataFrame:
+def with_region_names(
+    stores: DataFrame, regions: DataFrame, region_count: int | None = None
+) -> DataFrame:
     """Add ``region`` to rows of the store dimension."""
     names = regions.select("region_id", "region")
     return lookup_join(stores, names, ["region_id"], "store_id", lookup_rows=region_count)
@@ -109,7 +113,7 @@ def ensure_dimensions(warehouse: Warehouse, source: str) -> None:
 
 
 def _newest(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep each key's highest version. Of equal ones, as from two first loads, the incoming wins."""
+    """Keep each key's highest version. Of two first loads, the incoming one wins."""
     incoming = incoming.withColumn("first_batch", F.col("batch_no")).select(*stored.columns)
     versions = stored.selectExpr("*", "0 AS turn").union(incoming.selectExpr("*", "1 AS turn"))
     return latest_per_key(versions, key, [*VERSION_ORDER, "turn"], ["first_batch"]).drop("turn")

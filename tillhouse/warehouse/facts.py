@@ -35,7 +35,9 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 def of_known_stores(facts: DataFrame, stores: DataFrame, by_batch: bool = True) -> DataFrame:
     """Keep the versioned rows whose store is in the dimension at their delivery."""
     known = stores.selectExpr("store_id AS known_store", "first_batch")
-    return facts.join(known, F.expr("store_id = known_store") & known_at_delivery(by_batch), "left_semi")
+    return facts.join(
+        known, F.expr("store_id = known_store") & known_at_delivery(by_batch), "left_semi"
+    )
 
 
 def load_first(warehouse: Warehouse, clean: ChainTables) -> None:
@@ -89,15 +91,23 @@ def read_facts(warehouse: Warehouse) -> DataFrame:
     if not (months := _changed_months(warehouse)):
         return facts
     untouched, resolved = _resolve(warehouse, months)
-    return facts.where(~F.col("sales_month").isin(months)).unionByName(untouched).unionByName(resolved)
+    return (
+        facts.where(~F.col("sales_month").isin(months))
+        .unionByName(untouched)
+        .unionByName(resolved)
+    )
 
 
 def compact_facts(warehouse: Warehouse) -> list[date]:
     """Fold the changes into the fact and return the months that this rewrote."""
-    current = [table for table in warehouse.tables.values() if freshness.is_current(warehouse, table)]
+    current = [
+        table for table in warehouse.tables.values() if freshness.is_current(warehouse, table)
+    ]
     if months := _changed_months(warehouse):
         untouched, resolved = _resolve(warehouse, months)
-        warehouse.replace_partitions(FACT_SALES, untouched.unionByName(in_even_files(FACT_SALES, resolved)))
+        warehouse.replace_partitions(
+            FACT_SALES, untouched.unionByName(in_even_files(FACT_SALES, resolved))
+        )
     warehouse.drop(FACT_CHANGES)
     # The facts have only moved, so a mart that agreed with them still does.
     for table in current:

@@ -127,8 +127,9 @@ def reporting_gaps(
     anchor = F.lit(star.anchor).cast("date")
     reported = star.store_days.groupBy("store_id").agg(F.collect_set("date_id").alias("days"))
     # With a mark just outside either end of the expected days, every gap lies between two marks.
-    marks = "array_sort(array(first_day - 1, anchor + 1) || filter(nvl(days, array()), day -> day >= first_day))"
-    gaps = "transform(marks, (mark, i) -> struct(mark + 1 AS gap_start, get(marks, i + 1) - 1 AS gap_end))"
+    expected = "filter(nvl(days, array()), day -> day >= first_day)"
+    marks = f"array_sort(array(first_day - 1, anchor + 1) || {expected})"
+    gaps = "transform(marks, (day, i) -> (day + 1 AS gap_start, get(marks, i + 1) - 1 AS gap_end))"
     return (
         star.stores.join(reported, "store_id", "left")
         .withColumns({"first_day": F.greatest("opening_date", start), "anchor": anchor})

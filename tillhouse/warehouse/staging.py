@@ -107,13 +107,15 @@ def stage_lines(warehouse: Warehouse, export: Export, lines: DataFrame) -> None:
             checked = checked.withColumn("fault", F.coalesce("fault", "orphan"))
         sound = checked.where("fault IS NULL")
         first_line = F.min(F.struct(*export.staged.columns)).alias("first")
-        firsts = store(sound.groupBy(*key).agg(first_line, F.count("*").alias("lines")).select("first.*", "lines"))
+        keys = sound.groupBy(*key).agg(first_line, F.count("*").alias("lines"))
+        firsts = store(keys.select("first.*", "lines"))
         warehouse.replace(export.staged, firsts)
 
         repeated = firsts.where("lines > 1").selectExpr(*key, "line_id AS first_line")
-        duplicates = lookup_join(sound, repeated, key, "line_id").where("line_id != first_line")
-        refused = checked.where("fault IS NOT NULL").selectExpr(*inputs.LINE_COLUMNS, "fault AS status")
-        warehouse.replace(export.refused, refused.union(duplicates.selectExpr(*inputs.LINE_COLUMNS, "'duplicate'")))
+        later = lookup_join(sound, repeated, key, "line_id").where("line_id != first_line")
+        duplicates = later.drop("first_line").withColumn("fault", F.lit("duplicate"))
+        refused = checked.where("fault IS NOT NULL").unionByName(duplicates)
+        warehouse.replace(export.refused, refused.withColumnRenamed("fault", "status"))
 
 
 def _stage_and_report(warehouse: Warehouse, source: str, export: Export) -> DataFrame:

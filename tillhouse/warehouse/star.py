@@ -52,7 +52,9 @@ class Star:
         stores = lookup_join(clean.stores, valid, ["region"], "store_id", lookup_rows=count)
         days = as_fact_rows(clean.store_days).where(in_calendar("date_id"))
         last_days = days.groupBy("store_id").agg(F.max("date_id").alias("date_id"))
-        return cls(clean.regions, stores, days, last_days.join(stores, "store_id"), count, window_days)
+        return cls(
+            clean.regions, stores, days, last_days.join(stores, "store_id"), count, window_days
+        )
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse, window_days: int = rules.WINDOW_DAYS) -> "Star":
@@ -169,14 +171,18 @@ class Star:
 
     def without(self, store_days: DataFrame) -> "Star":
         """Leave out the given ``store_id`` and ``date_id`` pairs. The anchor stays."""
-        return self._with(store_days=self.store_days.join(store_days, list(FACT_SALES.key), "left_anti"))
+        return self._with(
+            store_days=self.store_days.join(store_days, list(FACT_SALES.key), "left_anti")
+        )
 
     def of_stores(self, stores: DataFrame) -> "Star":
         """Keep only these rows of :attr:`stores`. The anchor stays.
 
         The days of other stores are dropped at the scan, before their repeats are shuffled.
         """
-        return self._with(stores=stores, store_days=probably_in(self.store_days, stores, ["store_id"]))
+        return self._with(
+            stores=stores, store_days=probably_in(self.store_days, stores, ["store_id"])
+        )
 
     def of_new_stores(self) -> "Star":
         """Keep only the stores that opened in the last year."""
