@@ -26,9 +26,9 @@ ODD_TEXTS = [
 
 # Names that the operators use for their results and on the way to them.
 CLASHING_NAMES = """
-    count row hash digest content keep_id kept dropped_id others spans pieces start n_words n_removed
+    count row hash digest content keep_id kept dropped_id others spans pieces start n_words
     star half set_digest n_tokens cluster pool site item language confidence likelihoods suggested
-    page fit rule verdict directory license shard block score _salt
+    page fit rule verdict directory license shard block score n_removed _salt _word _bits
 """.split()
 
 
@@ -38,7 +38,9 @@ def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(name) for name in CLASHING_NAMES if name not in rows.columns})
+    return rows.withColumns(
+        {name: F.lit(name) for name in CLASHING_NAMES if name not in rows.columns}
+    )
 
 
 def prose(draw: random.Random, count: int, vocabulary: int = 100_000) -> str:

@@ -52,7 +52,9 @@ def test_every_character_is_split_off_as_the_library_does(library):
     known = [each for each in characters if unicodedata.category(each) not in ("Cn", "Co", "Cs")]
     for first in range(0, len(known), 500):
         text = "".join(f"a{each}1{each}!{each}" for each in known[first : first + 500])
-        expected = [text[start:end] for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(text)]
+        expected = [
+            text[start:end] for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(text)
+        ]
         assert bpe._WORDS.findall(text) == expected
 
 
@@ -66,7 +68,9 @@ def test_rows_are_encoded_and_decoded_whole_with_their_other_columns(spark, mode
     texts = [*ODD_TEXTS, "a" * 300_001, "thein" * 50_000, " " * 5000 + "x"]
     docs = with_clashing_columns(documents(spark, texts))
     encoded = bpe.encode(docs.union(docs), model)
-    assert rows_of(encoded, "doc_id", "token_ids") == sorted(2 * list(enumerate(library_ids(library, texts))))
+    assert rows_of(encoded, "doc_id", "token_ids") == sorted(
+        2 * list(enumerate(library_ids(library, texts)))
+    )
     expected = [(doc_id, text or "", "count") for doc_id, text in enumerate(texts)]
     assert rows_of(bpe.decode(encoded, model), "doc_id", "decoded", "count") == sorted(2 * expected)
 

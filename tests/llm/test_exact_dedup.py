@@ -32,7 +32,9 @@ def test_case_folding_and_largest_id_with_a_salted_hot_group(spark):
 
 
 def test_colliding_hashes_do_not_merge_different_texts(spark):
-    result = exact_duplicates(documents(spark, TEXTS), digest=lambda text: F.hex(F.length(text) % 2))
+    result = exact_duplicates(
+        documents(spark, TEXTS), digest=lambda text: F.hex(F.length(text) % 2)
+    )
     truth = expected([text or "" for text in TEXTS], min)
     assert rows_of(result.drop("digest")) == [row[:-1] for row in truth]
 

@@ -18,24 +18,38 @@ ENGLISH, GERMAN = "the weather is lovely hotel", "das wetter ist herbes hotel"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    labelled = [(ENGLISH, "en-GB"), (GERMAN, "DE"), ("unlabelled", None), (None, "fr"), ("123", "es")]
+    labelled = [
+        (ENGLISH, "en-GB"),
+        (GERMAN, "DE"),
+        ("unlabelled", None),
+        (None, "fr"),
+        ("123", "es"),
+    ]
     return train_language_model(local_frame(spark, labelled, "text string, lang string"))
 
 
 def identify(spark, model, rows):
-    items = local_frame(spark, [(n, *row) for n, row in enumerate(rows)], "n int, text string, declared string, host string")
+    items = local_frame(
+        spark,
+        [(n, *row) for n, row in enumerate(rows)],
+        "n int, text string, declared string, host string",
+    )
     return by(identify_languages(with_clashing_columns(items), model), "n")
 
 
 def test_held_out_accuracy_from_text_alone(spark, sample_corpus):
     docs = read_input(spark, sample_corpus, DOCUMENTS)
     held_out = docs.where("doc_id % 2 = 1").withColumns({"declared": F.lit(""), "host": F.lit("")})
-    named = identify_languages(held_out, train_language_model(docs.where("doc_id % 2 = 0"))).toPandas()
+    named = identify_languages(
+        held_out, train_language_model(docs.where("doc_id % 2 = 0"))
+    ).toPandas()
     assert ((named.language == named.lang) & named.accepted).mean() > 0.98
 
 
 @pytest.mark.usefixtures("nothing_is_broadcast")
-def test_each_kind_of_evidence_settles_an_ambiguous_text_and_none_overrules_a_clear_one(spark, model):
+def test_each_kind_of_evidence_settles_an_ambiguous_text_and_none_overrules_a_clear_one(
+    spark, model
+):
     probes = {
         ("hotel", "de", "new.invalid"): "de",
         ("hotel", "en-US", "other.example"): "en",
@@ -58,7 +72,14 @@ def test_declaration_that_everyone_makes_is_discounted(spark, model):
 
 
 def test_texts_without_letters_or_in_unknown_scripts_are_rejected(spark, model):
-    texts = [None, "", " 12 + 34 ", "это другой язык", "qzxj vvkq pfff zzzt", f"{GERMAN} " * 100_000]
+    texts = [
+        None,
+        "",
+        " 12 + 34 ",
+        "это другой язык",
+        "qzxj vvkq pfff zzzt",
+        f"{GERMAN} " * 100_000,
+    ]
     named = identify(spark, model, [(text, "en", None) for text in texts])
     assert model.languages == ("de", "en", "und")
     assert named.language.tolist() == ["und"] * 5 + ["de"]
@@ -76,7 +97,11 @@ def test_only_the_wanted_languages_are_kept(spark, model):
 def test_page_gives_its_running_text_declaration_and_host(spark):
     html = """<HTML dir=ltr LANG='pt-BR'><script>a("</p>")</script><nav><a>menu</a></nav>
         <!-- <p>hidden --><p lang="en">bom&nbsp;dia</p><style>never closed"""
-    pages = local_frame(spark, [(1, "http://A.test/x", html), (2, None, None)], "page_id int, url string, html string")
+    pages = local_frame(
+        spark,
+        [(1, "http://A.test/x", html), (2, None, None)],
+        "page_id int, url string, html string",
+    )
     first, second = rows_of(page_evidence(pages))
     assert (first[1].split(), *first[2:]) == (["bom", "dia"], "pt", "a.test")
     assert second == (2, None, None, "")

@@ -84,6 +84,7 @@ def test_similarity_to_own_templates_is_the_tf_idf_cosine(spark, tmp_path):
     rare, twice = 1 + math.log(2), 1 + math.log(2)
     # The terms are "red", "license", "red license" and "red red".
     template, passage = [rare, 1, rare, 0], [twice * rare, 1, rare, 1]
-    cosine = sum(a * b for a, b in zip(template, passage)) / math.hypot(*template) / math.hypot(*passage)
+    product = sum(a * b for a, b in zip(template, passage, strict=True))
+    cosine = product / math.hypot(*template) / math.hypot(*passage)
     result = scan_licenses(tree, read_templates(spark, str(tmp_path)))
     assert rows_of(result, "license", "similarity") == [("Red", pytest.approx(cosine))] * 2

@@ -11,11 +11,16 @@ from tillhouse.llm.corpus import DOCUMENTS
 
 def sentences(draw: random.Random, count: int) -> str:
     """Words of a made-up language."""
-    return " ".join("".join(draw.choices(["ka", "lo", "mi", "ne", "ru", "sa"], k=3)) for _ in range(count))
+    return " ".join(
+        "".join(draw.choices(["ka", "lo", "mi", "ne", "ru", "sa"], k=3)) for _ in range(count)
+    )
 
 
 def as_documents(spark, texts):
-    rows = [(n, text, "xx" if n in (1, 5, 7) else None, None, text and len(text)) for n, text in texts.items()]
+    rows = [
+        (n, text, "xx" if n in (1, 5, 7) else None, None, text and len(text))
+        for n, text in texts.items()
+    ]
     return local_frame(spark, rows, DOCUMENTS.schema)
 
 
@@ -38,7 +43,9 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents_alone(spark
     docs.union(docs).write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages")
 
-    kept = [spark.read.parquet(f"{tmp_path}/stages/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    kept = [
+        spark.read.parquet(f"{tmp_path}/stages/{name}") for name, _ in corpus_pipeline.STAGES[:-1]
+    ]
     assert all(stage.dtypes == docs.dtypes for stage in kept)
     ids = [[row[0] for row in rows_of(stage)] for stage in kept]
     assert ids == [[1, 3, 4, 5, 6, 7, 8], [1, 4, 5, 6, 7, 8], [1, 5, 6, 7, 8], [1, 5, 6, 7]]

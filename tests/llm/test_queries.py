@@ -8,8 +8,10 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from tests.support.compare import assert_same_table, rows_of
+from tillhouse.cli import main
 from tillhouse.execution import local_frame
 from tillhouse.llm import corpus, queries
+from tillhouse.llm.__main__ import SECTIONS
 from tillhouse.plain_sql import plain_sql
 
 STATED = [
@@ -24,13 +26,14 @@ OTHERS = [
     queries.url_verdicts,
     queries.bpe_round_trip,
     queries.corpus_languages,
+    queries.file_licenses,
 ]
 
 
 @pytest.fixture(scope="module")
 def empty_corpus(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty-corpus")
-    for table in (corpus.DOCUMENTS, corpus.LABELS, corpus.PAGES, corpus.EMBEDDINGS):
+    for table in (corpus.DOCUMENTS, corpus.LABELS, corpus.PAGES, corpus.FILES, corpus.EMBEDDINGS):
         local_frame(spark, [], table.schema).write.parquet(f"{folder}/{table.name}.parquet")
     return str(folder)
 
@@ -77,7 +80,8 @@ def test_packing_places_every_token_of_the_corpus(spark, sample_corpus):
 
 def test_every_page_gets_the_verdict_of_its_rule_or_its_host(spark, sample_corpus):
     pages = queries.url_verdicts(spark, sample_corpus, max_bad_rate=0.2).toPandas()
-    assert len(pages) == pages.page_id.nunique() == len(pq.read_table(f"{sample_corpus}/pages.parquet"))
+    count = pq.read_metadata(f"{sample_corpus}/pages.parquet").num_rows
+    assert len(pages) == pages.page_id.nunique() == count
     by_host = (pages.bad_rate_bound > 0.2).map({True: "block", False: "allow"})
     assert pages.verdict.equals(pages.rule.map(queries.URL_RULES).fillna(by_host))
 
@@ -87,3 +91,9 @@ def test_pages_are_in_the_language_of_their_section(spark, sample_corpus, sample
     pages = named.merge(pq.read_table(f"{sample_corpus}/pages.parquet").to_pandas(), on="page_id")
     assert len(named) == len(pages) + len(sample_texts)
     assert (pages.language == pages.url.str.split("/").str[3]).mean() > 0.97
+
+
+def test_command_line_runs_a_job_with_its_options(spark, sample_corpus, tmp_path):
+    options = ["--k", "2", "--export", f"{tmp_path}/out"]
+    assert main(["run", "nearest_embeddings", sample_corpus, *options], SECTIONS) == 0
+    assert set(pq.read_table(tmp_path / "out")["rank"].to_pylist()) == {1, 2}

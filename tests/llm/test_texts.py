@@ -51,5 +51,7 @@ def test_only_a_to_z_is_folded(spark):
 def test_an_id_names_one_row_whatever_the_order(spark):
     rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (None, "d"), (3, None)]
     for order in (rows, rows[::-1]):
-        docs = local_frame(spark, order, "doc_id bigint, text string").withColumn("row", F.expr("map(1, 2)"))
+        docs = local_frame(spark, order, "doc_id bigint, text string").withColumn(
+            "row", F.expr("map(1, 2)")
+        )
         assert rows_of(one_row_per_id(docs), "doc_id", "text") == [(1, "a"), (2, "c"), (3, None)]

@@ -41,19 +41,25 @@ def test_every_piece_between_random_neighbours(model, transducer, library_counts
 
 
 def test_runs_whose_state_cannot_be_guessed_from_nearby(transducer, library_counts):
-    texts = [f"{'x' * lead}{unit * 3001}." for lead in range(4) for unit in (" ", "=", "-", "ab", "*")]
+    texts = [
+        f"{'x' * lead}{unit * 3001}." for lead in range(4) for unit in (" ", "=", "-", "ab", "*")
+    ]
     assert transducer.count(texts).tolist() == library_counts(texts)
     assert transducer.count(texts, chunk=37).tolist() == library_counts(texts)
 
 
-def test_worker_forgets_its_states_beyond_the_limit(model, library_counts, sample_texts, monkeypatch):
+def test_worker_forgets_its_states_beyond_the_limit(
+    model, library_counts, sample_texts, monkeypatch
+):
     monkeypatch.setattr(token_counts, "MAX_STATES", 100)
     for texts in (sample_texts[:20], ["short"]):
         assert token_counts._count_on_worker(model, texts).tolist() == library_counts(texts)
     assert len(token_counts._transducer(model)) < 100
 
 
-def test_every_row_is_counted_whole_with_its_other_columns(spark, model, library_counts, sample_texts):
+def test_every_row_is_counted_whole_with_its_other_columns(
+    spark, model, library_counts, sample_texts
+):
     texts = [*ODD_TEXTS, " ".join(sample_texts[:600])]
     docs = with_clashing_columns(documents(spark, texts))
     result = count_tokens(docs.union(docs), model)

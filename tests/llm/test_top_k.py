@@ -28,11 +28,12 @@ def brute_force(queries, corpus, k, exclude_self=False):
 @pytest.mark.parametrize("exclude_self", [False, True])
 def test_many_blocks_shards_and_merge_levels_with_ties_and_a_hot_vector(spark, exclude_self):
     draw = random.Random(5)
-    corpus = [(n, [2, 2, 2] if n % 3 else draw.choices(range(-2, 3), k=3)) for n in range(-150, 150)]
+    corpus = [
+        (n, [2, 2, 2] if n % 3 else draw.choices(range(-2, 3), k=3)) for n in range(-150, 150)
+    ]
     queries = corpus[::7]
-    result = top_k_inner_product(
-        vectors(spark, queries), vectors(spark, corpus), 5, exclude_self, block_numbers=100, fan_in=3
-    )
+    sides = vectors(spark, queries), vectors(spark, corpus)
+    result = top_k_inner_product(*sides, 5, exclude_self, block_numbers=100, fan_in=3)
     assert rows_of(result) == brute_force(queries, corpus, 5, exclude_self)
 
 
@@ -40,7 +41,9 @@ def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark):
     usable = [(1, [0.5, -1.0]), (2, [2.0]), (3, []), (4, [0.25, 0.25, 8.0])]
     odd = [(5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (None, [9.0])]
     table = with_clashing_columns(vectors(spark, usable + usable + odd, "float"))
-    assert rows_of(top_k_inner_product(table, table, 10, True)) == brute_force(usable, usable, 10, True)
+    assert rows_of(top_k_inner_product(table, table, 10, True)) == brute_force(
+        usable, usable, 10, True
+    )
 
 
 def test_integer_scores_are_exact_beyond_doubles_and_clipped_beyond_longs(spark):

@@ -13,13 +13,23 @@ from tillhouse.llm.urls import PUBLIC_SUFFIXES, with_domain
 
 def outcomes(spark, records: dict[str, tuple[int, int]]):
     """Label pages from each host's number of bad pages and of all pages."""
-    rows = [(f"http://{host}/{n}", bool(n < bad)) for host, (bad, pages) in records.items() for n in range(pages)]
+    rows = [
+        (f"http://{host}/{n}", bool(n < bad))
+        for host, (bad, pages) in records.items()
+        for n in range(pages)
+    ]
     return local_frame(spark, rows, "url string, bad boolean")
 
 
 def test_hosts_paths_and_the_longest_fitting_rule(spark):
     cases = [
-        ("https://A.Example.ORG/es/X?q=/en/#f", "a.example.org", "/es/X", "example.org/es/", "block"),
+        (
+            "https://A.Example.ORG/es/X?q=/en/#f",
+            "a.example.org",
+            "/es/X",
+            "example.org/es/",
+            "block",
+        ),
         ("http://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
         ("http://example.org/EN/12", "example.org", "/EN/12", "org/", "allow"),
         ("http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow"),
@@ -33,9 +43,13 @@ def test_hosts_paths_and_the_longest_fitting_rule(spark):
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    pages = local_frame(spark, [(n, case[0]) for n, case in enumerate(cases)] * 2, "n int, url string")
+    pages = local_frame(
+        spark, [(n, case[0]) for n, case in enumerate(cases)] * 2, "n int, url string"
+    )
     result = filter_urls(with_clashing_columns(pages), outcomes(spark, {}), URL_RULES)
-    expected = sorted(2 * [(n, *case, "site") for n, case in enumerate(cases)], key=lambda row: row[0])
+    expected = sorted(
+        2 * [(n, *case, "site") for n, case in enumerate(cases)], key=lambda row: row[0]
+    )
     assert rows_of(result, "n", "url", "host", "path", "rule", "verdict", "site") == expected
 
 

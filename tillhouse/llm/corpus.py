@@ -19,6 +19,7 @@ DOCUMENTS = Table(
 )
 LABELS = Table("input", "labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
 PAGES = Table("input", "pages", {"page_id": "bigint", "url": "string", "html": "string"})
+FILES = Table("input", "files", {"doc_id": "bigint", "path": "string", "text": "string"})
 EMBEDDINGS = Table("input", "embeddings", {"vec_id": "bigint", "embedding": "array<double>"})
 
 

@@ -69,6 +69,6 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, fold_case: bool = False) -> DataFrame:
-    """Keep, with all its columns, the document with the smallest id of each group of equal texts."""
+    """Keep, with all its columns, the document with the smallest id among equal texts."""
     docs = one_row_per_id(docs)
     return without_documents(docs, exact_duplicates(docs, fold_case).where("NOT kept"))

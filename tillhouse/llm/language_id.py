@@ -1,11 +1,11 @@
 """Language identification by Bayesian fusion of text, markup and address.
 
-    P(language | all) is proportional to P(text | language) P(declared | language) P(language | site)
+    P(language | all) ~ P(text | language) P(declared | language) P(language | site)
 
 The last two factors are learnt from the corpus, by grouped counts of the language that each text
 alone suggests. So a declaration that is often wrong, such as a template's ``lang="en"``, counts for
 little. A site's prior is smoothed towards its registered domain, that towards the address suffix,
-and that towards the corpus. Long texts decide for themselves; the other evidence settles short ones.
+and that towards the corpus. Long texts decide for themselves; the rest settles short ones.
 """
 
 from collections.abc import Collection
@@ -38,7 +38,7 @@ _NOT_CONTENT = (
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """Take from raw pages (``page_id``, ``url``, ``html``) their running text, language and host."""
+    """Take from raw pages (``page_id``, ``url``, ``html``) their text, language and host."""
     return pages.select(
         "page_id",
         F.regexp_replace("html", _NOT_CONTENT, " ").alias("text"),
@@ -79,11 +79,13 @@ def identify_languages(
     )
     with scratch_tables(items.sparkSession) as store:
         # ``suggested`` and ``declared`` are positions in the model's languages, counted from 1.
-        scored = store(text_likelihoods(items, model).withColumn("suggested", _best("likelihoods")))
+        scored = text_likelihoods(items, model).withColumn("suggested", _best("likelihoods"))
+        # Once stored, these numbers are stable. They spread even equal texts of a hot site.
+        scored = store(scored.withColumn("number", F.monotonically_increasing_id()))
         overall, declarations = _corpus_evidence(scored, len(model.languages))
         sites = store(_site_priors(scored, overall, public_suffixes, store))
-        joined = lookup_join(scored, sites, ["site"], "likelihoods")
-        joined = lookup_join(joined, declarations, ["declared"], "site", "left", len(overall))
+        joined = lookup_join(scored, sites, ["site"], "number")
+        joined = lookup_join(joined, declarations, ["declared"], "number", "left", len(overall))
 
         # A text's own suggestion is left out of its site's counts, or it would count twice.
         prior = f"on_site[i] - int(suggested = i + 1) + {PRIOR_DOCUMENTS} * inherited[i]"
@@ -142,7 +144,9 @@ def _site_priors(
     by_language = [f"sum(IF(suggested = {n + 1}, count, 0))" for n in range(len(overall))]
 
     def counts(level: str, *above: str) -> DataFrame:
-        return cells.groupBy(level, *above).agg(F.expr(f"array({', '.join(by_language)}) on_{level}"))
+        return cells.groupBy(level, *above).agg(
+            F.expr(f"array({', '.join(by_language)}) on_{level}")
+        )
 
     def inherited(level: str, below: str) -> Column:
         rest = F.zip_with(f"on_{level}", f"on_{below}", lambda whole, part: whole - part)

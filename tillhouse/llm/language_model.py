@@ -88,7 +88,7 @@ def text_likelihoods(rows: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return the buckets of all trigrams that are centred on a letter, and their number per text."""
+    """Return the buckets of all trigrams centred on a letter, and their number per text."""
     values = as_bytes(texts).to_pylist()
     data = b" ".join([b"", *values, b"  "]).translate(_LETTERS)
     overlapping = np.ndarray(len(data) - 3, "<u4", data, strides=1)

@@ -88,11 +88,15 @@ def standard_templates(spark: SparkSession) -> DataFrame:
     rows = list(_GRANTS.items())
     for license_id, names in _NAMES.items():
         wordings = [*names, *(f"Licensed under the {name}" for name in names)]
-        rows += [(license_id, text) for text in (f"SPDX-License-Identifier: {license_id}", *wordings)]
+        rows += [
+            (license_id, text) for text in (f"SPDX-License-Identifier: {license_id}", *wordings)
+        ]
     return local_frame(spark, rows, "license string, text string")
 
 
 def read_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Read full licence texts from files named ``<id>.txt``, as the SPDX licence list has them."""
     name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
-    return spark.read.text(folder, wholetext=True).select(name.alias("license"), F.expr("value text"))
+    return spark.read.text(folder, wholetext=True).select(
+        name.alias("license"), F.expr("value text")
+    )

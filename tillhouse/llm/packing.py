@@ -45,8 +45,13 @@ def pack_sequences(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
-    columns = "bigint(doc_id) doc_id", "greatest(bigint(n_tokens), 0) total", "string(source) source"
-    docs = one_row_per_id(stored(docs.selectExpr(*columns, "cluster")))
+    docs = docs.selectExpr(
+        "bigint(doc_id) AS doc_id",
+        "greatest(bigint(n_tokens), 0) AS total",
+        "string(source) AS source",
+        "cluster",
+    )
+    docs = one_row_per_id(stored(docs))
     pieces = docs.selectExpr(
         "*", f"posexplode(sequence(0L, greatest(total - 1, 0), {capacity})) AS (piece, doc_offset)"
     ).withColumn("n_tokens", F.expr(f"int(least(total - doc_offset, {capacity}))"))
@@ -96,7 +101,9 @@ def _bits(values: Sequence[Hashable]) -> list[int]:
 
 def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
     pool = _hardest_first(pool, capacity)
-    places = best_fit(*(pool[name].to_pylist() for name in ("n_tokens", "source", "cluster")), capacity)
+    places = best_fit(
+        *(pool[name].to_pylist() for name in ("n_tokens", "source", "cluster")), capacity
+    )
     first_bin = pool["pool"][0].as_py() << 32
     return (
         pool.select(["doc_id", "piece", "doc_offset", "n_tokens", "source"])

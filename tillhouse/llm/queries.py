@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.bpe import BytePairModel, round_trip
-from tillhouse.llm.corpus import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from tillhouse.llm.corpus import DOCUMENTS, EMBEDDINGS, FILES, LABELS, PAGES
 from tillhouse.llm.exact_dedup import exact_duplicates, sha256
 from tillhouse.llm.language_id import document_evidence, identify_languages, page_evidence
 from tillhouse.llm.language_model import train_language_model
+from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.minhash import Similarity
 from tillhouse.llm.near_dedup import near_duplicates
 from tillhouse.llm.packing import pack_sequences
@@ -34,7 +35,7 @@ URL_RULES = {
 
 
 def tokenizer_path(file: str) -> str:
-    """Resolve a vocabulary's file name in the folder ``TOKENIZER_DIR``; a full path stays as it is."""
+    """Resolve a vocabulary's file name in ``TOKENIZER_DIR``; a full path stays as it is."""
     return os.path.join(os.environ.get("TOKENIZER_DIR", ""), file)
 
 
@@ -91,7 +92,9 @@ def packed_sequences(
     return pack_documents(read_input(spark, source, DOCUMENTS), tokenizer, capacity)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str = PIECE_MODEL, capacity: int = 2048) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: str = PIECE_MODEL, capacity: int = 2048
+) -> DataFrame:
     """Pack documents by their token counts, with equal texts as the duplicate clusters."""
     docs = docs.select("doc_id", "source", F.xxhash64("text").alias("cluster"), "text")
     return pack_sequences(count_tokens(docs, PieceModel.load(tokenizer_path(tokenizer))), capacity)
@@ -131,3 +134,8 @@ def corpus_languages(spark: SparkSession, source: str) -> DataFrame:
     pages = page_evidence(read_input(spark, source, PAGES))
     items = document_evidence(docs).unionByName(pages, allowMissingColumns=True)
     return identify_languages(items, train_language_model(docs))
+
+
+def file_licenses(spark: SparkSession, source: str, min_similarity: float = 0.6) -> DataFrame:
+    """Name the licence that each file of a code corpus states or inherits."""
+    return scan_licenses(read_input(spark, source, FILES), min_similarity=min_similarity)

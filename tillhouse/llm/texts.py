@@ -35,7 +35,7 @@ def fold_ascii(text: Column) -> Column:
 def slices(
     batches: Iterator[pa.RecordBatch], texts: Sequence[str] = ("text",)
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of whole rows, with about ``SLICE_BYTES`` in the columns ``texts``."""
+    """Cut batches into slices of whole rows, with about ``SLICE_BYTES`` in their ``texts``."""
     for batch in batches:
         sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in texts)
         _, firsts = np.unique(np.cumsum(sizes) // SLICE_BYTES, return_index=True)

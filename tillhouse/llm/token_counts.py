@@ -45,7 +45,7 @@ class PieceModel:
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
-        """Read a ``.model`` file. It must use BPE with byte fallback and leave text unnormalised."""
+        """Read a ``.model`` file. It must use BPE with byte fallback and no normalisation."""
         library = sentencepiece.SentencePieceProcessor(model_file=str(path))
         reserved = (library.is_control, library.is_unknown, library.is_byte, library.is_unused)
         scores = {

@@ -49,7 +49,9 @@ def top_k_inner_product(
     queries, corpus = _usable(queries, kind), _usable(corpus, kind)
 
     shape = F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(0))
-    (n_queries, query_width), (n_rows, width) = (side.agg(*shape).first() for side in (queries, corpus))
+    (n_queries, query_width), (n_rows, width) = (
+        side.agg(*shape).first() for side in (queries, corpus)
+    )
     width = max(query_width, width, 1)
     block_rows = max(block_numbers // max(width, k), 1)
     blocks = max(math.ceil(n_queries / block_rows), 1)
@@ -64,7 +66,9 @@ def top_k_inner_product(
         _dealt(queries, "block", blocks, "shard", shards)
         .groupBy("block", "shard")
         .cogroup(_dealt(corpus, "shard", shards, "block", blocks).groupBy("block", "shard"))
-        .applyInArrow(search, f"query_id bigint, shard int, ids array<bigint>, scores array<{kind}>")
+        .applyInArrow(
+            search, f"query_id bigint, shard int, ids array<bigint>, scores array<{kind}>"
+        )
         # With its bits inverted, the smaller id comes first in a descending sort.
         .selectExpr("query_id", "shard", "zip_with(scores, ids, (s, i) -> (s score, ~i id)) hits")
     )
@@ -78,7 +82,9 @@ def top_k_inner_product(
 
 
 def _usable(vectors: DataFrame, kind: str) -> DataFrame:
-    typed = vectors.selectExpr("bigint(vec_id) vec_id", f"CAST(embedding AS array<{kind}>) embedding")
+    typed = vectors.selectExpr(
+        "bigint(vec_id) vec_id", f"CAST(embedding AS array<{kind}>) embedding"
+    )
     finite = "forall(embedding, x -> abs(double(x)) < double('inf'))"
     return one_row_per_id(typed, "vec_id").where(finite)
 

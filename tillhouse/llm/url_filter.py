@@ -47,13 +47,15 @@ def filter_urls(
         F.struct("*").alias("page"),
         url_host(F.col("url")).alias("host"),
         url_path(F.col("url")).alias("path"),
-        F.col("url"),
+        site_of(url_host(F.col("url"))).alias("site"),
     )
-    judged = lookup_join(parsed.withColumn("site", site_of(F.col("host"))), reputation, ["site"], "url")
+    judged = lookup_join(parsed, reputation, ["site"], spread_by=F.to_json("page"))
     by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, "block").otherwise("allow")
     return (
         judged.withColumn("fit", _longest_fitting(rules or {}))
-        .withColumns({"rule": F.col("fit.rule"), "verdict": F.coalesce("fit.verdict", by_reputation)})
+        .withColumns(
+            {"rule": F.col("fit.rule"), "verdict": F.coalesce("fit.verdict", by_reputation)}
+        )
         .select("page.*", *added)
     )
 
@@ -64,7 +66,7 @@ def host_reputation(
     confidence: float = 0.95,
     public_suffixes: Collection[str] = PUBLIC_SUFFIXES,
 ) -> DataFrame:
-    """Estimate the share of bad pages for each site of ``outcomes`` and of the unlabelled ``pages``.
+    """Estimate the share of bad pages for each site of ``outcomes`` and of ``pages``.
 
     ``outcomes`` has ``url`` and the boolean ``bad``, where null is no label. Returns ``site``, the
     posterior mean ``bad_rate`` and its lower ``bad_rate_bound``: the mean less the posterior's
@@ -95,12 +97,16 @@ def host_reputation(
         for level, parent, groups, strength in reversed(levels):
             prior_mean = "(alpha - voice * bad) / (weight - voice * pages)"
             posterior = lookup_join(groups, store(posterior), [parent], level).selectExpr(
-                level, f"bad + {strength}D * {prior_mean} AS alpha", f"pages + {strength}D AS weight"
+                level,
+                f"bad + {strength}D * {prior_mean} AS alpha",
+                f"pages + {strength}D AS weight",
             )
         mean = F.col("alpha") / F.col("weight")
-        margin = NormalDist().inv_cdf(confidence) * F.sqrt(mean * (1 - mean) / (F.col("weight") + 1))
-        bound = F.greatest(mean - margin, F.lit(0.0))
-        return stored(posterior.select("site", mean.alias("bad_rate"), bound.alias("bad_rate_bound")))
+        deviation = F.sqrt(F.greatest(mean * (1 - mean), F.lit(0.0)) / (F.col("weight") + 1))
+        bound = F.greatest(mean - NormalDist().inv_cdf(confidence) * deviation, F.lit(0.0))
+        return stored(
+            posterior.select("site", mean.alias("bad_rate"), bound.alias("bad_rate_bound"))
+        )
 
 
 def _prior_strength(groups: DataFrame, parent: str) -> float:
@@ -126,7 +132,7 @@ def _prior_strength(groups: DataFrame, parent: str) -> float:
 
 
 def _longest_fitting(rules: Mapping[str, str]) -> Column:
-    """Pick the longest rule that fits ``host`` and ``path``; of equally long ones, one that blocks."""
+    """Pick the longest rule that fits ``host`` and ``path``; on a tie, one that blocks."""
     if unknown := set(rules.values()) - {"allow", "block"}:
         raise ValueError(f"A rule must allow or block, not {sorted(unknown)}.")
     fits = []
