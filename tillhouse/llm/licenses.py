@@ -6,6 +6,9 @@ templates' in a join on the term. A term's weight falls with the number of licen
 have it, so names and versions decide, not the legal phrases that all share.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +22,22 @@ UNRECOGNISED = "NOASSERTION"
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]+|\.(txt|md|rst|lesser|lib))?\z"
 # Words of which a line that is part of a licence notice has at least one.
 _LEGAL_WORDS = (
-    "cc by|cc-by|cc0|copyright|creative commons|free software|licen[cs]|permission|public domain"
-    "|redistribut|rights reserved"
+    "cc by",
+    "cc-by",
+    "cc0",
+    "copyright",
+    "creative commons",
+    "free software",
+    "licen",
+    "permission",
+    "public domain",
+    "redistribut",
+    "rights reserved",
 )
-# A line with no letter or digit, such as an empty comment line, ends a paragraph.
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+# A header is made of such lines and of those at most this far from one.
+_HEADER_REACH = 2
+# A line with no letter or digit, such as an empty comment line, ends a header.
+_HEADER_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 
 
 def scan_licenses(
@@ -64,28 +78,35 @@ def scan_licenses(
 
 
 def _with_passages(files: DataFrame) -> DataFrame:
-    """Keep of each text its lines and paragraphs with legal words, and a licence file whole too."""
-
-    def legal(separator: str) -> Column:
-        return F.filter(F.split("text", separator), lambda part: part.rlike(_LEGAL_WORDS))
-
-    files = files.select(
-        "doc_id",
-        "path",
-        F.filter(F.split("path", "/"), lambda step: ~step.isin("", ".")).alias("steps"),
-        F.lower("text").alias("text"),
-    ).withColumn("governs", F.try_element_at("steps", F.lit(-1)).rlike(_LICENSE_FILE))
-    whole = F.array(F.when(F.col("governs"), F.col("text")))
-    passages = F.array_distinct(F.array_compact(F.concat(whole, legal(_PARAGRAPH_BREAK), legal("\n"))))
-    return files.select(
-        "doc_id",
-        "path",
-        "governs",
-        F.expr("array_join(slice(steps, 1, greatest(size(steps) - 1, 0)), '/') AS directory"),
-        F.when(F.col("governs") | F.col("text").rlike(_LEGAL_WORDS), passages).alias("passages"),
+    """Keep of each text its lines and headers with legal words, and a licence file whole too."""
+
+    def if_in_header(line: Column, number: Column) -> Column:
+        nearby = (F.get("legal", number + step) for step in range(-_HEADER_REACH, _HEADER_REACH + 1))
+        return F.when(reduce(or_, nearby), line).otherwise("")
+
+    headers = F.split(F.array_join(F.transform("lines", if_in_header), "\n"), _HEADER_BREAK)
+    notices = F.filter(F.concat("lines", F.transform(headers, lambda text: F.btrim(text, F.lit("\n")))), _is_legal)
+    passages = F.array_compact(F.array_append(notices, F.when(F.col("governs"), F.col("text"))))
+    steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
+    return (
+        files.select("doc_id", "path", steps.alias("steps"), F.lower("text").alias("text"))
+        .withColumn("governs", F.try_element_at("steps", F.lit(-1)).rlike(_LICENSE_FILE))
+        .withColumn("lines", F.when(F.col("governs") | _is_legal(F.col("text")), F.split("text", "\n")))
+        .withColumn("legal", F.transform("lines", _is_legal))
+        .select(
+            "doc_id",
+            "path",
+            "governs",
+            F.expr("array_join(slice(steps, 1, greatest(size(steps) - 1, 0)), '/') AS directory"),
+            F.array_distinct(passages).alias("passages"),
+        )
     )
 
 
+def _is_legal(text: Column) -> Column:
+    return reduce(or_, map(text.contains, _LEGAL_WORDS))
+
+
 def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
     """Count the words and word pairs of lower-case texts, damped by the logarithm.
 
@@ -130,14 +151,16 @@ def _best_matches(scanned: DataFrame, weights: DataFrame, min_similarity: float)
     vectors = lookup_join(terms, weights, ["term"], "doc_id", "left").selectExpr(
         "doc_id", "passage", "postings", "tf * coalesce(idf, 1) AS weight"
     )
-    norms = vectors.groupBy("doc_id", "passage").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
+    # One more posting, without a licence, yields the passage's product with itself.
+    itself = "struct(string(NULL) AS license, 0L AS wording, weight AS unit)"
+    norm = "sqrt(max(IF(license IS NULL, product, NULL)) OVER (PARTITION BY doc_id, passage))"
     preference = f"struct(license = '{ALL_RIGHTS_RESERVED}', -similarity, license)"
     return (
-        vectors.selectExpr("doc_id", "passage", "weight", "inline(postings)")
+        vectors.selectExpr("*", f"inline(array_append(nvl(postings, array()), {itself}))")
         .groupBy("doc_id", "passage", "license", "wording")
         .agg(F.expr("sum(weight * unit) AS product"))
-        .join(norms, ["doc_id", "passage"])
-        .withColumn("similarity", F.expr("round(product / norm, 9)"))
+        .withColumn("similarity", F.expr(f"round(product / {norm}, 9)"))
+        .where("license IS NOT NULL")
         .where(F.col("similarity") >= min_similarity)
         .groupBy("doc_id")
         .agg(F.expr(f"min_by(struct(license, similarity), {preference}) AS best"))
