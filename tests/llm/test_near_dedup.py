@@ -42,7 +42,7 @@ def test_classes_equal_those_of_all_pairs(spark, size, percent):
 @pytest.mark.usefixtures("nothing_is_broadcast")
 def test_crowded_buckets_in_many_tiles_lose_no_link(spark):
     docs = documents(spark, corpus())
-    result = near_duplicates(docs, Similarity(3, 0.85), crowded_bucket=3, block_words=3000)
+    result = near_duplicates(docs, Similarity(3, 0.85), crowded_bucket=3, block_words=9000)
     assert rows_of(result) == near_classes(corpus(), 3, 85)
 
 

@@ -32,7 +32,7 @@ from tillhouse.operators.joins import broadcast_if_small, lookup_join, salted_jo
 CROWDED_BUCKET = 64
 BLOCK_WORDS = 250_000
 # Each document weighs this many words more than it has, which bounds the documents of a block too.
-_DOCUMENT_WEIGHT = 200
+_DOCUMENT_WEIGHT = 1000
 
 _SIGNATURES = (
     "doc_id bigint, n_words bigint, n_shingles bigint, set_digest binary,"
