@@ -11,7 +11,7 @@ from tests.support.failures import stopped_at_publish
 from tillhouse.plain_sql import plain_sql
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import ingest, monitors, sinks, upserts
-from tillhouse.streaming.runner import Pace
+from tillhouse.streaming.runner import Pace, run_stream
 from tillhouse.warehouse import freshness, marts
 from tillhouse.warehouse.loads import dim_stores_upsert, fact_load
 from tillhouse.warehouse.tables import FACT_SALES, MART_AOV_CI
@@ -114,6 +114,19 @@ def test_patched_marts_equal_recomputed_ones_and_the_others_are_refreshed(
     assert len(list(tmp_path.glob("fact/fact_sales/write=*"))) == 2
 
 
+def test_stream_that_keeps_running_compacts_now_and_then(spark, chain_of, tmp_path, monkeypatch):
+    def catch_up_instead(*arguments):
+        run_stream(*arguments[:-1], FILE_BY_FILE)
+
+    monkeypatch.setattr(upserts, "run_stream", catch_up_instead)
+    monkeypatch.setattr(upserts, "BATCHES_PER_COMPACTION", 2)
+    source = chain_of(store_day_updates=[(2, 1, NOON, 1, "2025-01-01", 20, 2)])
+    chains.deliver(source, "store_day_updates", [(1, 1, NOON, 1, "2025-01-01", 10, 1)])
+    result = upserts.stream_fact_upsert(spark, source, str(tmp_path), Pace(every="1 minute"))
+    assert rows_of(result) == [(1, "2025-01-01", 20, 2, 2)]
+    assert len(list(tmp_path.glob("fact/fact_sales/write=*"))) == 2
+
+
 def test_file_with_an_old_modification_time_still_counts(spark, tmp_path):
     first, late = ((number, 1, NOON, 1, "2025-01-01", 1, 1) for number in (1, 2))
     source, target = chains.write_chain(tmp_path, store_day_updates=[first]), str(tmp_path / "out")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.execution import materialized
 from tillhouse.session import shuffle_partitions
 
 # Lookups have a key and a few numbers per row, so this many rows are some tens of megabytes.
@@ -63,6 +64,18 @@ def salted_join(
     return rows.withColumn("_salt", salt).join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def with_known_keys(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Keep the ``rows``, none with a null key, whose key is in ``known``, as nearly all are.
+
+    If the known keys are too many to broadcast, the few unknown ones are broadcast instead.
+    """
+    keys = list(on)
+    if _is_small(known, None):
+        return rows.join(F.broadcast(known.select(keys)), keys, "left_semi")
+    unknown = materialized(rows.select(keys).distinct().join(known, keys, "left_anti"))
+    return rows.join(broadcast_if_small(unknown), keys, "left_anti")
+
+
 def probably_in(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keep, without a shuffle, all ``rows`` whose key is in ``keys``, and a few others.
 

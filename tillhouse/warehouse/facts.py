@@ -9,8 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import materialized
-from tillhouse.operators.joins import broadcast_if_small, certainly_not_in, probably_in
+from tillhouse.operators.joins import (
+    broadcast_if_small,
+    certainly_not_in,
+    probably_in,
+    with_known_keys,
+)
 from tillhouse.operators.keys import latest_per_key
 from tillhouse.sources.inputs import STORE_DAY_COLUMNS, VERSION_ORDER, ChainTables, read_first_load
 from tillhouse.sources.warehouse import Warehouse, in_even_files
@@ -43,10 +47,7 @@ def of_known_stores(facts: DataFrame, stores: DataFrame, by_batch: bool = True)
 def load_first(warehouse: Warehouse, clean: ChainTables) -> None:
     """Upsert the dimensions and then replace the fact, from clean tables."""
     load_dimensions(warehouse, clean.regions, clean.stores)
-    # The stores grow with the fact. The unknown ones are few, and spare it a shuffle by store.
-    reporting = clean.store_days.select("store_id").distinct()
-    unknown = materialized(reporting.join(warehouse.read(DIM_STORES), "store_id", "left_anti"))
-    known = clean.store_days.join(broadcast_if_small(unknown), "store_id", "left_anti")
+    known = with_known_keys(clean.store_days, warehouse.read(DIM_STORES), ["store_id"])
     facts = _on_calendar_days(warehouse, as_first_load(as_fact_rows(known)))
     # Whatever deliveries and streams had added to an earlier fact has to be merged again.
     warehouse.drop(FACT_CHANGES)
