@@ -27,7 +27,7 @@ from tillhouse.execution import scratch_tables, stored
 from tillhouse.llm.corpus import one_row_per_id
 from tillhouse.llm.fm_index import FMIndex
 from tillhouse.llm.texts import Words, map_slices, spread
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import certainly_not_in, lookup_join, probably_in
 
 SHARD_WORDS = 500_000
 CROWDED_ANCHOR = 1000
@@ -68,8 +68,9 @@ def repeated_spans(
             )
         size = f"aggregate(pieces, 0L, (words, p) -> words + p.stop - p.start + {min_words})"
         shards = math.ceil((suspects.agg(F.sum(F.expr(size))).first()[0] or 1) / shard_words)
+        listed = probably_in(docs, suspects, ["doc_id"]).join(suspects, "doc_id")
         originals = (
-            map_slices(docs.join(suspects, "doc_id"), partial(_excerpts, min_words), _EXCERPTS)
+            map_slices(listed, partial(_excerpts, min_words), _EXCERPTS)
             .groupBy("route", "excerpt")
             .agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
             .select(F.pmod("route", F.lit(shards)).alias("shard"), "excerpt", "earliest.*")
@@ -89,9 +90,12 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
     without repeats, null included, is unchanged. Ids follow ``one_row_per_id``.
     """
     docs = one_row_per_id(docs.drop("n_words", "n_removed"))
-    spans = repeated_spans(docs, min_words)
     # The spans travel under the name of a column that is about to be made, so no name can clash.
-    marked = docs.join(spans.withColumnRenamed("spans", "n_removed"), "doc_id", "left")
+    spans = repeated_spans(docs, min_words).select(
+        F.col("doc_id").cast(docs.schema["doc_id"].dataType), F.col("spans").alias("n_removed")
+    )
+    marked = probably_in(docs, spans, ["doc_id"]).join(spans, "doc_id", "left")
+    marked = marked.unionByName(certainly_not_in(docs, spans, ["doc_id"]), allowMissingColumns=True)
     fields = docs.schema.toNullable().add("n_words", "long").add("n_removed", "long")
 
     def cut(part: pa.RecordBatch) -> list:
