@@ -5,10 +5,10 @@ shard would be quadratic, so the shards are cut by content instead:
 
 1. A window's *anchor* is the run of two fifths of its words that has the smallest hash. Equal
    windows have equal anchors, and neighbours mostly share theirs; they form a *piece*.
-2. A piece whose anchor occurs once in the corpus can match nothing. The others go to the shard of
-   their anchor. The pieces of a crowded anchor are cut into single windows and dealt by those, so a
-   frequent phrase does not fill one shard.
-3. Identical pieces collapse before the shuffle and share the search of their earliest copy.
+2. A piece whose anchor occurs once in the corpus can match nothing. Of the others, identical ones
+   collapse before the shuffle and share the search of their earliest copy.
+3. Pieces go to the shard of their anchor. While an anchor is crowded, as by a frequent phrase, its
+   pieces are cut into shorter ones with longer anchors, at last into windows that are their own.
 4. Each shard indexes its pieces and streams them through the index. A window whose matching
    statistic reaches ``min_words``, with a match that starts earlier, is a repeat.
 
@@ -16,14 +16,14 @@ Hashes only choose shards. What matches is decided on the words themselves.
 """
 
 import math
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import scratch_tables, stored
+from tillhouse.execution import Store, scratch_tables, stored
 from tillhouse.llm.corpus import one_row_per_id
 from tillhouse.llm.fm_index import FMIndex
 from tillhouse.llm.texts import Words, map_slices, spread
@@ -33,7 +33,7 @@ SHARD_WORDS = 500_000
 CROWDED_ANCHOR = 1000
 
 _PIECES = "doc_id bigint, anchor bigint, start int, stop int, occurrences int"
-_EXCERPTS = "route bigint, excerpt binary, doc_id bigint, start int"
+_EXCERPTS = "anchor bigint, crowded boolean, excerpt binary, doc_id bigint, start int"
 _RUNS = "doc_id bigint, start int, stop int"
 
 
@@ -66,14 +66,13 @@ def repeated_spans(
                 .groupBy("doc_id")
                 .agg(F.collect_list(F.struct("anchor", "start", "stop", "crowded")).alias("pieces"))
             )
-        size = f"aggregate(pieces, 0L, (words, p) -> words + p.stop - p.start + {min_words})"
-        shards = math.ceil((suspects.agg(F.sum(F.expr(size))).first()[0] or 1) / shard_words)
         listed = probably_in(docs, suspects, ["doc_id"]).join(suspects, "doc_id")
+        excerpts = map_slices(listed, partial(_excerpts, min_words), _EXCERPTS)
+        excerpts = _without_crowds(excerpts, min_words, crowded_anchor, store)
+        # A piece has fewer than twice the words of a window.
+        shards = max(math.ceil(excerpts.count() * 2 * min_words / shard_words), 1)
         originals = (
-            map_slices(listed, partial(_excerpts, min_words), _EXCERPTS)
-            .groupBy("route", "excerpt")
-            .agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
-            .select(F.pmod("route", F.lit(shards)).alias("shard"), "excerpt", "earliest.*")
+            excerpts.select(F.pmod("anchor", F.lit(shards)).alias("shard"), "excerpt", "doc_id", "start")
             .groupBy("shard")
             .applyInArrow(lambda shard: _original_windows(shard, min_words), _RUNS)
             .groupBy("doc_id")
@@ -107,46 +106,95 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
     return map_slices(marked, cut, fields)
 
 
-def _pieces(min_words: int, docs: pa.RecordBatch) -> list:
-    """Cut the windows of each document into runs that have the same anchor."""
-    words = Words(docs["text"])
-    anchor_words = max(2 * min_words // 5, 1)
-    choices = min_words - anchor_words + 1
+def _anchor_places(min_words: int) -> int:
+    """The number of places that an anchor can have in a window."""
+    return min_words - max(2 * min_words // 5, 1) + 1
+
+
+def _cut_into_pieces(words: Words, min_words: int, most_windows: int) -> tuple[np.ndarray, ...]:
+    """Cut the windows of each text into runs of up to ``most_windows`` that have the same anchor.
+
+    An anchor's places in a window are taken in groups of ``most_windows``, and the anchor is widened
+    to all the words that the windows of a group share. Returns each piece's text, anchor, first
+    window and number of windows, and whether the anchor recurs within it.
+    """
+    places = _anchor_places(min_words)
+    anchor_words = min_words - places + 1
     positions = np.arange(len(words.starts) - anchor_words + 1)
     hashes = words.hashes(positions, anchor_words).view(np.int64)
 
     # With the position in the low bits, a sliding minimum finds the leftmost smallest hash.
     smallest, covered = hashes >> 32 << 32 | positions, 1
-    while covered < choices:
-        step = min(covered, choices - covered)
+    while covered < places:
+        step = min(covered, places - covered)
         smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
-    doc, windows = spread(words.firsts, (words.counts - min_words + 1).clip(0))
+    text, windows = spread(words.firsts, (words.counts - min_words + 1).clip(0))
     chosen = smallest[windows] & 0xFFFFFFFF
     anchors = hashes[chosen]
+    if most_windows < places:
+        before = (chosen - windows) // most_windows * most_windows
+        after = (places - most_windows - before).clip(0)
+        anchors = words.hashes(chosen - before, before + anchor_words + after).view(np.int64)
 
     # Periodic text keeps one anchor without end, so long runs are cut too.
-    firsts, lengths = _runs((anchors[1:] == anchors[:-1]) & (doc[1:] == doc[:-1]), len(doc))
-    run, part = spread(np.zeros_like(firsts), -(-lengths // choices))
-    firsts = firsts[run] + part * choices
-    lengths = np.diff(firsts, append=len(doc))
-    starts = windows[firsts] - words.firsts[doc[firsts]]
-    recurs_inside = chosen[firsts] != chosen[firsts + lengths - 1]
-    doc_ids = docs["doc_id"].take(doc[firsts])
-    return [doc_ids, anchors[firsts], starts, starts + lengths, 1 + recurs_inside]
+    firsts, lengths = _runs((anchors[1:] == anchors[:-1]) & (text[1:] == text[:-1]), len(text))
+    run, part = spread(np.zeros_like(firsts), -(-lengths // most_windows))
+    firsts = firsts[run] + part * most_windows
+    lengths = np.diff(firsts, append=len(text))
+    starts = windows[firsts] - words.firsts[text[firsts]]
+    recurs = chosen[firsts] != chosen[firsts + lengths - 1]
+    return text[firsts], anchors[firsts], starts, lengths, recurs
+
+
+def _pieces(min_words: int, docs: pa.RecordBatch) -> list:
+    """List the pieces of each document, without their words."""
+    words, places = Words(docs["text"]), _anchor_places(min_words)
+    doc, anchors, starts, lengths, recurs = _cut_into_pieces(words, min_words, places)
+    return [docs["doc_id"].take(doc), anchors, starts, starts + lengths, 1 + recurs]
 
 
 def _excerpts(min_words: int, docs: pa.RecordBatch) -> list:
-    """Cut out the words of each listed piece, or of each window if its anchor is crowded."""
+    """Cut out the words of each listed piece."""
     words = Words(docs["text"])
-    pieces = docs["pieces"].flatten().flatten()
-    routes, starts, stops, crowded = (field.to_numpy(zero_copy_only=False) for field in pieces)
-    lengths = np.where(crowded, 1, stops - starts) + min_words - 1
-    piece, starts = spread(starts, np.where(crowded, stops - starts, 1))
-    doc = docs["pieces"].value_parent_indices().to_numpy()[piece]
-    firsts, routes, single = words.firsts[doc] + starts, routes[piece], crowded[piece]
-    if single.any():
-        routes[single] = words.hashes(firsts[single], min_words).view(np.int64) >> 16
-    return [routes, words.excerpts(firsts, lengths[piece]), docs["doc_id"].take(doc), starts]
+    anchors, starts, stops, crowded = docs["pieces"].flatten().flatten()
+    doc = docs["pieces"].value_parent_indices().to_numpy()
+    lengths = stops.to_numpy() - starts.to_numpy() + min_words - 1
+    excerpts = words.excerpts(words.firsts[doc] + starts.to_numpy(), lengths)
+    return [anchors, crowded, excerpts, docs["doc_id"].take(doc), starts]
+
+
+def _shorter_excerpts(min_words: int, most_windows: int, pieces: pa.RecordBatch) -> list:
+    """Cut pieces into shorter ones, with single spaces so that equal words are equal bytes."""
+    words = Words(pieces["excerpt"])
+    piece, anchors, starts, lengths, _ = _cut_into_pieces(words, min_words, most_windows)
+    excerpts = words.excerpts(words.firsts[piece] + starts, lengths + min_words - 1)
+    excerpts = [b" ".join(excerpt.split()) for excerpt in excerpts]
+    crowded, doc_ids, offsets = pieces.select(["crowded", "doc_id", "start"]).take(piece).columns
+    return [anchors, crowded, excerpts, doc_ids, offsets.to_numpy() + starts]
+
+
+def _without_crowds(excerpts: DataFrame, min_words: int, limit: int, store: Store) -> DataFrame:
+    """Keep the earliest of identical pieces, and cut pieces until no anchor has over ``limit``.
+
+    Only anchors marked as possibly ``crowded`` are counted. Each round quarters their pieces, and
+    single windows cannot crowd, as those with one anchor are identical.
+    """
+    settled, most_windows = [], _anchor_places(min_words)
+    while True:
+        distinct = store(
+            excerpts.groupBy("anchor", "crowded", "excerpt")
+            .agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
+            .select("anchor", "crowded", "excerpt", "earliest.*")
+        )
+        doubtful = distinct.where("crowded")
+        crowds = store(doubtful.groupBy("anchor").count().where(F.col("count") > limit))
+        if most_windows == 1 or crowds.isEmpty():
+            return reduce(DataFrame.unionByName, settled, distinct)
+        counted = lookup_join(doubtful, crowds, ["anchor"], "excerpt", "left")
+        settled += [distinct.where("NOT crowded"), counted.where("count IS NULL").drop("count")]
+        most_windows = math.ceil(most_windows / 4)
+        shorten = partial(_shorter_excerpts, min_words, most_windows)
+        excerpts = map_slices(counted.where("count IS NOT NULL"), shorten, _EXCERPTS, ["excerpt"])
 
 
 def _original_windows(shard: pa.Table, min_words: int) -> pa.Table:
