@@ -8,8 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.texts import as_bytes, replace_column, slices
-from tillhouse.session import ship_library
+from tillhouse.llm.texts import as_bytes, prepare_workers, replace_column, slices
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 200
@@ -57,7 +56,7 @@ def train_language_model(labelled: DataFrame, max_languages: int = MAX_LANGUAGES
             np.add.at(sums, np.repeat(rows * _BUCKETS, per_text) + buckets, 1)
         yield pa.record_batch({"cell": np.flatnonzero(sums), "n": sums[sums > 0]})
 
-    ship_library(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     cells = labelled.where(F.col("lang").isin(names)).mapInArrow(count, "cell bigint, n bigint")
     cell, n = (column.to_numpy() for column in cells.groupBy("cell").sum("n").toArrow().columns)
     counts = np.bincount(cell, n, len(names) * _BUCKETS).reshape(-1, _BUCKETS)

@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,7 @@ from tillhouse.session import ship_library
 
 # Working arrays are some twenty times the text, so Spark's batches are cut down to this size.
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Any odd number serves as the base of a polynomial hash modulo 2 ** 64.
 _BASE = 0x9E3779B97F4A7C15
 
@@ -32,6 +33,16 @@ def fold_ascii(text: Column) -> Column:
     )
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and have texts sent in small batches unless the session has chosen a size.
+
+    Spark's default batches of 64 MB would be held several times over, outside the executor's heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 * SLICE_BYTES))
+
+
 def slices(
     batches: Iterator[pa.RecordBatch], texts: Sequence[str] = ("text",)
 ) -> Iterator[pa.RecordBatch]:
@@ -41,6 +52,8 @@ def slices(
         _, firsts = np.unique(np.cumsum(sizes) // SLICE_BYTES, return_index=True)
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch[first:end]
+    # Workers outlive their tasks, and Arrow would keep for ever what its hungriest task has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def map_slices(
@@ -57,7 +70,7 @@ def map_slices(
         for part in slices(batches, texts):
             yield pa.record_batch(list(compute(part)), schema=arrow_fields)
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(run, fields)
 
 
