@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from tillhouse.llm.texts import as_bytes, as_strings, replace_column
 
 # Each worker remembers the ids of this many words, of at most this many characters.
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1_000_000
 _CACHED_LENGTH = 64
 
 # The split of byte-level BPE: contractions, letters, numbers, other marks, and white space.
@@ -112,7 +112,7 @@ class BytePairCodec:
     def __init__(self, model: BytePairModel):
         self._model = model
         self._strings = pa.array([*model.strings, b""], pa.binary())
-        self._cached_word = lru_cache(maxsize=CACHED_WORDS)(self._encode_word)
+        self._ids_of_word = _WordCache(self._encode_word).__getitem__
         longest_first = sorted(model.special_ids, key=len, reverse=True)
         self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
@@ -126,13 +126,12 @@ class BytePairCodec:
         return as_strings(pc.binary_join(by_text, b""))
 
     def _encode_text(self, text: str) -> bytes:
-        cached, uncached, parts = self._cached_word, self._encode_word, []
+        parts = []
         for number, stretch in enumerate(self._specials.split(text)):
             if number % 2:
                 parts.append(struct.pack("<I", self._model.special_ids[stretch]))
             else:
-                words = _WORDS.findall(stretch, concurrent=False)
-                parts += [cached(w) if len(w) <= _CACHED_LENGTH else uncached(w) for w in words]
+                parts += map(self._ids_of_word, _WORDS.findall(stretch, concurrent=False))
         return b"".join(parts)
 
     def _encode_word(self, word: str) -> bytes:
@@ -166,6 +165,22 @@ class BytePairCodec:
         return struct.pack(f"<{len(tokens)}I", *tokens)
 
 
+class _WordCache(dict):
+    """Encodes a word when it is first asked for, and starts afresh once it is full."""
+
+    def __init__(self, encode_word: Callable[[str], bytes]):
+        super().__init__()
+        self._encode_word = encode_word
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        ids = self._encode_word(word)
+        if len(word) <= _CACHED_LENGTH:
+            self[word] = ids
+        return ids
+
+
 def _is_plain_byte_level(spec: dict) -> bool:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
