@@ -25,7 +25,9 @@ def corpus() -> list[str | None]:
     draw = random.Random(4)
     present, absent, passage, long = (prose(draw, count) for count in (150, 150, 100, 30_000))
     texts = [*ODD_TEXTS, *ODD_TEXTS, "TWO words", *[present] * 30, long, edited(draw, long, 200)]
-    texts += [edited(draw, base, draw.randint(1, 7)) for base in (present, absent) for _ in range(70)]
+    texts += [
+        edited(draw, base, draw.randint(1, 7)) for base in (present, absent) for _ in range(70)
+    ]
     texts += [f"{passage} {prose(draw, draw.randint(6, 60))}" for _ in range(90)]
     chain = prose(draw, 200).split()
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 100, 7)]
@@ -68,7 +70,13 @@ def test_half_keys_collide_as_often_as_theory_says():
 
 def test_components_of_a_chain_a_hub_and_stray_links(spark):
     chain = random.Random(2).sample(range(-20, 20), 40)
-    links = [*pairwise(chain), *((150, leaf) for leaf in range(100, 200)), (7, 7), (300, 301), (301, 300)]
+    links = [
+        *pairwise(chain),
+        *((150, leaf) for leaf in range(100, 200)),
+        (7, 7),
+        (300, 301),
+        (301, 300),
+    ]
     frame = local_frame(spark, [*links, (None, 400)], "a bigint, b bigint")
     classes = smallest_reachable({node for link in links for node in link}, links)
     expected = sorted((node, own) for node, own in classes.items() if node != own)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, documents, folded, words_of
 from tests.support.compare import rows_of
 from tillhouse.execution import local_frame
+from tillhouse.llm.columns import fold_ascii
 from tillhouse.llm.corpus import one_row_per_id
-from tillhouse.llm.texts import SLICE_BYTES, Words, as_strings, fold_ascii, slices
+from tillhouse.llm.texts import SLICE_BYTES, Words, as_strings, slices
 
 
 @settings(deadline=None)

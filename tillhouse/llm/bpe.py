@@ -31,7 +31,9 @@ CACHED_WORDS = 1_000_000
 _CACHED_LENGTH = 64
 
 # The split of byte-level BPE: contractions, letters, numbers, other marks, and white space.
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_WORDS = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 # The bytes that a vocabulary writes as themselves. The others take the characters from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _GONE = -1
@@ -120,7 +122,9 @@ class BytePairCodec:
         return pa.array([self._encode_text(text) for text in as_strings(texts)], pa.binary())
 
     def decode(self, token_ids: pa.Array) -> list[str]:
-        lists = [np.frombuffer(ids, "<u4", len(ids) // 4) for ids in as_bytes(token_ids).to_pylist()]
+        lists = [
+            np.frombuffer(ids, "<u4", len(ids) // 4) for ids in as_bytes(token_ids).to_pylist()
+        ]
         strings = self._strings.take(np.concatenate(lists).clip(max=len(self._strings) - 1))
         by_text = pa.ListArray.from_arrays(np.cumsum([0, *map(len, lists)]), strings)
         return as_strings(pc.binary_join(by_text, b""))

@@ -12,18 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import scratch_tables, stored
+from tillhouse.llm.columns import fold_ascii, sha256
 from tillhouse.llm.corpus import one_row_per_id, without_documents
-from tillhouse.llm.texts import fold_ascii
 from tillhouse.operators.joins import broadcast_if_small, lookup_join, salted_join
 
 _KEEPERS = {"smallest": F.min, "largest": F.max}
 
 
-def sha256(content: Column | str) -> Column:
-    """The SHA-256 of a text's UTF-8 bytes, or of a binary value, in lower-case hex."""
-    return F.sha2(content, 256)
-
-
 def exact_duplicates(
     docs: DataFrame,
     fold_case: bool = False,

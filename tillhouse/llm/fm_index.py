@@ -119,7 +119,7 @@ class FMIndex:
 def _sort_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort rotations by their first ``depth`` symbols, and mark the first of each equal run.
 
-    Each round packs the ranks of as many shorter prefixes into a key as fit into 63 bits.
+    Each step packs the ranks of as many shorter prefixes into a key as fit into 63 bits.
     """
     ranks, sorted_to = text.astype(np.int64), 1
     while True:

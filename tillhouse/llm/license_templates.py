@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.execution import local_frame
-
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # The names under which notices cite each licence.
@@ -31,12 +29,18 @@ _NAMES = {
         "Creative Commons Attribution-ShareAlike 4.0 International License",
     ],
     "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0"],
+    "GFDL-1.2": ["GNU Free Documentation License, version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, version 1.3"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
     "GPL-2.0": ["GNU General Public License, version 2"],
     "GPL-3.0": ["GNU General Public License, version 3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1"],
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
 }
 
@@ -62,11 +66,13 @@ language governing permissions and limitations under the License.""",
     "BSD-3-Clause": f"""{_BSD_CLAUSES} Neither the name of the copyright holder nor the names of its
 contributors may be used to endorse or promote products derived from this software without specific
 prior written permission.""",
+    "GPL-1.0": _GNU_HEADER.format(kind="", version="1"),
     "GPL-2.0": _GNU_HEADER.format(kind="", version="2"),
     "GPL-3.0": _GNU_HEADER.format(kind="", version="3"),
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with
 or without fee is hereby granted, provided that the above copyright notice and this permission
 notice appear in all copies.""",
+    "LGPL-2.0": _GNU_HEADER.format(kind="Library ", version="2"),
     "LGPL-2.1": _GNU_HEADER.format(kind="Lesser ", version="2.1"),
     "LGPL-3.0": _GNU_HEADER.format(kind="Lesser ", version="3"),
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -91,7 +97,8 @@ def standard_templates(spark: SparkSession) -> DataFrame:
         rows += [
             (license_id, text) for text in (f"SPDX-License-Identifier: {license_id}", *wordings)
         ]
-    return local_frame(spark, rows, "license string, text string")
+    templates = F.array(*(F.struct(F.lit(name), F.lit(text)) for name, text in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(templates)).toDF("license", "text")
 
 
 def read_templates(spark: SparkSession, folder: str) -> DataFrame:

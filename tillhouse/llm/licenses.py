@@ -54,15 +54,17 @@ def scan_licenses(
     ``doc_id``, ``path``, ``license``, the cosine ``similarity``, ``origin`` (own or inherited) and
     ``stated_in``, the id of the file that states it; the last four are null if there is none.
 
+    A licence without a template may pass for a close relative that has one, at a lower similarity.
     A bare "all rights reserved" yields to any licence in the same file. Equal similarities go to
     the first licence by name. A null text states nothing, and a null path inherits nothing. Ids
     follow ``one_row_per_id``, other columns are ignored, and an empty table gives an empty result.
     """
     spark = files.sparkSession
+    templates = standard_templates(spark) if templates is None else templates
     files = one_row_per_id(files.select("doc_id", "path", "text"))
     with scratch_tables(spark) as store:
         scanned = store(_with_passages(files))
-        weights = store(_template_weights(standard_templates(spark) if templates is None else templates))
+        weights = store(_template_weights(templates))
         stated = _best_matches(scanned, weights, min_similarity)
         own = store(
             scanned.drop("passages")
@@ -81,17 +83,18 @@ def _with_passages(files: DataFrame) -> DataFrame:
     """Keep of each text its lines and headers with legal words, and a licence file whole too."""
 
     def if_in_header(line: Column, number: Column) -> Column:
-        nearby = (F.get("legal", number + step) for step in range(-_HEADER_REACH, _HEADER_REACH + 1))
-        return F.when(reduce(or_, nearby), line).otherwise("")
+        nearby = (number + step for step in range(-_HEADER_REACH, _HEADER_REACH + 1))
+        return F.when(reduce(or_, (F.get("legal", other) for other in nearby)), line).otherwise("")
 
-    headers = F.split(F.array_join(F.transform("lines", if_in_header), "\n"), _HEADER_BREAK)
-    notices = F.filter(F.concat("lines", F.transform(headers, lambda text: F.btrim(text, F.lit("\n")))), _is_legal)
+    masked = F.btrim(F.array_join(F.transform("lines", if_in_header), "\n"), F.lit("\n"))
+    notices = F.filter(F.concat("lines", F.split(masked, _HEADER_BREAK)), _is_legal)
     passages = F.array_compact(F.array_append(notices, F.when(F.col("governs"), F.col("text"))))
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
+    lines = F.when(F.col("governs") | _is_legal(F.col("text")), F.split("text", "\n"))
     return (
         files.select("doc_id", "path", steps.alias("steps"), F.lower("text").alias("text"))
         .withColumn("governs", F.try_element_at("steps", F.lit(-1)).rlike(_LICENSE_FILE))
-        .withColumn("lines", F.when(F.col("governs") | _is_legal(F.col("text")), F.split("text", "\n")))
+        .withColumn("lines", lines)
         .withColumn("legal", F.transform("lines", _is_legal))
         .select(
             "doc_id",
@@ -112,7 +115,8 @@ def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
 
     Years are no words, and version 2.0 is version 2.
     """
-    plain = F.regexp_replace(F.replace("text", F.lit("licenc"), F.lit("licens")), r"\d{4}|\.0\b", " ")
+    one_spelling = F.replace("text", F.lit("licenc"), F.lit("licens"))
+    plain = F.regexp_replace(one_spelling, r"\d{4}|\.0\b", " ")
     words = F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
     pairs = "transform(words, (word, i) -> word || ' ' || get(words, i + 1))"
     return (
@@ -130,7 +134,7 @@ def _template_weights(templates: DataFrame) -> DataFrame:
     templates = templates.selectExpr("license", "xxhash64(text) AS wording", "lower(text) AS text")
     terms = _term_frequencies(templates.distinct(), "license", "wording")
     licenses = templates.select("license").distinct().count()
-    idf = terms.groupBy("term").agg((1 + F.log(licenses / F.count_distinct("license"))).alias("idf"))
+    idf = terms.groupBy("term").agg(F.expr(f"1 + ln({licenses} / count(DISTINCT license)) AS idf"))
     vectors = terms.join(idf, "term").withColumn("weight", F.expr("tf * idf"))
     norms = vectors.groupBy("license", "wording").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
     return (
@@ -141,7 +145,7 @@ def _template_weights(templates: DataFrame) -> DataFrame:
 
 
 def _best_matches(scanned: DataFrame, weights: DataFrame, min_similarity: float) -> DataFrame:
-    """Return the ``license`` and ``similarity`` of each file that has a passage close to a template.
+    """Return the ``license`` and ``similarity`` of each file with a passage close to a template.
 
     A term that no template has gets the lowest weight, so a holder's name dilutes a notice little.
     """
@@ -169,14 +173,14 @@ def _best_matches(scanned: DataFrame, weights: DataFrame, min_similarity: float)
 
 
 def _inherited(files: DataFrame, store: Store) -> DataFrame:
-    """Return for each ``directory`` what it has ``inherited`` from its nearest licensed ancestor."""
+    """Return what each ``directory`` has ``inherited`` from its nearest licensed ancestor."""
     finding = (
         "struct(array_join(array_sort(collect_set(license)), ' AND ') AS license,"
         " min(similarity) AS similarity, 'inherited' AS origin, min(doc_id) AS stated_in)"
     )
     licensed = files.where("governs").groupBy(F.col("directory").alias("ancestor"))
     licensed = store(licensed.agg(F.expr(f"{finding} AS finding")))
-    prefixes = "transform(sequence(0, size(steps)), depth -> array_join(slice(steps, 1, depth), '/'))"
+    prefixes = "transform(sequence(0, size(steps)), n -> array_join(slice(steps, 1, n), '/'))"
     ancestors = (
         files.select("directory")
         .dropna()

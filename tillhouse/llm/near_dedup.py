@@ -142,7 +142,8 @@ def _with_stars(
     confirmed = map_slices(
         pairs, partial(_confirm, similarity), "doc_id bigint, star bigint", ["text", "centre_text"]
     )
-    return suspects.join(confirmed, "doc_id", "left").withColumn("star", F.coalesce("star", "doc_id"))
+    suspects = suspects.join(confirmed, "doc_id", "left")
+    return suspects.withColumn("star", F.coalesce("star", "doc_id"))
 
 
 def _confirm(similarity: Similarity, pairs: pa.RecordBatch) -> list:
@@ -211,7 +212,7 @@ def _in_tiles(members: DataFrame, block_words: int, store: Store) -> DataFrame:
     )
     dealt = "IF(star = largest, mixed + pmod(hash(doc_id), pure), pmod(hash(doc_id), mixed))"
     partners = "array_remove(sequence(0L, IF(block < mixed, mixed + pure, mixed) - 1), block)"
-    tile = "struct(half, slot, least(block, other) first_block, greatest(block, other) second_block)"
+    tile = "(half, slot, least(block, other) first_block, greatest(block, other) second_block)"
     return (
         lookup_join(members, buckets, ["half"], "doc_id")
         .withColumn("block", F.expr(dealt))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.bpe import BytePairModel, round_trip
+from tillhouse.llm.columns import sha256
 from tillhouse.llm.corpus import DOCUMENTS, EMBEDDINGS, FILES, LABELS, PAGES
-from tillhouse.llm.exact_dedup import exact_duplicates, sha256
+from tillhouse.llm.exact_dedup import exact_duplicates
 from tillhouse.llm.language_id import document_evidence, identify_languages, page_evidence
 from tillhouse.llm.language_model import train_language_model
 from tillhouse.llm.licenses import scan_licenses

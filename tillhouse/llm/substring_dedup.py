@@ -72,7 +72,7 @@ def repeated_spans(
         # A piece has fewer than twice the words of a window.
         shards = max(math.ceil(excerpts.count() * 2 * min_words / shard_words), 1)
         originals = (
-            excerpts.select(F.pmod("anchor", F.lit(shards)).alias("shard"), "excerpt", "doc_id", "start")
+            excerpts.selectExpr(f"pmod(anchor, {shards}) AS shard", "excerpt", "doc_id", "start")
             .groupBy("shard")
             .applyInArrow(lambda shard: _original_windows(shard, min_words), _RUNS)
             .groupBy("doc_id")
@@ -94,7 +94,8 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
         F.col("doc_id").cast(docs.schema["doc_id"].dataType), F.col("spans").alias("n_removed")
     )
     marked = probably_in(docs, spans, ["doc_id"]).join(spans, "doc_id", "left")
-    marked = marked.unionByName(certainly_not_in(docs, spans, ["doc_id"]), allowMissingColumns=True)
+    untouched = certainly_not_in(docs, spans, ["doc_id"])
+    marked = marked.unionByName(untouched, allowMissingColumns=True)
     fields = docs.schema.toNullable().add("n_words", "long").add("n_removed", "long")
 
     def cut(part: pa.RecordBatch) -> list:
@@ -114,9 +115,9 @@ def _anchor_places(min_words: int) -> int:
 def _cut_into_pieces(words: Words, min_words: int, most_windows: int) -> tuple[np.ndarray, ...]:
     """Cut the windows of each text into runs of up to ``most_windows`` that have the same anchor.
 
-    An anchor's places in a window are taken in groups of ``most_windows``, and the anchor is widened
-    to all the words that the windows of a group share. Returns each piece's text, anchor, first
-    window and number of windows, and whether the anchor recurs within it.
+    An anchor's places in a window are taken in groups of ``most_windows``, and the anchor is
+    widened to all the words that the windows of a group share. Returns each piece's text, anchor,
+    first window and number of windows, and whether the anchor recurs within it.
     """
     places = _anchor_places(min_words)
     anchor_words = min_words - places + 1
@@ -176,7 +177,7 @@ def _shorter_excerpts(min_words: int, most_windows: int, pieces: pa.RecordBatch)
 def _without_crowds(excerpts: DataFrame, min_words: int, limit: int, store: Store) -> DataFrame:
     """Keep the earliest of identical pieces, and cut pieces until no anchor has over ``limit``.
 
-    Only anchors marked as possibly ``crowded`` are counted. Each round quarters their pieces, and
+    Only anchors marked as possibly ``crowded`` are counted. Each step quarters their pieces, and
     single windows cannot crowd, as those with one anchor are identical.
     """
     settled, most_windows = [], _anchor_places(min_words)
@@ -241,13 +242,13 @@ def _as_spans(searched: DataFrame, min_words: int) -> DataFrame:
         return F.coalesce(points, F.array()).alias(runs)
 
     # Runs of windows with a gap of less than a window between them cover one run of words.
-    gap = "abs(get(flips, IF(i % 2 = 0, i - 1, i + 1)) - point)"
+    bridged = f"abs(get(flips, IF(i % 2 = 0, i - 1, i + 1)) - point) < {min_words}"
     span = f"named_struct('start', flips[i], 'stop', flips[i + 1] + {min_words - 1})"
     return (
         searched.select("doc_id", flips("pieces"), flips("originals"))
         .select("doc_id", F.sort_array(in_one(F.col("pieces"), F.col("originals"))).alias("flips"))
         .where("size(flips) > 0")
-        .selectExpr("doc_id", f"filter(flips, (point, i) -> ({gap} < {min_words}) IS NOT TRUE) flips")
+        .selectExpr("doc_id", f"filter(flips, (point, i) -> ({bridged}) IS NOT TRUE) flips")
         .selectExpr("doc_id", f"transform(sequence(0, size(flips) - 1, 2), i -> {span}) spans")
     )
 
@@ -264,7 +265,8 @@ def _without_spans(
     cut_from = np.where(at_end, after_kept, words.starts[first])
     cut_to = np.where(at_end, words.offsets[doc + 1], words.starts[after - at_end])
 
-    stretches = np.diff(np.column_stack([cut_from, cut_to]).ravel(), prepend=0, append=len(words.data))
+    cuts = np.column_stack([cut_from, cut_to]).ravel()
+    stretches = np.diff(cuts, prepend=0, append=len(words.data))
     kept = words.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     lost = np.bincount(doc + 1, cut_to - cut_from, len(words.offsets)).cumsum()
     offsets = (words.offsets - lost).astype(np.int32)

@@ -215,7 +215,7 @@ class _HashTable:
 
 
 def _compose_prefixes(successors: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Compose each chunk's map with all before it, in logarithmically many whole-array rounds."""
+    """Compose each chunk's map with all before it, in logarithmically many whole-array steps."""
     reach = 1
     while reach < successors.shape[1]:
         through = successors[:, :-reach]

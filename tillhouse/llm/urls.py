@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.texts import fold_ascii
+from tillhouse.llm.columns import fold_ascii
 
 # Common suffixes of two labels under which domains are registered. A single label is always one.
 PUBLIC_SUFFIXES = frozenset(
