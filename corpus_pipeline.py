@@ -26,7 +26,10 @@ from tillhouse.sources.inputs import read_input
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the corpus's languages, or have no letters at all."""
+    """Drop the documents that are in none of the corpus's languages, or have no letters at all.
+
+    The languages are learnt from ``lang``. If that is null throughout, all texts with letters stay.
+    """
     return keep_languages(docs, train_language_model(docs))
 
 

@@ -94,6 +94,14 @@ def test_only_the_wanted_languages_are_kept(spark, model):
     assert rows_of(keep_languages(docs, model, ["de"])) == [rows[1]]
 
 
+def test_corpus_without_labels_keeps_its_texts_with_letters(spark):
+    rows = [(n, text, None, "a") for n, text in enumerate([ENGLISH, "язык", "12 + 34", "", None])]
+    docs = local_frame(spark, rows, "doc_id bigint, text string, lang string, source string")
+    untrained = train_language_model(docs)
+    assert rows_of(keep_languages(docs, untrained)) == rows[:2]
+    assert rows_of(keep_languages(docs, untrained, ["en"])) == []
+
+
 def test_page_gives_its_running_text_declaration_and_host(spark):
     html = """<HTML dir=ltr LANG='pt-BR'><script>a("</p>")</script><nav><a>menu</a></nav>
         <!-- <p>hidden --><p lang="en">bom&nbsp;dia</p><style>never closed"""

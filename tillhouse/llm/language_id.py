@@ -106,9 +106,12 @@ def keep_languages(
 ) -> DataFrame:
     """Keep, with all their columns, the documents that are accepted as one of ``languages``.
 
-    By default those are all that the model knows. Ids follow ``one_row_per_id``.
+    By default those are all that the model knows. If it knows none, as after training without
+    labels, it cannot reject any text that has letters. Ids follow ``one_row_per_id``.
     """
     docs = one_row_per_id(docs)
+    if languages is None and model.languages == (UNDETERMINED,):
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     wanted = F.col("language").isin(list(model.languages if languages is None else languages))
     named = identify_languages(document_evidence(docs), model)
     return without_documents(docs, named.where(~(F.col("accepted") & wanted)))
