@@ -124,3 +124,19 @@ def test_bloom_filter_keeps_every_match_and_few_others(spark):
     kept = joins.probably_in(rows, wanted, ["id", "part"])
     assert wanted.exceptAll(kept).isEmpty() and kept.count() < 20_020
     assert kept.count() + joins.certainly_not_in(rows, wanted, ["id", "part"]).count() == 200_000
+
+
+@pytest.mark.usefixtures("too_large_to_broadcast")
+@pytest.mark.parametrize("how", ["inner", "left_anti"])
+@pytest.mark.parametrize(
+    ("broadcast_rows", "filtered_keys", "most_shuffled"), [(50, 50, 0), (0, 50, 150), (0, 0, 5050)]
+)
+def test_selective_join_gives_the_same_rows_for_a_list_of_any_length(
+    spark, monkeypatch, how, broadcast_rows, filtered_keys, most_shuffled
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "FILTERED_KEYS", filtered_keys)
+    rows, listed = spark.range(5000).selectExpr("nullif(id, 7) AS id"), spark.range(0, 5000, 100)
+    joined = joins.selective_join(rows, listed, ["id"], how)
+    assert shuffled_rows(joined) <= most_shuffled
+    assert rows_of(joined) == rows_of(rows.join(listed, "id", how))

@@ -15,6 +15,8 @@ BROADCAST_ROWS = 200_000
 _MOST_HOT_KEYS = 2000
 # A Bloom filter of this many 64-bit words lets about 1% through by mistake at ten million keys.
 _FILTER_WORDS = 1 << 21
+# From this many keys on it lets over a quarter through, and no longer pays for itself.
+FILTERED_KEYS = 50_000_000
 
 
 def broadcast_if_small(lookup: DataFrame, lookup_rows: int | None = None) -> DataFrame:
@@ -76,6 +78,21 @@ def with_known_keys(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> Dat
     return rows.join(broadcast_if_small(unknown), keys, "left_anti")
 
 
+def selective_join(
+    rows: DataFrame, listed: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join wide ``rows`` (``inner`` or ``left_anti``) to a narrow table that lists some of them.
+
+    A short list is broadcast. With a longer one, a Bloom filter keeps the other rows out of the
+    shuffle, up to ``FILTERED_KEYS``. The keys have the same types on both sides, and none is hot.
+    """
+    keys, size = list(on), listed.count()
+    if not BROADCAST_ROWS < size <= FILTERED_KEYS:
+        return rows.join(broadcast_if_small(listed, size), keys, how)
+    joined = probably_in(rows, listed, keys).join(listed, keys, how)
+    return joined if how == "inner" else joined.unionByName(certainly_not_in(rows, listed, keys))
+
+
 def probably_in(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keep, without a shuffle, all ``rows`` whose key is in ``keys``, and a few others.
 
