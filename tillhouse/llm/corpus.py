@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.joins import selective_join
 from tillhouse.sources.table import Table
 
 DOCUMENTS = Table(
@@ -38,5 +38,5 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
 
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Keep the rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``dropped``."""
-    ids = broadcast_if_small(dropped.select(F.col("doc_id").alias("dropped_id")))
-    return docs.join(ids, docs["doc_id"] == ids["dropped_id"], "left_anti")
+    ids = dropped.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    return selective_join(docs, ids, ["doc_id"], "left_anti").to(docs.schema)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.execution import scratch_tables, stored
 from tillhouse.llm.columns import fold_ascii, sha256
 from tillhouse.llm.corpus import one_row_per_id, without_documents
-from tillhouse.operators.joins import broadcast_if_small, lookup_join, salted_join
+from tillhouse.operators.joins import lookup_join, salted_join, selective_join
 
 _KEEPERS = {"smallest": F.min, "largest": F.max}
 
@@ -45,7 +45,7 @@ def exact_duplicates(
         repeated = store(hashes.groupBy("hash").count().where("count > 1").select("hash"))
         suspects = store(lookup_join(hashes, repeated, ["hash"], "doc_id"))
         members = store(
-            docs.join(broadcast_if_small(suspects), "doc_id").select("doc_id", "hash", content)
+            selective_join(docs, suspects, ["doc_id"]).select("doc_id", "hash", content)
         )
         groups = members.groupBy("hash", "content").agg(
             _KEEPERS[keep]("doc_id").alias("keep_id"), F.count("*").alias("group_size")

@@ -27,7 +27,7 @@ from tillhouse.llm.components import connected_components
 from tillhouse.llm.corpus import one_row_per_id, without_documents
 from tillhouse.llm.minhash import Similarity, TensoredBanding
 from tillhouse.llm.texts import map_slices
-from tillhouse.operators.joins import broadcast_if_small, lookup_join, salted_join
+from tillhouse.operators.joins import lookup_join, salted_join, selective_join
 
 CROWDED_BUCKET = 64
 BLOCK_WORDS = 250_000
@@ -68,7 +68,7 @@ def near_duplicates(
             .select("first.*")
         )
         suspects = store(_with_shared_buckets(sets, store))
-        texts = store(docs.join(broadcast_if_small(suspects.select("doc_id")), "doc_id"))
+        texts = store(selective_join(docs, suspects.select("doc_id"), ["doc_id"]))
         suspects = store(_with_stars(suspects, texts, similarity, store))
         members = store(_hopeful_members(suspects, texts, similarity, crowded_bucket, store))
         further_links = (
