@@ -13,8 +13,6 @@ from tests.support.compare import rows_of
 from tillhouse.llm import bpe
 from tillhouse.llm.queries import BYTE_PAIR_MODEL, tokenizer_path
 
-ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
-
 
 @pytest.fixture(scope="module")
 def model():
@@ -40,7 +38,7 @@ def library_ids(library, texts) -> list[bytes]:
 
 
 @settings(deadline=None, max_examples=300)
-@given(texts=st.lists(st.text(ASSIGNED) | st.text("aes' \n\t1.=é"), min_size=1, max_size=4))
+@given(texts=st.lists(st.text() | st.text("aes' \n\t1.=é"), min_size=1, max_size=4))
 def test_any_text_encodes_like_the_library_and_comes_back(codec, library, texts):
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == library_ids(library, texts)
@@ -49,13 +47,19 @@ def test_any_text_encodes_like_the_library_and_comes_back(codec, library, texts)
 
 def test_every_character_is_split_off_as_the_library_does(library):
     characters = map(chr, range(sys.maxunicode + 1))
-    known = [each for each in characters if unicodedata.category(each) not in ("Cn", "Co", "Cs")]
-    for first in range(0, len(known), 500):
-        text = "".join(f"a{each}1{each}!{each}" for each in known[first : first + 500])
+    valid = [each for each in characters if unicodedata.category(each) != "Cs"]
+    for first in range(0, len(valid), 500):
+        text = "".join(f"a{each}1{each}!{each}" for each in valid[first : first + 500])
         expected = [
             text[start:end] for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(text)
         ]
-        assert bpe._WORDS.findall(text) == expected
+        assert bpe.split_words(text) == expected
+
+
+def test_letter_that_the_library_does_not_know_takes_the_apostrophe_with_it(codec, library):
+    texts = ["\U000323b0's", "\U00020000's"]
+    assert [bpe.split_words(text)[-1] for text in texts] == ["s", "'s"]
+    assert codec.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
 
 
 @settings(deadline=None)

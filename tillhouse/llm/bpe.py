@@ -10,6 +10,7 @@ form that training loaders read with ``numpy.frombuffer(ids, "<u4")``.
 """
 
 import json
+import re
 import struct
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -34,6 +35,18 @@ _CACHED_LENGTH = 64
 _WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# The letters and numbers added after Unicode 16.0. The tokenizers library splits them as marks.
+_NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_SET = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CODE_POINTS)
+# The plain range in front spares most characters the search of the set.
+_NEWER = re.compile(f"[{_NEWER_SET[0]}-{_NEWER_SET[-1]}](?<=[{_NEWER_SET}])")
 # The bytes that a vocabulary writes as themselves. The others take the characters from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _GONE = -1
@@ -108,6 +121,14 @@ def round_trip(rows: DataFrame, model: BytePairModel, text: str = "text") -> Dat
     return _apply(rows, model, text, "token_ids binary, decoded string", both)
 
 
+def split_words(text: str) -> list[str]:
+    """Cut a text into the words that no merge crosses, by the character classes of Unicode 16.0."""
+    as_marks, replaced = _NEWER.subn("?", text)
+    if not replaced:
+        return _WORDS.findall(text, concurrent=False)
+    return [text[word.start() : word.end()] for word in _WORDS.finditer(as_marks)]
+
+
 class BytePairCodec:
     """Encodes and decodes arrays of texts with one model."""
 
@@ -135,7 +156,7 @@ class BytePairCodec:
             if number % 2:
                 parts.append(struct.pack("<I", self._model.special_ids[stretch]))
             else:
-                parts += map(self._ids_of_word, _WORDS.findall(stretch, concurrent=False))
+                parts += map(self._ids_of_word, split_words(stretch))
         return b"".join(parts)
 
     def _encode_word(self, word: str) -> bytes:
