@@ -4,7 +4,7 @@ Each stage takes a session, the documents that its predecessor kept and the corp
 the last return documents with the columns that they were given. In every stage, rows without a
 ``doc_id`` are left out, rows that share one count once, and an empty table gives an empty one.
 
-    spark-submit corpus_pipeline.py CORPUS TARGET
+    spark-submit corpus_pipeline.py CORPUS TARGET [--resume STOPPED_TARGET]
 """
 
 import argparse
@@ -22,6 +22,7 @@ from tillhouse.llm.near_dedup import drop_near_duplicates
 from tillhouse.llm.queries import pack_documents
 from tillhouse.llm.substring_dedup import remove_repeated_spans
 from tillhouse.session import new_shared_folder, start_session
+from tillhouse.sources.files import Folder
 from tillhouse.sources.inputs import read_input
 
 
@@ -74,15 +75,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, target: str | None = None, resume: str | None = None
+) -> DataFrame:
     """Run all stages on the corpus's documents and return the last one's result.
 
     Each stage is written as Parquet to ``<target>/<stage>`` and read again for the next. The
-    default target is a new folder under ``spark.checkpoint.dir``.
+    default target is a new folder under ``spark.checkpoint.dir``. ``resume`` is the target of a
+    stopped run on the same documents; the work goes on after the last stage that it finished.
     """
     target = target or new_shared_folder(spark)
-    docs = read_input(spark, sf_dir, DOCUMENTS)
-    for name, stage in STAGES:
+    docs, remaining = read_input(spark, sf_dir, DOCUMENTS), STAGES
+    for done, (name, _) in enumerate(STAGES, start=1):
+        if resume and Folder(spark, resume).exists(f"{name}/_SUCCESS"):
+            docs, remaining = spark.read.parquet(f"{resume}/{name}"), STAGES[done:]
+    for name, stage in remaining:
         docs = stored(stage(spark, docs, sf_dir), f"{target}/{name}")
     return docs
 
@@ -91,5 +98,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
     parser.add_argument("corpus", help="folder that holds documents.parquet")
     parser.add_argument("target", help="new folder for the table of each stage")
+    parser.add_argument("--resume", help="target of a stopped run, whose finished stages are used")
     options = parser.parse_args()
-    run(start_session(), options.corpus, options.target)
+    run(start_session(), options.corpus, options.target, options.resume)

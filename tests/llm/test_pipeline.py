@@ -60,3 +60,15 @@ def test_stage_takes_clashing_columns_and_an_empty_table(spark, name, stage):
     result, nothing = stage(spark, docs, ""), stage(spark, docs.limit(0), "")
     assert nothing.collect() == [] and nothing.dtypes == result.dtypes
     assert result.count() == 1 if name == "packing" else rows_of(result) == rows_of(docs)
+
+
+def test_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path):
+    draw = random.Random(5)
+    docs = as_documents(spark, {n: sentences(draw, 80) for n in range(3)})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.where("doc_id > 0").write.parquet(f"{tmp_path}/stopped/near_dedup")
+    (tmp_path / "stopped/substring_dedup/_temporary").mkdir(parents=True)
+
+    packed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/new", f"{tmp_path}/stopped")
+    assert rows_of(packed, "doc_id") == [(1,), (2,)]
+    assert {stage.name for stage in (tmp_path / "new").iterdir()} == {"substring_dedup", "packing"}
