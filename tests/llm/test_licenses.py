@@ -20,6 +20,31 @@ GPL_HEADER = """/*
  */
 int main() { return 0; }"""
 
+BSD_PARAGRAPHS = [
+    "Copyright (c) 2019 Example Makers.\nAll rights reserved.\n",
+    """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:""",
+    """  * Redistributions of source code must retain the above copyright
+    notice, this list of conditions and the following disclaimer.""",
+    """  * Redistributions in binary form must reproduce the above copyright
+    notice, this list of conditions and the following disclaimer in the
+    documentation and/or other materials provided with the distribution.""",
+    """  * Neither the name of the Example Makers of Exampleton nor the
+    names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written
+    permission.""",
+    """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+]
+
 
 def files(spark, rows):
     numbered = [(n, *row) for n, row in enumerate(rows)]
@@ -46,6 +71,21 @@ def test_notices_are_recognised_anywhere_and_mere_talk_is_not(spark):
     assert rows_of(result, "doc_id", "license") == list(enumerate(cases.values()))
 
 
+def test_headers_are_scored_whole_in_any_layout(spark):
+    code = "\n".join(f"value{n} = compute({n})" for n in range(1000))
+    two_clauses = BSD_PARAGRAPHS[:4] + BSD_PARAGRAPHS[5:]
+    cases = {
+        f"{around}\n{gap.join(paragraphs)}\n{around}": name
+        for name, paragraphs in (("BSD-3-Clause", BSD_PARAGRAPHS), ("BSD-2-Clause", two_clauses))
+        for gap in ("\n", "\n\n", "\r\n#\r\n\r\n#\r\n")
+        for around in ("", code)
+    }
+    third_clause_apart = "\n".join([*BSD_PARAGRAPHS[:4], "", *BSD_PARAGRAPHS[4:]])
+    cases[third_clause_apart] = "BSD-3-Clause"
+    result = scan_licenses(files(spark, [("repo/file", text) for text in cases]))
+    assert rows_of(result, "doc_id", "license") == list(enumerate(cases.values()))
+
+
 def test_every_template_is_nearest_to_itself(spark):
     templates = rows_of(standard_templates(spark))
     result = scan_licenses(files(spark, [("LICENSE", text) for _, text in templates]))

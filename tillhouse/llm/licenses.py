@@ -20,7 +20,7 @@ from tillhouse.operators.joins import lookup_join
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]+|\.(txt|md|rst|lesser|lib))?\z"
-# Words of which a line that is part of a licence notice has at least one.
+# Words of which a paragraph that is part of a licence notice has at least one.
 _LEGAL_WORDS = (
     "cc by",
     "cc-by",
@@ -34,10 +34,8 @@ _LEGAL_WORDS = (
     "redistribut",
     "rights reserved",
 )
-# A header is made of such lines and of those at most this far from one.
-_HEADER_REACH = 2
-# A line with no letter or digit, such as an empty comment line, ends a header.
-_HEADER_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+# Lines with no letter or digit, such as empty comment lines, end a paragraph.
+_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
 
 
 def scan_licenses(
@@ -54,6 +52,10 @@ def scan_licenses(
     ``doc_id``, ``path``, ``license``, the cosine ``similarity``, ``origin`` (own or inherited) and
     ``stated_in``, the id of the file that states it; the last four are null if there is none.
 
+    A header is a run of paragraphs with legal words, however long. If it matches as a whole, that
+    names its licence, as some of its clauses alone may spell another. Otherwise its closest
+    paragraph or line does. Of several headers, the one with the closest passage counts.
+
     A licence without a template may pass for a close relative that has one, at a lower similarity.
     A bare "all rights reserved" yields to any licence in the same file. Equal similarities go to
     the first licence by name. A null text states nothing, and a null path inherits nothing. Ids
@@ -80,32 +82,59 @@ def scan_licenses(
 
 
 def _with_passages(files: DataFrame) -> DataFrame:
-    """Keep of each text its lines and headers with legal words, and a licence file whole too."""
-
-    def if_in_header(line: Column, number: Column) -> Column:
-        nearby = (number + step for step in range(-_HEADER_REACH, _HEADER_REACH + 1))
-        return F.when(reduce(or_, (F.get("legal", other) for other in nearby)), line).otherwise("")
-
-    masked = F.btrim(F.array_join(F.transform("lines", if_in_header), "\n"), F.lit("\n"))
-    notices = F.filter(F.concat("lines", F.split(masked, _HEADER_BREAK)), _is_legal)
-    passages = F.array_compact(F.array_append(notices, F.when(F.col("governs"), F.col("text"))))
+    """Keep of each text the passages of its headers, and a licence file whole too."""
+    notices = F.flatten(F.transform("headers", _passages))
+    whole_file = _passage(F.lit(-1), True, F.col("text"))
+    passages = F.array_compact(F.array_append(notices, F.when(F.col("governs"), whole_file)))
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
-    lines = F.when(F.col("governs") | _is_legal(F.col("text")), F.split("text", "\n"))
+    headers = F.when(F.col("governs") | _is_legal(F.col("text")), _headers(F.col("text")))
     return (
         files.select("doc_id", "path", steps.alias("steps"), F.lower("text").alias("text"))
         .withColumn("governs", F.try_element_at("steps", F.lit(-1)).rlike(_LICENSE_FILE))
-        .withColumn("lines", lines)
-        .withColumn("legal", F.transform("lines", _is_legal))
+        .withColumn("headers", headers)
         .select(
             "doc_id",
             "path",
             "governs",
             F.expr("array_join(slice(steps, 1, greatest(size(steps) - 1, 0)), '/') AS directory"),
-            F.array_distinct(passages).alias("passages"),
+            passages.alias("passages"),
         )
     )
 
 
+def _headers(text: Column) -> Column:
+    """Return the distinct runs of consecutive paragraphs with legal words."""
+    paragraphs = F.split(text, _PARAGRAPH_BREAK)
+    masked = F.transform(paragraphs, lambda part: F.when(_is_legal(part), part).otherwise(""))
+    # No paragraph has an empty line, so only a masked one leaves several in a row.
+    return F.array_distinct(F.filter(F.split(F.array_join(masked, "\n\n"), r"\n{4,}"), _is_legal))
+
+
+def _passages(header: Column, number: Column) -> Column:
+    """Return a header whole, its paragraphs, and its lines with legal words."""
+    header = F.btrim(header, F.lit("\n"))
+    wholes = F.array_distinct(F.array(header, _legal_span(header)))
+    paragraphs = F.split(header, "\n\n")
+    lines = F.filter(F.split(header, "\n"), _is_legal)
+    parts = F.concat(paragraphs, F.transform(paragraphs, _legal_span), lines)
+    return F.concat(
+        F.transform(wholes, lambda text: _passage(number, True, text)),
+        F.transform(F.array_except(parts, wholes), lambda text: _passage(number, False, text)),
+    )
+
+
+def _passage(header: Column, whole: bool, text: Column) -> Column:
+    return F.struct(header.alias("header"), F.lit(whole).alias("whole"), text.alias("text"))
+
+
+def _legal_span(text: Column) -> Column:
+    """The lines from the first legal one to the last: a notice without the code that adjoins it."""
+    lines = F.split(text, "\n")
+    legal = F.transform(lines, _is_legal)
+    first, from_end = F.array_position(legal, True), F.array_position(F.reverse(legal), True)
+    return F.array_join(F.slice(lines, first, F.size(lines) - from_end - first + 2), "\n")
+
+
 def _is_legal(text: Column) -> Column:
     return reduce(or_, map(text.contains, _LEGAL_WORDS))
 
@@ -149,25 +178,37 @@ def _best_matches(scanned: DataFrame, weights: DataFrame, min_similarity: float)
 
     A term that no template has gets the lowest weight, so a holder's name dilutes a notice little.
     """
-    passages = scanned.selectExpr("doc_id", "posexplode(passages) AS (passage, text)")
+    passages = scanned.selectExpr("doc_id", "posexplode(passages) AS (passage, found)")
+    passages = passages.select("doc_id", "passage", "found.*")
+    key = ("doc_id", "passage", "header", "whole")
     # All steps below group within a file, so they share this one shuffle of unexploded passages.
-    terms = _term_frequencies(passages.repartition("doc_id"), "doc_id", "passage")
+    terms = _term_frequencies(passages.repartition("doc_id"), *key)
     vectors = lookup_join(terms, weights, ["term"], "doc_id", "left").selectExpr(
-        "doc_id", "passage", "postings", "tf * coalesce(idf, 1) AS weight"
+        *key, "postings", "tf * coalesce(idf, 1) AS weight"
     )
     # One more posting, without a licence, yields the passage's product with itself.
     itself = "struct(string(NULL) AS license, 0L AS wording, weight AS unit)"
     norm = "sqrt(max(IF(license IS NULL, product, NULL)) OVER (PARTITION BY doc_id, passage))"
-    preference = f"struct(license = '{ALL_RIGHTS_RESERVED}', -similarity, license)"
+    reserved = f"license = '{ALL_RIGHTS_RESERVED}'"
+    in_header = f"struct({reserved}, -as_whole, -similarity, license)"
+    in_file = f"struct({reserved}, -similarity, license)"
     return (
         vectors.selectExpr("*", f"inline(array_append(nvl(postings, array()), {itself}))")
-        .groupBy("doc_id", "passage", "license", "wording")
+        .groupBy(*key, "license", "wording")
         .agg(F.expr("sum(weight * unit) AS product"))
         .withColumn("similarity", F.expr(f"round(product / {norm}, 9)"))
         .where("license IS NOT NULL")
         .where(F.col("similarity") >= min_similarity)
+        .groupBy("doc_id", "header", "license")
+        .agg(
+            F.expr("max(similarity) AS similarity"),
+            F.expr("max(IF(whole, similarity, 0)) AS as_whole"),
+        )
+        .groupBy("doc_id", "header")
+        .agg(F.expr(f"min_by(struct(license, similarity), {in_header}) AS best"))
+        .select("doc_id", "best.*")
         .groupBy("doc_id")
-        .agg(F.expr(f"min_by(struct(license, similarity), {preference}) AS best"))
+        .agg(F.expr(f"min_by(struct(license, similarity), {in_file}) AS best"))
         .select("doc_id", "best.*")
     )
 
