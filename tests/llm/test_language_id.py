@@ -1,5 +1,7 @@
 """All addresses and pages here are made up."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +96,17 @@ def test_only_the_wanted_languages_are_kept(spark, model):
     assert rows_of(keep_languages(docs, model, ["de"])) == [rows[1]]
 
 
+def test_the_rarest_of_many_languages_are_modelled_and_kept(spark):
+    # Made-up languages, each written with one character of its own.
+    codes = ["".join(letters) for letters in product("abcdefghijklmno", repeat=2)]
+    rows = [(n, chr(0x4E00 + 67 * n) * 30, code, "a") for n, code in enumerate(codes)]
+    rows += [(len(codes) + n, *rest) for n, *rest in rows[:200]]
+    docs = local_frame(spark, rows, "doc_id bigint, text string, lang string, source string")
+    trained = train_language_model(docs)
+    assert trained.languages == (*codes, "und")
+    assert rows_of(keep_languages(docs, trained, codes[200:])) == rows[200 : len(codes)]
+
+
 def test_corpus_without_labels_keeps_its_texts_with_letters(spark):
     rows = [(n, text, None, "a") for n, text in enumerate([ENGLISH, "язык", "12 + 34", "", None])]
     docs = local_frame(spark, rows, "doc_id bigint, text string, lang string, source string")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tillhouse.llm.texts import as_bytes, prepare_workers, replace_column, slices
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 200
 
 _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
@@ -38,15 +37,15 @@ def language_code(tag: Column) -> Column:
     return F.nullif(F.regexp_extract(F.lower(tag), r"^\s*([a-z]+)", 1), F.lit(""))
 
 
-def train_language_model(labelled: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
-    """Count the trigrams of all rows (``text``, ``lang``) of the most frequent languages.
+def train_language_model(labelled: DataFrame) -> LanguageModel:
+    """Count the trigrams of all rows (``text``, ``lang``) of every language, however rare.
 
-    Each task emits its sums once, and what is fetched is bounded by languages times buckets. Rows
-    without a language or without letters add nothing.
+    Each task emits its sums once, and what is fetched is bounded by languages times buckets. The
+    model takes 256 KiB a language. Rows without a language or without letters add nothing.
     """
     labelled = labelled.select("text", language_code(F.col("lang")).alias("lang"))
-    sizes = labelled.where(F.col("lang") != UNDETERMINED).groupBy("lang").count()
-    names = sorted(row.lang for row in sizes.orderBy(F.desc("count"), "lang").take(max_languages))
+    labelled = labelled.where(F.col("lang") != UNDETERMINED)
+    names = sorted(row.lang for row in labelled.select("lang").distinct().collect())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(len(names) * _BUCKETS, np.int64)
@@ -57,15 +56,14 @@ def train_language_model(labelled: DataFrame, max_languages: int = MAX_LANGUAGES
         yield pa.record_batch({"cell": np.flatnonzero(sums), "n": sums[sums > 0]})
 
     prepare_workers(labelled.sparkSession)
-    cells = labelled.where(F.col("lang").isin(names)).mapInArrow(count, "cell bigint, n bigint")
+    cells = labelled.mapInArrow(count, "cell bigint, n bigint")
     cell, n = (column.to_numpy() for column in cells.groupBy("cell").sum("n").toArrow().columns)
-    counts = np.bincount(cell, n, len(names) * _BUCKETS).reshape(-1, _BUCKETS)
-    seen = np.flatnonzero(counts.any(axis=1))
-    shares = counts[seen] / counts[seen].sum(axis=1, keepdims=True)
-    uniform = np.full((1, _BUCKETS), 1 / _BUCKETS)
-    smoothed = np.vstack([(1 - _UNSEEN) * shares + _UNSEEN * uniform, uniform])
-    languages = (*(names[row] for row in seen), UNDETERMINED)
-    return LanguageModel(languages, np.log(smoothed).astype(np.float32))
+    seen, rows = np.unique(cell // _BUCKETS, return_inverse=True)
+    shares = n / np.bincount(rows, n)[rows]
+    table = np.full((len(seen) + 1, _BUCKETS), np.log(_UNSEEN / _BUCKETS), np.float32)
+    table[rows, cell % _BUCKETS] = np.log((1 - _UNSEEN) * shares + _UNSEEN / _BUCKETS)
+    table[-1] = np.log(1 / _BUCKETS)
+    return LanguageModel((*(names[row] for row in seen), UNDETERMINED), table)
 
 
 def text_likelihoods(rows: DataFrame, model: LanguageModel) -> DataFrame:
