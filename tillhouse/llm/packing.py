@@ -4,6 +4,9 @@ A document is cut only if it is longer than a sequence (Ding et al., 2024). The
 hash into pools of bounded size, so every pool is a random sample and a hot source is spread over
 all of them. One task packs a pool, beginning with the pieces that are hardest to place.
 
+All part-filled bins of the table are then pooled again, in the order of how full they are, so the
+leftovers of different pools meet. Their pieces are packed anew wherever that saves a bin.
+
 A bin never takes two pieces of one source or of one duplicate cluster. So there are at least as
 many bins as the largest source has pieces; pass a null ``source`` where that costs too much.
 """
@@ -17,9 +20,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.execution import stored
+from tillhouse.execution import local_frame, scratch_tables, stored
 from tillhouse.llm.corpus import one_row_per_id
+from tillhouse.operators.joins import lookup_join
 from tillhouse.session import ship_library
 
 POOL_PIECES = 4096
@@ -57,11 +62,24 @@ def pack_sequences(
     ).withColumn("n_tokens", F.expr(f"int(least(total - doc_offset, {capacity}))"))
     pools = max(math.ceil(pieces.count() / pool_pieces), 1)
     ship_library(docs.sparkSession)
-    return (
+    schema = StructType.fromDDL(_PACKED).add("cluster", docs.schema["cluster"].dataType)
+    schema = schema.add("filled", "integer")
+    packed = (
         pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(pools)))
         .groupBy("pool")
-        .applyInArrow(lambda pool: _pack_pool(pool, capacity), _PACKED)
+        .applyInArrow(lambda pool: _pack_pool(pool, capacity), schema)
     )
+    if pools == 1:
+        return packed.drop("cluster", "filled")
+    with scratch_tables(docs.sparkSession) as store:
+        packed = store(packed)
+        part_filled = F.col("filled").between(1, capacity - 1)
+        repacked = (
+            _pooled_by_fill(packed.where(part_filled), pool_pieces)
+            .groupBy("pool")
+            .applyInArrow(lambda pool: _repack_pool(pool, capacity), schema)
+        )
+        return stored(packed.where(~part_filled).union(repacked).drop("cluster", "filled"))
 
 
 def best_fit(
@@ -100,18 +118,47 @@ def _bits(values: Sequence[Hashable]) -> list[int]:
 
 
 def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
+    """Give each piece its place, and the number of tokens with which its bin is ``filled``."""
     pool = _hardest_first(pool, capacity)
-    places = best_fit(
-        *(pool[name].to_pylist() for name in ("n_tokens", "source", "cluster")), capacity
-    )
+    sizes = pool["n_tokens"].to_pylist()
+    places = best_fit(sizes, pool["source"].to_pylist(), pool["cluster"].to_pylist(), capacity)
+    filled = {at[0]: at[1] + size for at, size in zip(places, sizes, strict=True) if at}
     first_bin = pool["pool"][0].as_py() << 32
     return (
         pool.select(["doc_id", "piece", "doc_offset", "n_tokens", "source"])
         .append_column("bin_id", pa.array([at and first_bin + at[0] for at in places], pa.int64()))
         .append_column("bin_offset", pa.array([at and at[1] for at in places], pa.int32()))
+        .append_column("cluster", pool["cluster"])
+        .append_column("filled", pa.array([filled[at[0]] if at else 0 for at in places], "int32"))
     )
 
 
+def _pooled_by_fill(pieces: DataFrame, pool_pieces: int) -> DataFrame:
+    """Deal whole bins into pools of about ``pool_pieces``, the emptiest first.
+
+    One count is fetched for each level of fill, so fewer than a bin holds tokens.
+    """
+    levels, before = [], 0
+    for filled, count in sorted(pieces.groupBy("filled").count().collect()):
+        levels.append((filled, before, count))
+        before += count
+    ranges = local_frame(pieces.sparkSession, levels, "filled int, emptier bigint, alike bigint")
+    pool = F.expr(f"(emptier + pmod(xxhash64(bin_id), alike)) DIV {pool_pieces} AS pool")
+    joined = lookup_join(pieces, ranges, ["filled"], "bin_id", "inner", len(levels))
+    return joined.select(*pieces.columns, pool)
+
+
+def _repack_pool(pool: pa.Table, capacity: int) -> pa.Table:
+    """Pack the pieces of some bins into fewer of the same bins, or leave them where they are."""
+    repacked = _pack_pool(pool, capacity)
+    bin_ids = np.unique(pool["bin_id"])
+    needed, numbers = np.unique(repacked["bin_id"], return_inverse=True)
+    if len(needed) >= len(bin_ids):
+        return pool.select(repacked.column_names)
+    place = repacked.column_names.index("bin_id")
+    return repacked.set_column(place, "bin_id", pa.array(bin_ids[numbers]))
+
+
 def _hardest_first(pool: pa.Table, capacity: int) -> pa.Table:
     """Order pieces by their share of a bin plus the share of the pool that they conflict with.
 
