@@ -82,16 +82,24 @@ def assert_rows(result: DataFrame, expected: Sequence[tuple]) -> None:
 
 def shuffled_rows(result: DataFrame) -> int:
     """Run a query and count the rows that all its shuffles wrote."""
+    return _shuffled(result, "shuffleRecordsWritten")
 
+
+def shuffled_bytes(result: DataFrame) -> int:
+    """Run a query and total the bytes that all its shuffles wrote, before compression."""
+    return _shuffled(result, "dataSize")
+
+
+def _shuffled(result: DataFrame, metric: str) -> int:
     def written(node) -> int:
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
             return written(node.executedPlan())
         if kind.endswith("QueryStageExec"):
             return written(node.plan())
-        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own, children = node.metrics(), node.children()
         below = sum(written(children.apply(n)) for n in range(children.size()))
-        return below + (own.get().value() if own.isDefined() else 0)
+        return below + (own.apply(metric).value() if own.contains("shuffleRecordsWritten") else 0)
 
     result.collect()
     return written(result._jdf.queryExecution().executedPlan())
