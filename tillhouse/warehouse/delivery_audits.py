@@ -111,21 +111,32 @@ def mart_restatement(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _store_month_changes(first_load: Star, accepted: DataFrame) -> DataFrame:
-    """Total per store and month the ``old``, ``replaced`` and ``delivered`` measures."""
+    """Total per store and month the ``old`` and ``replaced`` measures, and the ``delivered`` ones.
+
+    The two kinds of totals come in separate rows that add up. Each store's delivered dates are
+    brought to its loaded days as one list, so that those days stay where cleaning gathered them.
+    """
     loaded, delivered = {}, {}
     for measure in inputs.MEASURE_COLUMNS:
         loaded[f"old_{measure}"] = f"sum({measure})"
-        loaded[f"replaced_{measure}"] = f"sum({measure}) FILTER (WHERE new IS NOT NULL)"
-        delivered[f"delivered_{measure}"] = f"sum(new.{measure})"
-    totals = [F.expr(f"zeroifnull({sql}) AS {name}") for name, sql in (loaded | delivered).items()]
-    new = accepted.select(*_KEY, F.struct(*inputs.MEASURE_COLUMNS).alias("new"))
+        loaded[f"replaced_{measure}"] = f"sum({measure}) FILTER (WHERE replaced)"
+        delivered[f"delivered_{measure}"] = f"sum({measure})"
+
+    def totals(days: DataFrame, sums: dict[str, str]) -> DataFrame:
+        month = F.year("date_id").alias("year"), F.month("date_id").alias("month")
+        return days.groupBy("store_id", *month).agg(
+            *(F.expr(f"{sql} AS {name}") for name, sql in sums.items())
+        )
+
+    dates = accepted.groupBy("store_id").agg(F.collect_list("date_id").alias("dates"))
+    days = first_load.store_days.join(dates, "store_id", "left")
+    days = days.withColumn("replaced", F.expr("array_contains(dates, date_id)"))
     return (
-        first_load.store_days.join(new, _KEY, "full")
-        .groupBy("store_id", F.year("date_id").alias("year"), F.month("date_id").alias("month"))
-        .agg(*totals)
-        .join(first_load.stores.selectExpr("store_id", "region AS old_region"), "store_id", "left")
+        totals(days, loaded)
         # The raw days of a store that became known only later were never loaded.
-        .withColumns({name: F.expr(f"IF(old_region IS NULL, 0, {name})") for name in loaded})
+        .join(first_load.stores.selectExpr("store_id", "region AS old_region"), "store_id")
+        .unionByName(totals(accepted, delivered), allowMissingColumns=True)
+        .withColumns({name: F.zeroifnull(name) for name in loaded | delivered})
     )
 
 
