@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse import rules
 from tillhouse.functions.dates import in_calendar
 from tillhouse.functions.retail import average_check
+from tillhouse.operators.gathering import gathered
 from tillhouse.operators.keys import collapse_copies
 from tillhouse.operators.moments import mean_interval, pool, summarize
 from tillhouse.sources.inputs import RAW_STORE_DAYS, ChainTables, read_first_load
@@ -44,8 +45,11 @@ def anomalous_day_causes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def delivered_days(raw: ChainTables) -> DataFrame:
-    """The distinct raw store-days in the calendar that have both measures, of either sign."""
-    measured = raw.store_days.dropna().where(in_calendar("sale_date"))
+    """The distinct raw store-days in the calendar that have both measures, of either sign.
+
+    They are gathered by store, so a store's baselines and windows need no further shuffle.
+    """
+    measured = gathered(raw.store_days, ["store_id"]).dropna().where(in_calendar("sale_date"))
     return as_fact_rows(collapse_copies(measured, RAW_STORE_DAYS.key))
 
 
