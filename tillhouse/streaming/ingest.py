@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.execution import cached, concurrently, materialized
 from tillhouse.functions.dates import in_calendar
+from tillhouse.operators.gathering import gathered
 from tillhouse.sources import inputs
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -100,8 +101,9 @@ def stream_daily_totals(
     stores = materialized(stores.select("store_id", "region"))
 
     def count(batch: DataFrame) -> None:
-        days = as_fact_rows(cleaning.cleaned_store_days(batch)).where(in_calendar("date_id"))
-        unseen = append_unseen(warehouse, COUNTED_STORE_DAYS, days).join(stores, "store_id")
+        days = as_fact_rows(cleaning.cleaned_store_days(batch, by_month=True))
+        unseen = append_unseen(warehouse, COUNTED_STORE_DAYS, days.where(in_calendar("date_id")))
+        unseen = gathered(unseen, ["store_id"]).join(stores, "store_id")
         totals = unseen.groupBy("region", "date_id").agg(
             F.expr("sum(revenue) AS total_revenue"),
             F.expr("sum(transactions) AS total_transactions"),
