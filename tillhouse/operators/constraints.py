@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.gathering import gathered
+
 
 class RowRule(NamedTuple):
     """A rule that one row breaks on its own: where ``broken`` is true, not where it is null."""
@@ -39,18 +41,27 @@ def check_table(
     the ``unique`` key and for the ``foreign_key`` of each column in ``parents``, also if the table
     is empty. Uniqueness counts the rows beyond the first of a key, and a foreign key the rows whose
     value is not in the parent's column of that name. Neither looks at nulls.
+
+    The rows are first gathered by the part of the key that names a parent, or else by the key, so
+    a single parent should not have a large share of the distinct keys.
     """
-    counts = {f"_broken{n}": F.count_if(rule.broken) for n, rule in enumerate(row_rules)}
-    violations = {rule[:2]: F.sum(name) for rule, name in zip(row_rules, counts, strict=True)}
+    flags = {f"_broken{n}": rule.broken for n, rule in enumerate(row_rules)}
+    violations = {rule[:2]: F.sum(name) for rule, name in zip(row_rules, flags, strict=True)}
     complete = " AND ".join(f"`{name}` IS NOT NULL" for name in key)
-    counts |= {"_rows": F.count("*"), "_keyed": F.expr(f"count_if({complete})")}
+    conditions = {name: name for name in flags} | {"_rows": "true", "_keyed": complete}
+    counts = {name: F.expr(f"sum(IF({met}, _copies, 0))") for name, met in conditions.items()}
+    grouping = list(dict.fromkeys([*key, *parents]))
+
+    def counted(copies: DataFrame) -> DataFrame:
+        return copies.groupBy(*grouping, *flags).agg(F.count("*").alias("_copies"))
 
     def totals(grouped: DataFrame, by: Sequence[str], *others: Column) -> DataFrame:
         return grouped.groupBy(*by).agg(*(F.sum(name).alias(name) for name in counts), *others)
 
+    flagged = rows.withColumns(flags).select(*grouping, *flags, F.expr("1L AS _copies"))
+    flagged = gathered(flagged, [name for name in key if name in parents] or key, counted)
     # Rows of one key may point to different parents; only one of those groups counts the key.
-    groups = rows.groupBy(*dict.fromkeys([*key, *parents]))
-    groups = groups.agg(*(count.alias(name) for name, count in counts.items()))
+    groups = flagged.groupBy(*grouping).agg(*(count.alias(name) for name, count in counts.items()))
     first = F.col("_keyed") > 0
     if set(parents) - set(key):
         first &= F.row_number().over(Window.partitionBy(*key).orderBy(*parents)) == 1
